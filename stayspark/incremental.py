@@ -1,0 +1,82 @@
+"""Keeping a saved feature table up to date by recomputing only the stays that have news."""
+
+from dataclasses import replace
+from datetime import datetime
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from stayspark.clinical import affected_stays, completed_stays, feature_table, with_features
+from stayspark.functions.times import wall_clock
+from stayspark.operators.joins import restrict
+from stayspark.operators.readings import ReadingWindow, concept_readings, readings_in_window
+from stayspark.presets import FEATURE_TABLE_COLUMNS, LABS, VITALS
+from stayspark.sources.storage import SharedPath, materialize
+from stayspark.sources.tables import HospitalTables
+from stayspark.sources.versioned import VersionedTable
+
+
+def tables_as_of(tables: HospitalTables, cutoff: datetime) -> HospitalTables:
+    """Only the stays that had ended before ``cutoff``, and the readings not stored after it."""
+    moment = wall_clock(cutoff)
+    arrived = F.col("storetime").isNull() | (F.col("storetime") < moment)
+    return replace(
+        tables,
+        icustays=tables.icustays.where(F.col("outtime") < moment),
+        labevents=tables.labevents.where(arrived),
+        chartevents=tables.chartevents.where(arrived),
+    )
+
+
+def changed_features(tables: HospitalTables, since: datetime) -> DataFrame:
+    """Fresh feature rows for the stays with news from ``since`` on, with their ``merge_action``.
+
+    A stay that has ended since is ``inserted``. An earlier one is ``updated`` if a reading stored
+    since enters one of its means. Every source is cut down to those stays before it is aggregated.
+    """
+    moment = wall_clock(since)
+    stays = completed_stays(tables.icustays)
+    is_new = F.col("outtime") >= moment
+
+    def reached_late(readings: DataFrame, owners: DataFrame, window: ReadingWindow) -> DataFrame:
+        late = concept_readings(readings.where(F.col("storetime") >= moment), window)
+        return readings_in_window(late, owners, window).select(window.key)
+
+    by_stay = reached_late(tables.chartevents, stays.where(~is_new), VITALS)
+    by_admission = reached_late(tables.labevents, tables.admissions, LABS)
+    new_stays = stays.where(is_new).select("icustay_id")
+    affected = materialize(affected_stays(stays, by_stay.union(new_stays), by_admission))
+    theirs = replace(
+        tables,
+        patients=restrict(tables.patients, "subject_id", affected),
+        admissions=restrict(tables.admissions, "hadm_id", affected),
+        diagnoses_icd=restrict(tables.diagnoses_icd, "hadm_id", affected),
+    )
+    action = F.when(is_new, "inserted").otherwise("updated").alias("merge_action")
+    return with_features(affected, theirs).select(*FEATURE_TABLE_COLUMNS, action)
+
+
+class FeatureStore:
+    """A saved feature table. ``merge_action`` tells what the last merge to touch a row did."""
+
+    def __init__(self, path: SharedPath):
+        self._table = VersionedTable(path, key=["icustay_id"])
+
+    def build(self, tables: HospitalTables, cutoff: datetime) -> None:
+        """Save the table as it stood at ``cutoff``, unless it has been built already."""
+        features = feature_table(tables_as_of(tables, cutoff))
+        self._table.commit(0, features.withColumn("merge_action", F.lit("unchanged")))
+
+    def merge(
+        self, number: int, tables: HospitalTables, since: datetime, until: datetime | None = None
+    ) -> None:
+        """Apply increment ``number``, counted from 1: all that happened from ``since`` to ``until``.
+
+        A stop leaves the table as it was, and applying the same increment again changes nothing.
+        """
+        if number > self._table.last_version():
+            known = tables if until is None else tables_as_of(tables, until)
+            self._table.commit(number, changed_features(known, since))
+
+    def read(self) -> DataFrame:
+        return self._table.read()
