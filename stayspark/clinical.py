@@ -1,13 +1,16 @@
 """The standard feature table and its parts, as functions of the hospital's DataFrames."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayspark.functions.columns import indicator
 from stayspark.functions.times import elapsed_hours, year_difference
 from stayspark.operators.codes import summarize_codes
-from stayspark.operators.joins import lookup_join, restrict
+from stayspark.operators.joins import lookup_join, prune, restrict
 from stayspark.operators.readings import concept_readings, summarize_window
+from stayspark.operators.sizing import fits_broadcast
 from stayspark.presets import (
     CATEGORIES,
     CONDITION_RANGES,
@@ -17,6 +20,8 @@ from stayspark.presets import (
     LABS,
     VITALS,
 )
+from stayspark.session import in_parallel
+from stayspark.sources.storage import materialize
 from stayspark.sources.tables import HospitalTables
 
 
@@ -44,10 +49,8 @@ def demographics(patients: DataFrame, admissions: DataFrame) -> DataFrame:
 
 
 def demographics_of(stays: DataFrame, patients: DataFrame, admissions: DataFrame) -> DataFrame:
-    """``demographics`` for just the admissions of some stays."""
-    return demographics(
-        restrict(patients, "subject_id", stays), restrict(admissions, "hadm_id", stays)
-    )
+    """``demographics`` for at least the admissions of some stays."""
+    return demographics(prune(patients, "subject_id", stays), prune(admissions, "hadm_id", stays))
 
 
 def diagnosis_counts(diagnoses: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -80,13 +83,35 @@ def join_features(
 
 def with_features(stays: DataFrame, tables: HospitalTables) -> DataFrame:
     """Add the sixteen features to any rows of ``icustays``, open or completed."""
-    return join_features(
-        stays,
-        demographics(tables.patients, tables.admissions),
-        diagnosis_counts(tables.diagnoses_icd, tables.d_icd_diagnoses),
-        summarize_window(concept_readings(tables.labevents, LABS), tables.admissions, LABS),
-        summarize_window(concept_readings(tables.chartevents, VITALS), stays, VITALS),
+    results = concept_readings(tables.labevents, LABS)
+    readings = concept_readings(tables.chartevents, VITALS)
+    # On large tables each part begins with a search for hot keys, so they are planned side by side.
+    parts = in_parallel(
+        stays.sparkSession,
+        [
+            lambda: demographics(tables.patients, tables.admissions),
+            lambda: diagnosis_counts(tables.diagnoses_icd, tables.d_icd_diagnoses),
+            lambda: summarize_window(results, tables.admissions, LABS),
+            lambda: summarize_window(readings, stays, VITALS),
+        ],
+    )
+    return join_features(stays, *parts)
+
+
+def with_features_of_few(stays: DataFrame, tables: HospitalTables) -> DataFrame:
+    """``with_features`` for a small share of the stays, to which the sources are cut down first."""
+    if not fits_broadcast(stays):
+        # Spark cannot tell how few rows a filter leaves. Once they are stored, their size is known.
+        stays = materialize(stays)
+    theirs = replace(
+        tables,
+        patients=prune(tables.patients, "subject_id", stays),
+        admissions=prune(tables.admissions, "hadm_id", stays),
+        diagnoses_icd=prune(tables.diagnoses_icd, "hadm_id", stays),
+        labevents=prune(tables.labevents, "hadm_id", stays),
+        chartevents=prune(tables.chartevents, "icustay_id", stays),
     )
+    return with_features(stays, theirs)
 
 
 def feature_table(tables: HospitalTables) -> DataFrame:

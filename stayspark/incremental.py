@@ -6,12 +6,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayspark.clinical import affected_stays, completed_stays, feature_table, with_features
+from stayspark.clinical import affected_stays, completed_stays, feature_table, with_features_of_few
 from stayspark.functions.times import wall_clock
-from stayspark.operators.joins import restrict
 from stayspark.operators.readings import ReadingWindow, concept_readings, readings_in_window
 from stayspark.presets import FEATURE_TABLE_COLUMNS, LABS, VITALS
-from stayspark.sources.storage import SharedPath, materialize
+from stayspark.sources.storage import SharedPath
 from stayspark.sources.tables import HospitalTables
 from stayspark.sources.versioned import VersionedTable
 
@@ -32,7 +31,7 @@ def changed_features(tables: HospitalTables, since: datetime) -> DataFrame:
     """Fresh feature rows for the stays with news from ``since`` on, with their ``merge_action``.
 
     A stay that has ended since is ``inserted``. An earlier one is ``updated`` if a reading stored
-    since enters one of its means. Every source is cut down to those stays before it is aggregated.
+    since enters one of its means.
     """
     moment = wall_clock(since)
     stays = completed_stays(tables.icustays)
@@ -45,15 +44,9 @@ def changed_features(tables: HospitalTables, since: datetime) -> DataFrame:
     by_stay = reached_late(tables.chartevents, stays.where(~is_new), VITALS)
     by_admission = reached_late(tables.labevents, tables.admissions, LABS)
     new_stays = stays.where(is_new).select("icustay_id")
-    affected = materialize(affected_stays(stays, by_stay.union(new_stays), by_admission))
-    theirs = replace(
-        tables,
-        patients=restrict(tables.patients, "subject_id", affected),
-        admissions=restrict(tables.admissions, "hadm_id", affected),
-        diagnoses_icd=restrict(tables.diagnoses_icd, "hadm_id", affected),
-    )
+    affected = affected_stays(stays, by_stay.union(new_stays), by_admission)
     action = F.when(is_new, "inserted").otherwise("updated").alias("merge_action")
-    return with_features(affected, theirs).select(*FEATURE_TABLE_COLUMNS, action)
+    return with_features_of_few(affected, tables).select(*FEATURE_TABLE_COLUMNS, action)
 
 
 class FeatureStore:
@@ -70,7 +63,7 @@ class FeatureStore:
     def merge(
         self, number: int, tables: HospitalTables, since: datetime, until: datetime | None = None
     ) -> None:
-        """Apply increment ``number``, counted from 1: all that happened from ``since`` to ``until``.
+        """Apply increment ``number``, counted from 1: what happened from ``since`` to ``until``.
 
         A stop leaves the table as it was, and applying the same increment again changes nothing.
         """

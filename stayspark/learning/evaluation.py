@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from stayspark.functions import losses
 from stayspark.functions.columns import column
-from stayspark.learning.model import Model, as_matrix
+from stayspark.learning.model import Model
+from stayspark.learning.packing import Packing, as_matrix
 from stayspark.operators.profiles import aggregate_to_rows
-from stayspark.operators.vectors import input_vector
 
 
 def predict_with_each(
@@ -68,28 +68,29 @@ def worst_predictions(
 def reliance_on_inputs(frame: DataFrame, model: Model, label: str) -> DataFrame:
     """The model's RMSE as it is, and with each ``source_column`` in turn missing from every row.
 
-    Each row is read and encoded once; the task then overwrites one column's entries at a time.
+    Each row is read and packed once. The task then withholds one column at a time, and predicts
+    again for just the rows that this changes.
     """
-    network = model.network
-    sources = [entry.source_column for entry in model.inputs]
-    columns = list(dict.fromkeys(sources))
-    masks = np.array([[source == name for source in sources] for name in [None, *columns]])
-    unfillable = [entry.name for entry in model.inputs if entry.value_if_missing is None]
-    if unfillable:
-        raise ValueError(f"Model {model.name!r} has no fill value for {unfillable}")
-    if_missing = np.array([entry.value_if_missing for entry in model.inputs])
+    packing = Packing(model.inputs)
+    packed = packing.pack(frame, "double")
+    columns = list(dict.fromkeys(packing.source_columns))
+    masks = [np.equal(packing.source_columns, name) for name in columns]
+    network, unpack, missing = model.network, packing.unpacker(), packing.all_missing()
 
     @F.arrow_udf("array<double>")
-    def predict_withheld(vectors: pa.Array) -> pa.Array:
-        features, precise = as_matrix(vectors, len(sources)), network.astype(np.float64)
-        variants = [precise.predict(np.where(mask, if_missing, features)) for mask in masks]
-        offsets = np.arange(len(vectors) + 1, dtype=np.int32) * len(masks)
-        return pa.ListArray.from_arrays(offsets, np.column_stack(variants).ravel())
-
-    predictions = predict_withheld(input_vector(frame, model.inputs, "double"))
-    outcomes = frame.select(predictions.alias("predictions"), column(label).alias("label"))
+    def predict_withheld(arrays: pa.Array) -> pa.Array:
+        rows, precise = as_matrix(arrays), network.astype(np.float64)
+        predictions = np.tile(precise.predict(rows, unpack)[:, None], 1 + len(masks))
+        for place, mask in enumerate(masks, start=1):
+            without = np.where(mask, missing, rows)
+            changed = (without != rows).any(axis=1)
+            predictions[changed, place] = precise.predict(without[changed], unpack)
+        offsets = np.arange(len(rows) + 1, dtype=np.int32) * predictions.shape[1]
+        return pa.ListArray.from_arrays(offsets, predictions.ravel())
+
+    outcomes = frame.select(predict_withheld(packed), column(label)).toDF("predictions", "label")
     full, *withheld = (
-        losses.rmse(F.col("predictions")[place] - F.col("label")) for place in range(len(masks))
+        losses.rmse(F.col("predictions")[place] - F.col("label")) for place in range(1 + len(masks))
     )
     measures = {
         name: {"n_rows": F.count("*"), "rmse_full": full, "rmse_withheld": rmse}

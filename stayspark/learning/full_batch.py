@@ -1,6 +1,5 @@
 """Fitting from sums over the whole table, which no partitioning can change."""
 
-import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import replace
 from functools import partial
@@ -10,11 +9,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stayspark.functions.columns import column
 from stayspark.functions.losses import loss_name
-from stayspark.learning.model import Model, as_matrix
+from stayspark.learning.model import Model
 from stayspark.learning.network import BLOCK_ROWS, AdamW, Network
+from stayspark.learning.packing import Packing, Unpacker, as_matrix
 from stayspark.learning.shards import Rows, Shard, Shards, Totals
 from stayspark.operators.datasets import Dataset
+from stayspark.operators.sizing import spread
 from stayspark.operators.splits import TRAIN
 
 # Gradients below this size are rounding noise, and are reported as zero.
@@ -22,28 +24,31 @@ NEGLIGIBLE_GRADIENT = 1e-9
 # The normal equations hold the square of this many numbers, whatever the number of rows.
 MAX_LINEAR_FEATURES = 2048
 
+# A function from input vectors and their labels to a vector of sums over those rows.
+RowSums = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
 
 def gradient_table(dataset: Dataset, network: Network, losses: Sequence[str]) -> DataFrame:
     """The ``gradient`` of each mean loss over the training rows, by parameter, from one pass.
 
     Parameters are named by ``layer_no``, ``unit_no`` and ``input_no``, which is -1 for a bias.
     """
-    rows = _training_rows(dataset)
     network = network.astype(np.float64)
     losses = [loss_name(name) for name in losses]
 
-    def gradients(batch: Rows) -> np.ndarray:
-        return np.concatenate([_summed_gradient(network, batch, loss)[1] for loss in losses])
+    def gradients(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
+        means = [network.gradient(features, labels, loss)[1] for loss in losses]
+        return np.concatenate(means) * len(labels)
 
     names = _parameter_names(network)
     table = pa.concat_tables(
         names.add_column(0, "loss_type", pa.repeat(loss, len(names))) for loss in losses
     )
-    named = rows.sparkSession.createDataFrame(table.append_column("place", [range(len(table))]))
+    placed = table.append_column("place", [range(len(table))])
+    named = dataset.frame.sparkSession.createDataFrame(placed)
     mean = F.col("mean")
     gradient = F.when(F.abs(mean) < NEGLIGIBLE_GRADIENT, 0.0).otherwise(mean).alias("gradient")
-    means = _row_means(rows, network.widths[0], gradients)
-    return means.join(named, "place").select(*table.column_names, gradient)
+    return _row_means(dataset, gradients).join(named, "place").select(*table.column_names, gradient)
 
 
 def refine(
@@ -58,12 +63,13 @@ def refine(
     with Shards(dataset, element_type="double") as shards:
         if not shards.n_train:
             raise ValueError("There are no training rows")
+        unpack = shards.packing.unpacker()
         for step in range(steps + 1):
-            totals = shards.total(partial(_shard_gradient, optimizer.network))
-            norm = math.hypot(*optimizer.network.parameters)
-            trace.append((step, float(totals["loss"]) / shards.n_train, norm))
+            totals = shards.total(partial(_shard_gradient, optimizer.network, unpack))
+            means = totals["loss_and_gradient"] / shards.n_train
+            trace.append((step, means[0], np.linalg.norm(optimizer.network.parameters)))
             if step < steps:
-                optimizer.step(totals["gradient"] / shards.n_train, learning_rate, weight_decay)
+                optimizer.step(means[1:], learning_rate, weight_decay)
     schema = pa.schema({"step_no": pa.int32(), "mse": pa.float64(), "weight_norm": pa.float64()})
     table = pa.table(list(zip(*trace, strict=True)), schema=schema)
     refined = replace(model, network=optimizer.network)
@@ -83,11 +89,11 @@ def least_squares(dataset: Dataset, name: str) -> Model:
     # Measuring from the fills, which are typical values, keeps the sums of squares accurate.
     origin = np.array([entry.fill_value or 0.0 for entry in dataset.inputs])
 
-    def products(batch: Rows) -> np.ndarray:
-        terms = np.column_stack([batch.features - origin, batch.labels, np.ones_like(batch.labels)])
+    def products(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
+        terms = np.column_stack([features - origin, labels, np.ones_like(labels)])
         return (terms.T @ terms).ravel()
 
-    found = _row_means(_training_rows(dataset), width, products).toArrow().sort_by("place")
+    found = _row_means(dataset, products).toArrow().sort_by("place")
     moments = found["mean"].to_numpy().reshape(width + 2, width + 2)
     means = moments[-1, :-1]
     covariance = moments[:-1, :-1] - np.outer(means, means)
@@ -99,42 +105,40 @@ def least_squares(dataset: Dataset, name: str) -> Model:
     return Model(name, dataset.name, dataset.inputs, Network((width, 1), np.append(weights, bias)))
 
 
-def _training_rows(dataset: Dataset) -> DataFrame:
-    rows = dataset.vectors("double").where(F.col("split") == TRAIN).select("features", "label")
-    if rows.isEmpty():
+def _row_means(dataset: Dataset, add_up: RowSums) -> DataFrame:
+    """The ``mean`` over the training rows at each ``place`` of a vector of sums, from one scan."""
+    training = dataset.frame.where(dataset.side == TRAIN)
+    if training.isEmpty():
         raise ValueError("There are no training rows")
-    return rows
-
-
-def _row_means(rows: DataFrame, width: int, add_up: Callable[[Rows], np.ndarray]) -> DataFrame:
-    """The ``mean`` over all rows at each ``place`` of a vector that ``add_up`` sums over a batch."""
+    packing = Packing(dataset.inputs)
+    packed, label = packing.pack(training, "double"), column(dataset.label).cast("double")
+    unpack = packing.unpacker()
 
     def partition_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, n_rows = 0.0, 0
         for batch in batches:
-            total += add_up(Rows(as_matrix(batch["features"], width), batch["label"].to_numpy()))
+            total += _in_blocks(add_up, unpack, Rows(as_matrix(batch[0]), batch[1].to_numpy()))
             n_rows += len(batch)
         if n_rows:
             yield pa.record_batch({"n_rows": [n_rows], "sums": [total]})
 
+    rows = spread(training, dataset.key).select(packed.alias("packed"), label.alias("label"))
     sums = rows.mapInArrow(partition_sums, "n_rows bigint, sums array<double>")
     by_place = sums.select("n_rows", F.posexplode("sums").alias("place", "sum")).groupBy("place")
     return by_place.agg((F.sum("sum") / F.sum("n_rows")).alias("mean"))
 
 
-def _summed_gradient(network: Network, rows: Rows, loss: str) -> tuple[float, np.ndarray]:
-    total, gradient = 0.0, np.zeros_like(network.parameters)
-    for first in range(0, len(rows.labels), BLOCK_ROWS):
-        features, labels = (values[first : first + BLOCK_ROWS] for values in rows)
-        block_loss, block_gradient = network.gradient(features, labels, loss)
-        total += block_loss
-        gradient += block_gradient * len(labels)
-    return total, gradient
+def _in_blocks(add_up: RowSums, unpack: Unpacker, rows: Rows) -> np.ndarray:
+    blocks = (slice(first, first + BLOCK_ROWS) for first in range(0, len(rows.labels), BLOCK_ROWS))
+    return sum(add_up(unpack(rows.packed[block]), rows.labels[block]) for block in blocks)
+
 
+def _shard_gradient(network: Network, unpack: Unpacker, shard: Shard) -> Totals:
+    def loss_and_gradient(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
+        loss, gradient = network.gradient(features, labels, "mse")
+        return np.append(loss, gradient * len(labels))
 
-def _shard_gradient(network: Network, shard: Shard) -> Totals:
-    loss, gradient = _summed_gradient(network, shard.train, "mse")
-    return {"loss": np.array(loss), "gradient": gradient}
+    return {"loss_and_gradient": _in_blocks(loss_and_gradient, unpack, shard.train)}
 
 
 def _parameter_names(network: Network) -> pa.Table:

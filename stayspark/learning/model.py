@@ -10,9 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayspark.learning.network import Network
-from stayspark.operators.vectors import ModelInput, input_vector
+from stayspark.learning.packing import Packing, as_matrix
+from stayspark.operators.vectors import ModelInput
 from stayspark.sources.storage import SharedPath
 
+# Models are fetched and sent to every task, so only so many are applied in one job.
+MAX_MODELS = 64
+
 _INPUT = pa.struct(
     {"source_column": pa.string(), "category": pa.string(), "fill_value": pa.float64()}
 )
@@ -39,17 +43,18 @@ class Model:
     def prediction(self, frame: DataFrame) -> Column:
         """The model's output for each row of an uncleaned frame, batch or streaming.
 
-        Rows are encoded in the JVM, and multiplied out in double precision an Arrow batch at a
+        Rows are packed in the JVM, and multiplied out in double precision an Arrow batch at a
         time. Raises ``ValueError`` if the frame lacks a column that the model needs.
         """
-        network = self.network
+        packing = Packing(self.inputs)
+        packed = packing.pack(frame, "double")
+        network, unpack = self.network, packing.unpacker()
 
         @F.arrow_udf("double")
-        def predict(vectors: pa.Array) -> pa.Array:
-            features = as_matrix(vectors, network.widths[0])
-            return pa.array(network.astype(np.float64).predict(features))
+        def predict(rows: pa.Array) -> pa.Array:
+            return pa.array(network.astype(np.float64).predict(as_matrix(rows), unpack))
 
-        return predict(input_vector(frame, self.inputs, "double"))
+        return predict(packed)
 
     def save(self, path: SharedPath) -> None:
         """Write a new Parquet file that holds the model as one row of a saved-models table."""
@@ -80,13 +85,10 @@ def model_named(saved_models: DataFrame, name: str) -> Model:
 
 def models_for(saved_models: DataFrame, frame_name: str) -> list[Model]:
     """All saved models that score frames of this kind, in name order."""
-    found = _from_arrow(saved_models.where(F.col("frame_name") == frame_name).toArrow())
-    return sorted(found, key=lambda model: model.name)
-
-
-def as_matrix(vectors: pa.Array, width: int) -> np.ndarray:
-    """An Arrow column of equally long vectors as a matrix, without copying."""
-    return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), width)
+    found = saved_models.where(F.col("frame_name") == frame_name).limit(MAX_MODELS + 1).toArrow()
+    if len(found) > MAX_MODELS:
+        raise ValueError(f"More than {MAX_MODELS} models score {frame_name!r}; choose among them")
+    return sorted(_from_arrow(found), key=lambda model: model.name)
 
 
 def _from_arrow(rows: pa.Table) -> list[Model]:

@@ -1,18 +1,21 @@
 """The arithmetic that a task does on its own rows: a ReLU network, its gradient, and AdamW."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 
-# Weights are sent to every task, so their number is bounded: 80 MB in single precision.
-MAX_PARAMETERS = 20_000_000
+# Weights are sent to every task, so their number is bounded: 16 MB in single precision.
+MAX_PARAMETERS = 4_000_000
 # Rows are multiplied in blocks that stay within the processor's cache.
 BLOCK_ROWS = 512
 # The usual AdamW constants.
 BETA1, BETA2, EPSILON = 0.9, 0.999, 1e-8
+# The moments of an idle unit decay into subnormal numbers, on which processors are several times
+# slower. So every so many steps, those too small to move any weight are set to zero.
+FLUSH_STEPS, FLUSH_BELOW = 64, 1e-28
 
 
 def loss_and_slope(loss: str, errors: np.ndarray) -> tuple[float, np.ndarray]:
@@ -66,10 +69,12 @@ class Network:
             rest = rest[size + n_out :]
         return views
 
-    def predict(self, features: np.ndarray) -> np.ndarray:
-        """One prediction per row, without dropout."""
-        blocks = np.split(features, range(BLOCK_ROWS, len(features), BLOCK_ROWS))
-        return np.concatenate([self._outputs(block)[-1][:, 0] for block in blocks])
+    def predict(self, rows: np.ndarray, unpack: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+        """One prediction per row, without dropout; ``unpack`` turns rows into input vectors."""
+        # With all blocks of one shape, no row's rounding depends on how the rows were batched.
+        padded = np.pad(rows, [(0, -len(rows) % BLOCK_ROWS), (0, 0)])
+        blocks = padded.reshape(-1, BLOCK_ROWS, rows.shape[1])
+        return np.ravel([self._forward(unpack(block))[-1] for block in blocks])[: len(rows)]
 
     def gradient(
         self,
@@ -80,31 +85,39 @@ class Network:
         generator: np.random.Generator | None = None,
     ) -> tuple[float, np.ndarray]:
         """The rows' summed loss, and the gradient of their mean loss."""
-        *inputs, predictions = self._outputs(features, dropout, generator)
-        total, slopes = loss_and_slope(loss, predictions - labels[:, None])
+        *inputs, predictions = self._forward(features, dropout, generator)
+        total, slopes = loss_and_slope(loss, predictions - labels)
         slopes /= len(labels)
         gradient = np.empty_like(self.parameters)
         layers, gradients = self.layers(), self.layers(gradient)
         for depth in reversed(range(len(layers))):
-            np.matmul(slopes.T, inputs[depth], out=gradients[depth][0])
-            slopes.sum(axis=0, out=gradients[depth][1])
+            np.matmul(slopes, inputs[depth].T, out=gradients[depth][0])
+            slopes.sum(axis=1, out=gradients[depth][1])
             if depth:
+                slopes = np.dot(layers[depth][0].T, slopes)
                 # A unit that gave zero, through ReLU or dropout, passes nothing back.
-                slopes = slopes @ layers[depth][0] * (inputs[depth] > 0) / (1 - dropout)
+                slopes *= inputs[depth] > 0
+                slopes *= 1 / (1 - dropout)
         return total, gradient
 
-    def _outputs(self, features, dropout=0.0, generator=None) -> list[np.ndarray]:
+    def _forward(
+        self,
+        features: np.ndarray,
+        dropout: float = 0.0,
+        generator: np.random.Generator | None = None,
+    ) -> list[np.ndarray]:
+        """The input and each layer's output, with a row per unit, which multiplies fastest."""
         *hidden, (last_weights, last_bias) = self.layers()
-        outputs = [features]
+        outputs = [features.T]
         for weights, bias in hidden:
-            units = outputs[-1] @ weights.T
-            units += bias
+            units = weights @ outputs[-1]
+            units += bias[:, None]
             np.maximum(units, 0, out=units)
             if dropout:
                 units *= generator.random(units.shape, dtype=np.float32) >= dropout
-                units /= 1 - dropout
+                units *= 1 / (1 - dropout)
             outputs.append(units)
-        return [*outputs, outputs[-1] @ last_weights.T + last_bias]
+        return [*outputs, last_weights @ outputs[-1] + last_bias]
 
 
 @dataclass(eq=False)
@@ -126,6 +139,8 @@ class AdamW:
     def step(self, gradient: np.ndarray, rate: float, decay: float) -> None:
         self.steps += 1
         parameters, (gradients, squares) = self.network.parameters, self.moments
+        if int(self.steps) % FLUSH_STEPS == 0:
+            self.moments *= np.abs(self.moments) >= FLUSH_BELOW
         gradients *= BETA1
         gradients += gradient
         squares *= BETA2

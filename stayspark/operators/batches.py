@@ -28,7 +28,7 @@ def number_rows(frame: DataFrame, name: str, *order: Column | str) -> tuple[Data
 
 
 def deal_in_order(frame: DataFrame, key: str, batch_size: int = 64) -> DataFrame:
-    """Add ``batch_no``, ``slot_no`` and ``batch_rows`` by rising key. A short last batch is kept."""
+    """Add ``batch_no``, ``slot_no`` and ``batch_rows`` by rising key; a short last batch stays."""
     numbered, n_rows = number_rows(frame, "_place", column(key))
     remaining = n_rows - F.col("batch_no") * batch_size
     batch_rows = F.least(remaining, F.lit(batch_size)).cast("int")
@@ -41,7 +41,8 @@ def deal_shuffled(
     """Repeat the rows for each ``epoch`` with a ``batch_no`` and ``slot_no`` drawn anew."""
     repeated = frame.select(F.explode(F.sequence(F.lit(1), F.lit(epochs))).alias("epoch"), "*")
     draw = seeded_hash(seed, "shuffle", F.col("epoch"), column(key))
-    numbered, n_rows = number_rows(repeated, "_place", "epoch", draw, column(key))
+    # Epoch and draw make one number, as Spark sorts much faster when the first key decides.
+    numbered, n_rows = number_rows(repeated, "_place", F.col("epoch") + draw / 2.0**65, column(key))
     place_in_epoch = F.col("_place") - (F.col("epoch").cast("long") - 1) * (n_rows // epochs)
     return _deal(numbered, place_in_epoch, batch_size)
 

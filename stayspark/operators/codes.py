@@ -7,11 +7,12 @@ once each, instead of once per entry.
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayspark.functions.codes import code_number
-from stayspark.operators.joins import lookup_join
+from stayspark.operators.joins import lookup_join, restrict
+from stayspark.operators.sizing import fits_broadcast
 
 CodeRanges = Mapping[str, tuple[int, int]]
 
@@ -26,7 +27,8 @@ def summarize_codes(
         for ends in ranges.values()
     ]
     matched = lookup_join(entries.select(key, code), code, known)
-    return matched.groupBy(key).agg(F.count_distinct(code), *pairs).toDF(key, count, *ranges)
+    counts = matched.groupBy(key).agg(_distinct_codes(dictionary, code), *pairs)
+    return counts.toDF(key, count, *ranges)
 
 
 def count_code_ranges(
@@ -39,10 +41,20 @@ def count_code_ranges(
     in_ranges = known.withColumn("range_name", F.explode(F.array_compact(names)))
     matched = lookup_join(entries.select(key, code), code, in_ranges)
     return matched.groupBy(key, "range_name").agg(
-        F.sum("dictionary_rows").alias("n_entries"), F.count_distinct(code).alias("n_codes")
+        F.sum("dictionary_rows").alias("n_entries"),
+        _distinct_codes(dictionary, code).alias("n_codes"),
     )
 
 
+def known_codes(entries: DataFrame, dictionary: DataFrame, key: str, code: str) -> DataFrame:
+    """One row for each key and each code of it that the dictionary lists, without repeats."""
+    matched = restrict(entries.select(key, code), code, dictionary)
+    if not _has_few_codes(dictionary, code):
+        return matched.select(key, code).distinct()
+    sets = matched.groupBy(key).agg(F.collect_set(code).alias("_codes"))
+    return sets.select(key, F.explode("_codes").alias(code))
+
+
 def irregular_codes(entries: DataFrame, dictionary: DataFrame, key: str, code: str) -> DataFrame:
     """The codes in use that the dictionary does not list exactly once, with entries and keys."""
     used = entries.groupBy(code).agg(
@@ -53,5 +65,17 @@ def irregular_codes(entries: DataFrame, dictionary: DataFrame, key: str, code: s
     return irregular.select(code, "dictionary_rows", "n_entries", "n_keys")
 
 
+def _distinct_codes(dictionary: DataFrame, code: str) -> Column:
+    """An aggregate over matched entries: their number of distinct codes."""
+    if _has_few_codes(dictionary, code):
+        return F.size(F.collect_set(code)).cast("long")
+    return F.count_distinct(code)
+
+
+def _has_few_codes(dictionary: DataFrame, code: str) -> bool:
+    """Whether any set of known codes is small enough to gather per key, which saves a shuffle."""
+    return fits_broadcast(dictionary.select(code))
+
+
 def _multiplicities(dictionary: DataFrame, code: str) -> DataFrame:
     return dictionary.groupBy(code).agg(F.count("*").alias("dictionary_rows"))

@@ -1,37 +1,66 @@
 """Joining many fact rows to a lookup table when a few keys may hold most of the facts."""
 
-from pyspark.sql import DataFrame
+from collections import defaultdict
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stayspark.operators.sizing import estimated_bytes, fits_broadcast, shuffle_partitions
+from stayspark.functions.columns import column
+from stayspark.operators.sizing import (
+    estimated_bytes,
+    fits_broadcast,
+    fits_hash_join,
+    shuffle_partitions,
+)
 
-# Hot keys are found in a sample that stands for about this much input.
-SAMPLE_BYTES = 8 * 2**20
 # A hot key is cut until this many of its pieces would fill an average shuffle partition.
 PIECES_PER_PARTITION = 4
+# Hot keys are found in a sample that stands for about this much input per piece.
+SAMPLE_BYTES_PER_PIECE = 2048
 
 
-def lookup_join(facts: DataFrame, key: str, *lookups: DataFrame, how: str = "inner") -> DataFrame:
+def lookup_join(
+    facts: DataFrame,
+    key: str,
+    *lookups: DataFrame,
+    how: str = "inner",
+    source: DataFrame | None = None,
+) -> DataFrame:
     """Join ``facts`` to each lookup on ``key``, without sending a hot key's facts to one task.
 
     ``how`` is inner, left, semi or anti, and a lookup should have few rows per key. Lookups within
     the session's broadcast limit are broadcast. Otherwise the facts of each hot key, null included,
     are dealt over several tasks, and only that key's lookup rows are repeated. The rows returned
     are those of a plain join either way.
+
+    Finding the hot keys takes a scan. Pass the table that the facts were filtered from as
+    ``source``, and that scan reads only its key column.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"A lookup join cannot be {how!r}")
-    if how in ("inner", "semi"):
-        facts = facts.where(F.col(key).isNotNull())
+    types = {frame.schema[key].dataType.simpleString() for frame in (facts, *lookups)}
+    if len(types) > 1:
+        raise ValueError(f"The key {key!r} must have one type, but has {sorted(types)}")
+    if all(map(fits_broadcast, lookups)):
+        return _join_each(facts, map(F.broadcast, lookups), [key], how)
     if fits_broadcast(facts):
         return _join_each(facts, lookups, [key], how)
-    if all(fits_broadcast(lookup) for lookup in lookups):
-        return _join_each(facts, map(F.broadcast, lookups), [key], how)
-    hot = hot_keys(facts, key)
-    if hot is None:
+
+    keys = (facts if source is None else source).select(key)
+    if how in ("inner", "semi"):
+        facts, keys = (frame.where(F.col(key).isNotNull()) for frame in (facts, keys))
+    # A hash join saves sorting the facts.
+    lookups = [rows.hint("shuffle_hash") if fits_hash_join(rows) else rows for rows in lookups]
+    pieces = pieces_per_key(keys)
+    if pieces is None:
         return _join_each(facts, lookups, [key], how)
-    repeated = (_with_every_salt(lookup, key, hot) for lookup in lookups)
-    return _join_each(_with_salt(facts, key, hot), repeated, [key, "_salt"], how).drop("_salt")
+    # A retried task draws the same salts. The partition number separates identical rows.
+    draw = F.xxhash64(F.spark_partition_id(), *map(column, facts.columns))
+    salted = facts.withColumn("_salt", F.pmod(draw, pieces).cast("int"))
+    every_salt = F.explode(F.sequence(F.lit(0), pieces - 1))
+    repeated = (lookup.withColumn("_salt", every_salt) for lookup in lookups)
+    return _join_each(salted, repeated, [key, "_salt"], how).drop("_salt")
 
 
 def restrict(facts: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
@@ -39,44 +68,49 @@ def restrict(facts: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
     return lookup_join(facts, key, wanted.select(key).distinct(), how="semi")
 
 
-def hot_keys(facts: DataFrame, key: str) -> DataFrame | None:
-    """The keys that would overload a task, with the ``_pieces`` to cut each into; None if none do.
+def prune(facts: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """``restrict`` where that saves a shuffle, for facts that are joined to ``wanted`` later on.
 
-    The list is never longer than ``PIECES_PER_PARTITION`` times the number of shuffle partitions.
-    It is fetched once, so that both sides of a join and every retried task see the same list.
+    That is so for many facts and few wanted keys. Otherwise all the facts are returned.
     """
-    spark = facts.sparkSession
-    pieces = PIECES_PER_PARTITION * shuffle_partitions(spark)
-    keys = facts.select(F.col(key).alias("_hot"))
-    fraction = min(1.0, max(1e-6, SAMPLE_BYTES / max(1, estimated_bytes(keys))))
-    counts = keys.sample(fraction=fraction, seed=0).rollup("_hot").count()
-    # The rollup's grand total is the largest count, so it leads the list.
-    top = counts.orderBy(F.desc("count"), F.asc_nulls_first("_hot")).limit(pieces + 1).toArrow()
-    total, *sizes = top["count"].to_pylist() or [0]
-    n_hot = sum(size * pieces > total for size in sizes)
-    if n_hot == 0:
-        return None
-    cuts = F.ceil(F.col("count") * pieces / total).alias("_pieces")
-    return spark.createDataFrame(top.slice(1, n_hot), counts.schema).select("_hot", cuts)
+    keys = wanted.select(key)
+    if fits_broadcast(facts) or not fits_broadcast(keys):
+        return facts
+    return facts.join(F.broadcast(keys), key, "semi")
 
 
-def _join_each(facts: DataFrame, lookups, on: list[str], how: str) -> DataFrame:
-    for lookup in lookups:
-        facts = facts.join(lookup, on, how)
-    return facts
-
+def crowded_keys(frame: DataFrame, key: str, limit: int) -> DataFrame:
+    """The keys, other than null, that have more than ``limit`` rows."""
+    sizes = frame.where(F.col(key).isNotNull()).groupBy(key).count()
+    return sizes.where(F.col("count") > limit).select(key)
 
-def _with_pieces(frame: DataFrame, key: str, hot: DataFrame) -> DataFrame:
-    marked = frame.join(F.broadcast(hot), F.col(key).eqNullSafe(F.col("_hot")), "left")
-    return marked.drop("_hot").fillna({"_pieces": 1})
 
+def pieces_per_key(keys: DataFrame) -> Column | None:
+    """How many pieces to cut each value of a one-column frame into; None if no value is hot.
 
-def _with_salt(facts: DataFrame, key: str, hot: DataFrame) -> DataFrame:
-    # A retried task draws the same salts. The partition number separates identical rows.
-    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *facts.columns), "_pieces")
-    return _with_pieces(facts, key, hot).withColumn("_salt", salt).drop("_pieces")
+    There are fewer hot values than ``PIECES_PER_PARTITION`` times the number of shuffle partitions.
+    They become part of the expression, so both sides of a join and all retried tasks agree on them.
+    """
+    n_pieces = PIECES_PER_PARTITION * shuffle_partitions(keys.sparkSession)
+    share = SAMPLE_BYTES_PER_PIECE * n_pieces / max(1, estimated_bytes(keys))
+    fingerprint = F.xxhash64(*map(column, keys.columns))
+    counts = keys.sample(fraction=min(1.0, max(1e-7, share)), seed=0).rollup(fingerprint).count()
+    # The rollup's grand total is the largest count, so it leads the list.
+    largest = counts.orderBy(F.desc("count")).limit(n_pieces + 1).collect()
+    by_pieces = defaultdict(list)
+    for value, size in largest:
+        even_shares = size * n_pieces // largest[0]["count"]
+        if value is not None and even_shares:
+            by_pieces[2 ** even_shares.bit_length()].append(value)
+    if not by_pieces:
+        return None
+    cuts = (F.when(fingerprint.isin(values), pieces) for pieces, values in by_pieces.items())
+    return F.coalesce(*cuts, F.lit(1))
 
 
-def _with_every_salt(lookup: DataFrame, key: str, hot: DataFrame) -> DataFrame:
-    salts = F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1))
-    return _with_pieces(lookup, key, hot).withColumn("_salt", salts).drop("_pieces")
+def _join_each(
+    facts: DataFrame, lookups: Iterable[DataFrame], on: list[str], how: str
+) -> DataFrame:
+    for lookup in lookups:
+        facts = facts.join(lookup, on, how)
+    return facts

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayspark.functions.times import microseconds
-from stayspark.operators.joins import lookup_join
+from stayspark.operators.joins import crowded_keys, lookup_join
 from stayspark.operators.readings import (
     ReadingWindow,
     add_up,
@@ -28,8 +28,7 @@ def summarize_overlapping_windows(
     summed from time blocks, so the work never grows with windows times readings.
     """
     spans = owners.select(owner_id, window.key, window.anchor).dropna()
-    sizes = spans.groupBy(window.key).count()
-    crowded = sizes.where(F.col("count") > MAX_DIRECT_WINDOWS).select(window.key)
+    crowded = crowded_keys(spans, window.key, MAX_DIRECT_WINDOWS)
     if crowded.isEmpty():
         totals = _totals_by_comparison(readings, spans, window, owner_id)
     else:
@@ -48,7 +47,7 @@ def summarize_overlapping_windows(
 def _totals_by_comparison(
     readings: DataFrame, spans: DataFrame, window: ReadingWindow, owner_id: str
 ) -> DataFrame:
-    return add_up(readings_in_window(readings, spans, window, [owner_id]), window, [owner_id])
+    return add_up(readings_in_window(readings, spans, window, owner_id), window, [owner_id])
 
 
 def _totals_by_blocks(

@@ -11,7 +11,7 @@ from stayspark.functions.columns import column, is_missing, or_unknown
 def aggregate_to_rows(
     frame: DataFrame,
     name_as: str,
-    measures: Mapping[str, Mapping[str, Column]],
+    measures: Mapping[str | int, Mapping[str, Column]],
     by: Sequence[str] = (),
 ) -> DataFrame:
     """Compute several named sets of aggregates at once, and return each set as a row per group.

@@ -1,195 +1,182 @@
 """Exact order statistics and quantiles, without a global sort or a buffer of all values.
 
-Spark's ``percentile`` keeps every distinct value in one task. Here a sketch first says roughly
-where each wanted rank lies, and an exact count around that place then settles it or narrows the
-search several hundredfold. Two scans do for millions of rows and four for billions. The sketch only
-steers: its error can cost a scan, but cannot change an answer.
+Spark's ``percentile`` keeps every distinct value in one task. Here the values are counted in
+buckets, running totals show which bucket holds a wanted rank, and only that bucket is cut up in the
+next scan. Two scans do for millions of rows and three for billions. Equal values always share a
+bucket and are only ever counted, so it costs nothing if one value fills most of the rows.
 """
 
 import math
-from bisect import bisect_right
-from collections import defaultdict
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Sequence
 from fractions import Fraction
-from itertools import accumulate
 from typing import NamedTuple
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayspark.functions.columns import array_literal, as_number
 
-# A sketch cuts a stretch of values into this many steps, each placed to within a quarter step.
-SKETCH_STEPS = 1000
-# The most distinct values that one counting scan may list, over all searches together.
-MAX_LISTED_VALUES = 100_000
+# The first scan knows no range, so it counts by magnitude, in buckets of this relative width.
+FIRST_BUCKET_WIDTH = 1 / 256
+# A later scan cuts a stretch into this many buckets of equal width ...
+BUCKETS = 4096
+# ... or counts its values one by one, if it cannot have more than this many.
+MAX_LISTED_VALUES = 65_536
 
 
 class Stretch(NamedTuple):
-    """The values of one series from ``low`` to ``high``: ``size`` ranks, from ``start`` on."""
+    """The values of a series from ``low`` to ``high``, among which lies the one at ``rank``.
+
+    They take up ``size`` ranks from ``start`` on. Ranks are counted from 0.
+    """
 
     series: int
+    rank: int
     low: float
     high: float
     start: int
     size: int
 
 
-class _Search(NamedTuple):
-    """The ranks still sought within a stretch, and values that cut it into about equal steps."""
+class Quantile(NamedTuple):
+    """A quantile, and the number of values that do not exceed it."""
 
-    stretch: Stretch
-    ranks: list[int]
-    steps: list[float]
+    value: float
+    n_up_to: int
 
 
-def order_statistics(
-    values: DataFrame, choose_ranks: Callable[[dict[int, int]], Mapping[int, Iterable[int]]]
-) -> tuple[dict[int, int], dict[tuple[int, int], Stretch]]:
-    """Find the values at chosen ranks, counted from 0, in each of a few series.
+def narrow_down(values: DataFrame, stretches: Sequence[Stretch]) -> list[Stretch]:
+    """Shrink each stretch to the equal values that hold its rank, all in the same scans.
 
-    ``values`` has an integer ``series`` and a double or bigint ``value`` that is never null or NaN.
-    ``choose_ranks`` gets the size of each series and names the ranks wanted in it. Returns those
-    sizes and, by series and rank, the stretch of equal values that holds the rank.
+    ``values`` has a small whole number ``series`` and a double or bigint ``value``.
     """
-    sketches = _sketch(values, "series")
-    sizes = {series: sketch["size"] for series, sketch in sketches.items()}
-    searches = []
-    for series, ranks in choose_ranks(sizes).items():
-        sketch = sketches[series]
-        whole = Stretch(series, sketch["low"], sketch["high"], 0, sketch["size"])
-        searches.append(_Search(whole, sorted(set(ranks)), sketch["steps"]))
-
-    found = {}
-    while searches:
-        unsettled = defaultdict(list)
-        for stretch, rank in _narrow(values, searches):
-            if stretch.low == stretch.high:
-                found[stretch.series, rank] = stretch
-            else:
-                unsettled[stretch].append(rank)
-        searches = _next_searches(values, unsettled)
-    return sizes, found
+    found = {(stretch.series, stretch.rank): stretch for stretch in stretches}
+    while wide := [stretch for stretch in found.values() if stretch.low < stretch.high]:
+        found |= {(stretch.series, stretch.rank): stretch for stretch in _cut(values, wide)}
+    return [found[stretch.series, stretch.rank] for stretch in stretches]
 
 
 def exact_quantiles(
     frame: DataFrame, columns: Sequence[Column], fractions: Sequence[Fraction]
-) -> list[list[float] | None]:
-    """Linearly interpolated quantiles of each column, skipping null and NaN; None if all are."""
+) -> list[list[Quantile]]:
+    """Linearly interpolated quantiles of each column, skipping null and NaN; none if all are."""
+    quantiles = [[] for _ in columns]
     if not columns:
-        return []
+        return quantiles
     numbers = F.posexplode(F.array(*map(as_number, columns))).alias("series", "value")
     values = frame.select(numbers).where(F.col("value").isNotNull())
+    buckets = _buckets_near(values, fractions)
 
-    def neighbours(size: int) -> list[int]:
-        return [to(part * (size - 1)) for part in fractions for to in (math.floor, math.ceil)]
-
-    sizes, found = order_statistics(
-        values, lambda sizes: {series: neighbours(size) for series, size in sizes.items()}
-    )
+    def holding(series: int, rank: int) -> Stretch:
+        return next(
+            Stretch(series, rank, bucket.low, bucket.high, bucket.start, bucket.size)
+            for bucket in buckets
+            if bucket.series == series and 0 <= rank - bucket.start < bucket.size
+        )
 
-    def quantile(series: int, part: Fraction) -> float:
-        place = part * (sizes[series] - 1)
-        below, above = found[series, math.floor(place)].low, found[series, math.ceil(place)].low
-        if below == above:
-            return below
-        share = float(place % 1)
-        return min(above, max(below, below * (1 - share) + above * share))
-
-    return [
-        [quantile(series, part) for part in fractions] if series in sizes else None
-        for series in range(len(columns))
-    ]
+    sizes = {bucket.series: bucket.total for bucket in buckets}
+    places = [(series, part * (size - 1)) for series, size in sizes.items() for part in fractions]
+    sought = [holding(series, to(at)) for series, at in places for to in (math.floor, math.ceil)]
+    found = narrow_down(values, sought)
+    for (series, at), below, above in zip(places, found[::2], found[1::2], strict=True):
+        quantiles[series].append(_between(below, above, float(at % 1)))
+    return quantiles
 
 
 def exact_medians(frame: DataFrame, columns: Sequence[Column]) -> list[float | None]:
     """The median of each column; for an even count, the mean of the middle two."""
-    return [found and found[0] for found in exact_quantiles(frame, columns, [Fraction(1, 2)])]
+    halfway = exact_quantiles(frame, columns, [Fraction(1, 2)])
+    return [found[0].value if found else None for found in halfway]
 
 
-def _sketch(values: DataFrame, by: str) -> dict[int, dict]:
-    parts = array_literal((step / SKETCH_STEPS for step in range(SKETCH_STEPS + 1)), "double")
-    steps = F.percentile_approx("value", parts, 4 * SKETCH_STEPS).alias("steps")
-    sketches = values.groupBy(by).agg(*_extent(), steps)
-    return {sketch[by]: sketch for sketch in sketches.toArrow().to_pylist()}
+def describe_groups(frame: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+    """``n_rows``, ``mean`` and exact ``median`` of a column without gaps, for any number of groups.
 
+    Rows are first counted by value, so a group costs no more than it has distinct values. Use it
+    for values from a bounded set, such as rounded durations.
+    """
+    counts = frame.groupBy(*by, value).count()
+    total = F.sum(F.col(value) * F.col("count")).over(Window.partitionBy(*by))
+    middle = middle_rows(counts.withColumn("total", total), by, value)
+    return middle.groupBy(*by, "n_rows").agg(
+        (F.first("total") / F.col("n_rows")).alias("mean"), F.avg(value).alias("median")
+    )
 
-def _next_searches(values: DataFrame, unsettled: Mapping[Stretch, list[int]]) -> list[_Search]:
-    if not unsettled:
-        return []
-    bounds = [
-        {"search": number, "series": stretch.series, "lower": stretch.low, "upper": stretch.high}
-        for number, stretch in enumerate(unsettled)
-    ]
-    inside = F.col("value").between(F.col("lower"), F.col("upper"))
-    sketches = _sketch(_with_bounds(values, bounds).where(inside), "search")
-    return [
-        _Search(stretch, ranks, sketches[number]["steps"])
-        for number, (stretch, ranks) in enumerate(unsettled.items())
-    ]
 
+def middle_rows(counts: DataFrame, by: Sequence[str], *order: str) -> DataFrame:
+    """The one or two rows of each group that hold its median, each standing for ``count`` rows.
 
-def _narrow(values: DataFrame, searches: list[_Search]) -> Iterable[tuple[Stretch, int]]:
-    """Count exactly around each sought rank, and yield the smaller stretch that holds it."""
-    allowance = MAX_LISTED_VALUES / max(1, sum(len(search.ranks) for search in searches))
-    cells = [
-        {"search": number, "series": search.stretch.series, **cell}
-        for number, search in enumerate(searches)
-        for cell in _cells(search, allowance)
-    ]
+    The sum of the group's counts is added as ``n_rows``.
+    """
+    placed = counts.withColumns(_running_totals("count", by, order, "_start", "n_rows"))
+    first, past = F.col("_start"), F.col("_start") + F.col("count")
+    return placed.where(F.col("n_rows").between(2 * first, 2 * past)).drop("_start")
+
+
+def _between(below: Stretch, above: Stretch, share: float) -> Quantile:
+    value = below.low
+    if below.low < above.low:
+        value = min(above.low, max(below.low, below.low * (1 - share) + above.low * share))
+    reached = above if value == above.low else below
+    return Quantile(value, reached.start + reached.size)
+
+
+def _buckets_near(values: DataFrame, fractions: Sequence[Fraction]) -> list:
+    """Count each series by magnitude, and fetch the buckets within two ranks of each fraction."""
     value = F.col("value")
-    on_cut = value == F.col("lower")
-    inside = on_cut | ((value > F.col("lower")) & (value < F.col("upper")))
-    # A value on a cut is always counted apart, so even one that fills most rows is settled.
-    counted_apart = F.when(on_cut | F.col("listed"), value)
-    grouped = _with_bounds(values, cells).where(inside).groupBy("search", "lower", counted_apart)
-    counts = grouped.agg(*_extent()).select("search", "low", "high", "size").toArrow()
-    pieces = defaultdict(list)
-    for piece in counts.sort_by("low").to_pylist():
-        pieces[piece.pop("search")].append(piece)
-
-    for number, (stretch, ranks, _) in enumerate(searches):
-        sizes = (piece["size"] for piece in pieces[number])
-        starts = list(accumulate(sizes, initial=stretch.start))
-        if starts[-1] != stretch.start + stretch.size:
-            raise ValueError("The rows changed between scans; save the frame before ranking it")
-        for rank in ranks:
-            at = bisect_right(starts, rank) - 1
-            yield Stretch(stretch.series, start=starts[at], **pieces[number][at]), rank
-
-
-def _cells(search: _Search, allowance: float) -> list[dict]:
-    """Cut a stretch just below and above each rank, and list the values between if they are few."""
-    stretch, ranks, steps = search
-
-    def cut_at(step: int) -> float:
-        return min(stretch.high, max(stretch.low, steps[min(SKETCH_STEPS, max(0, step))]))
-
-    brackets = [
-        (
-            cut_at(math.floor(rank * SKETCH_STEPS / stretch.size - 0.5)),
-            cut_at(math.ceil((rank + 1) * SKETCH_STEPS / stretch.size + 0.5)),
-        )
-        for rank in ranks
-    ]
-    few = 4 * stretch.size / SKETCH_STEPS <= allowance
-    cuts = sorted({stretch.low, stretch.high}.union(*brackets))
+    magnitude = F.rint(F.log(F.abs(value)) / FIRST_BUCKET_WIDTH)
+    buckets = _count_buckets(values, ["series"], value > 0, magnitude)
+    first, past = F.col("start"), F.col("start") + F.col("size")
+    near = F.exists(
+        array_literal(map(float, fractions), "double"),
+        lambda part: (part * (F.col("total") - 1)).between(first - 2, past + 1),
+    )
+    return buckets.where(near).collect()
+
+
+def _cut(values: DataFrame, stretches: Sequence[Stretch]) -> list[Stretch]:
+    """Count each stretch in buckets, and fetch the one bucket that holds its rank."""
+    by_series = [[] for _ in range(max(stretch.series for stretch in stretches) + 1)]
+    for number, stretch in enumerate(stretches):
+        search = {"search": number, "place": stretch.rank - stretch.start, "width": _width(stretch)}
+        by_series[stretch.series].append({**search, "low": stretch.low, "high": stretch.high})
+    kind = values.schema["value"].dataType.simpleString()
+    fields = f"search: int, place: bigint, width: double, low: {kind}, high: {kind}"
+    searches = F.get(array_literal(by_series, f"array<struct<{fields}>>"), F.col("series"))
+
+    value, low, width = F.col("value"), F.col("low"), F.col("width")
+    inside = values.select(value, F.inline(searches)).where(value.between(low, F.col("high")))
+    bucket = F.when(width > 0, F.floor((value.cast("double") - low) / width)).otherwise(value)
+    buckets = _count_buckets(inside, ["search", "place"], bucket)
+    hits = sorted(buckets.where("place >= start AND place < start + size").collect())
+    if [hit.total for hit in hits] != [stretch.size for stretch in stretches]:
+        raise ValueError("The rows changed between scans; save the frame before ranking it")
     return [
-        {
-            "lower": lower,
-            "upper": upper,
-            "listed": few and any(start <= lower < end for start, end in brackets),
-        }
-        for lower, upper in zip(cuts, [*cuts[1:], stretch.high], strict=True)
+        stretch._replace(low=hit.low, high=hit.high, start=stretch.start + hit.start, size=hit.size)
+        for stretch, hit in zip(stretches, hits, strict=True)
     ]
 
 
-def _with_bounds(values: DataFrame, bounds: list[dict]) -> DataFrame:
-    """Attach the bounds of each value's series. There are at most four per sought rank."""
-    table = values.sparkSession.createDataFrame(pa.Table.from_pylist(bounds))
-    return values.join(F.broadcast(table), "series")
+def _width(stretch: Stretch) -> float:
+    """The width of the buckets to cut a stretch into, or 0 to count its values one by one."""
+    span = stretch.high - stretch.low
+    distinct_at_most = min(stretch.size, span + 1) if isinstance(span, int) else stretch.size
+    return 0.0 if distinct_at_most <= MAX_LISTED_VALUES else span / BUCKETS
+
+
+def _count_buckets(values: DataFrame, by: list[str], *bucket: Column) -> DataFrame:
+    """Each bucket's ``low``, ``high`` and ``size``, and its ``start`` in its group's ``total``."""
+    counts = values.groupBy(*by, *bucket).agg(
+        F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("size")
+    )
+    totals = _running_totals("size", by, ["low"], "start", "total")
+    return counts.select(*by, "low", "high", "size").withColumns(totals)
 
 
-def _extent() -> list[Column]:
-    return [F.count("*").alias("size"), F.min("value").alias("low"), F.max("value").alias("high")]
+def _running_totals(
+    count: str, by: Sequence[str], order: Sequence[str], before: str, total: str
+) -> dict[str, Column]:
+    """Under the names given: the sum of ``count`` over a group's earlier rows, and over all."""
+    rising = Window.partitionBy(*by).orderBy(*order)
+    whole = rising.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return {before: F.sum(count).over(rising) - F.col(count), total: F.sum(count).over(whole)}

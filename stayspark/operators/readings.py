@@ -1,7 +1,7 @@
 """Summaries of timed readings over a window that opens at their owner's anchor time."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +33,16 @@ class ReadingWindow:
         """The reading's value if its item belongs to the concept, else null."""
         return F.when(F.col(self.item).isin(*self.concepts[concept]), F.col(self.value))
 
+    def spans(self, owners: DataFrame, *carry: Column | str) -> DataFrame:
+        """Each owner's window. Joined to a reading, ``_owned`` is true and ``holds`` applies."""
+        # The end is worked out once per owner, so each reading costs just two comparisons.
+        end = hours_after(F.col(self.anchor), self.hours).alias("_end")
+        return owners.select(self.key, self.anchor, end, F.lit(True).alias("_owned"), *carry)
+
+    def holds(self) -> Column:
+        """Whether a reading joined to ``spans`` lies in its owner's window."""
+        return F.col(self.time).between(F.col(self.anchor), F.col("_end"))
+
 
 def usable_readings(readings: DataFrame, window: ReadingWindow) -> DataFrame:
     """The readings that have an owner id, a time and a number, with only the columns needed."""
@@ -47,16 +57,24 @@ def concept_readings(readings: DataFrame, window: ReadingWindow) -> DataFrame:
     return readings.where(F.col(window.item).isin(items))
 
 
+def join_owners(
+    readings: DataFrame,
+    owners: DataFrame,
+    window: ReadingWindow,
+    *carry: Column | str,
+    how: str = "inner",
+) -> DataFrame:
+    """The usable readings, each with its owner's span and ``carry`` columns."""
+    usable, spans = usable_readings(readings, window), window.spans(owners, *carry)
+    return lookup_join(usable, window.key, spans, how=how, source=readings)
+
+
 def readings_in_window(
-    readings: DataFrame, owners: DataFrame, window: ReadingWindow, carry: Sequence[str] = ()
+    readings: DataFrame, owners: DataFrame, window: ReadingWindow, *carry: Column | str
 ) -> DataFrame:
     """The counting readings, each with its owner's anchor and ``carry`` columns."""
-    # The window's end is worked out once per owner, so each reading costs two comparisons.
-    end = hours_after(F.col(window.anchor), window.hours).alias("_end")
-    spans = owners.select(window.key, window.anchor, end, *carry)
-    joined = lookup_join(usable_readings(readings, window), window.key, spans)
-    inside = F.col(window.time).between(F.col(window.anchor), F.col("_end"))
-    return joined.where(inside).drop("_end")
+    joined = join_owners(readings, owners, window, *carry)
+    return joined.where(window.holds()).drop("_end", "_owned")
 
 
 def summarize_window(readings: DataFrame, owners: DataFrame, window: ReadingWindow) -> DataFrame:
@@ -84,9 +102,7 @@ def summarize_horizons(
     horizons = sorted(set(horizons))
     anchor, time = F.col(window.anchor), F.col(window.time)
     ends = [hours_after(anchor, hours).alias(f"_end_{hours}") for hours in horizons]
-    spans = owners.select(window.key, anchor, *ends)
-    joined = lookup_join(usable_readings(readings, window), window.key, spans)
-    inside = joined.where(time.between(anchor, F.col(f"_end_{horizons[-1]}")))
+    inside = readings_in_window(readings, owners, replace(window, hours=horizons[-1]), *ends)
     shortest = F.coalesce(*(F.when(time <= F.col(f"_end_{hours}"), hours) for hours in horizons))
     totals = add_up(inside.withColumn("_shortest", shortest), window, [window.key, "_shortest"])
     repeated = totals.withColumn("horizon_hours", F.explode(F.lit(horizons)))
@@ -103,8 +119,7 @@ def summarize_periods(
     Periods do not overlap: a reading on a boundary belongs to the later one.
     """
     anchor, time = F.col(window.anchor), F.col(window.time)
-    anchors = owners.select(window.key, anchor)
-    joined = lookup_join(usable_readings(readings, window), window.key, anchors)
+    joined = join_owners(readings, owners, window)
     number = (F.floor(elapsed_seconds(anchor, time) / (window.hours * 3600)) + 1).cast("int")
     numbered = joined.where(time >= anchor).withColumn(period, number)
     return _summarize(numbered, window, [window.key, period])
@@ -113,20 +128,18 @@ def summarize_periods(
 def count_outcomes(readings: DataFrame, owners: DataFrame, window: ReadingWindow) -> DataFrame:
     """Count all readings by item and ``outcome``: counted, or the first reason why not."""
     anchor, time = F.col(window.anchor), F.col(window.time)
-    end = hours_after(anchor, window.hours).alias("_end")
-    spans = owners.select(window.key, anchor, end, F.lit(True).alias("_known"))
     valued = has_number(F.col(window.value)).alias("_valued")
     narrow = readings.select(window.key, time, window.item, valued)
     outcome = (
         F.when(F.col(window.key).isNull(), "no_owner")
-        .when(F.col("_known").isNull(), "unknown_owner")
+        .when(F.col("_owned").isNull(), "unknown_owner")
         .when(time.isNull() | anchor.isNull(), "no_time")
         .when(time < anchor, "before")
         .when(time > F.col("_end"), "after")
         .when(~F.col("_valued"), "no_value")
         .otherwise("counted")
     )
-    joined = lookup_join(narrow, window.key, spans, how="left")
+    joined = lookup_join(narrow, window.key, window.spans(owners), how="left")
     grouped = joined.groupBy(window.item, outcome.alias("outcome"))
     return grouped.agg(F.count("*").alias("n_readings"))
 

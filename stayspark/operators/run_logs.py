@@ -2,7 +2,7 @@
 
 A log has one row per number: ``run_id``, ``epoch``, ``metric``, ``metric_value`` and ``logged_at``.
 It is reduced to one row per run and epoch before any window sees it, so a run that logs the same
-epochs over and over stays small.
+epochs over and over stays small. A run with very many epochs is worked through in blocks.
 """
 
 import math
@@ -12,9 +12,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayspark.functions.columns import as_number
+from stayspark.operators.joins import lookup_join
+from stayspark.operators.profiles import aggregate_to_rows
 
 # The columns of a history, and the metric names that they are logged under.
 LOGGED_METRICS = {"train_loss": "Loss/train", "val_loss": "Loss/val", "val_rmse": "RMSE/val"}
+# The most epochs of one run that a single window goes over.
+EPOCHS_PER_BLOCK = 65_536
 
 
 def pivot_history(log: DataFrame) -> DataFrame:
@@ -26,9 +30,13 @@ def pivot_history(log: DataFrame) -> DataFrame:
 def mark_best_epoch(history: DataFrame) -> DataFrame:
     """Add ``is_best``: true only for each run's first epoch with the lowest ``val_loss``."""
     loss = as_number(F.col("val_loss"))
-    candidate = F.when(loss.isNotNull(), F.struct(loss, "epoch"))
-    best = F.min(candidate).over(Window.partitionBy("run_id"))
-    return history.withColumn("is_best", F.col("epoch").eqNullSafe(best["epoch"]))
+    best = F.min(F.when(loss.isNotNull(), F.struct(loss.alias("loss"), "epoch")))
+    if _within_one_block(history):
+        marked = history.withColumn("_best", best.over(Window.partitionBy("run_id")))
+    else:
+        marked = lookup_join(history, "run_id", history.groupBy("run_id").agg(best.alias("_best")))
+    is_best = F.col("epoch").eqNullSafe(F.col("_best.epoch")).alias("is_best")
+    return marked.select(*history.columns, is_best)
 
 
 def replay_early_stopping(log: DataFrame, patiences: Sequence[int]) -> DataFrame:
@@ -39,40 +47,60 @@ def replay_early_stopping(log: DataFrame, patiences: Sequence[int]) -> DataFrame
     """
     metric = LOGGED_METRICS["val_loss"]
     logged = log.where(F.col("metric") == metric)
-    losses = logged.groupBy("run_id", "epoch").agg(_final_value(metric).alias("loss"))
-
-    so_far = Window.partitionBy("run_id").orderBy("epoch")
-    earlier = so_far.rowsBetween(Window.unboundedPreceding, -1)
-    improved = F.col("loss") < F.coalesce(F.min("loss").over(earlier), F.lit(math.inf))
-    walked = losses.withColumns({"step": F.row_number().over(so_far), "improved": improved})
-    improvement = F.when(F.col("improved"), F.struct("step", "epoch", "loss"))
-    walked = walked.withColumns(
-        {
-            "best": F.last(improvement, ignorenulls=True).over(so_far),
-            "is_final": F.lead("epoch").over(so_far).isNull(),
-        }
-    )
+    walked = _walk(logged.groupBy("run_id", "epoch").agg(_final_value(metric).alias("loss")))
 
     wait = F.col("step") - F.coalesce("best.step", F.lit(0))
-    possible_ends = (
-        walked.withColumn("patience", F.explode(F.lit(sorted(set(patiences)))))
-        .withColumn("stopped", (wait > 0) & (wait >= F.col("patience")))
-        .where(F.col("stopped") | F.col("is_final"))
+    reached = {patience: wait == max(patience, 1) for patience in patiences}
+    state = F.struct("step", "epoch", "best")
+    ends = {
+        patience: {"stop": F.min(F.when(out_of_patience, state)), "last": F.max(state)}
+        for patience, out_of_patience in reached.items()
+    }
+    stopped, end = F.col("stop").isNotNull(), F.coalesce("stop", "last")
+    return aggregate_to_rows(walked, "patience", ends, by=["run_id"]).select(
+        "run_id",
+        "patience",
+        stopped.alias("stopped"),
+        end["epoch"].alias("last_epoch"),
+        (end["step"] - stopped.cast("int")).alias("history_rows"),
+        end["best"]["epoch"].alias("best_epoch"),
+        end["best"]["loss"].alias("best_val_loss"),
+    )
+
+
+def _walk(losses: DataFrame) -> DataFrame:
+    """Give each epoch its ``step`` in the run, from 1, and the ``best`` one up to there."""
+    in_one_block = _within_one_block(losses)
+    block = F.lit(0) if in_one_block else F.floor(F.col("epoch") / EPOCHS_PER_BLOCK)
+    so_far = Window.partitionBy("run_id", "block").orderBy("epoch")
+    candidate = F.when(F.col("loss") < math.inf, F.struct("loss", "step", "epoch"))
+    walked = (
+        losses.withColumn("block", block)
+        .withColumn("step", F.row_number().over(so_far))
+        .withColumn("best", F.min(candidate).over(so_far))
     )
-    first_end = F.min(F.struct("step", "epoch", "stopped", "best")).alias("end")
-    return (
-        possible_ends.groupBy("run_id", "patience")
-        .agg(first_end)
-        .select(
-            "run_id",
-            "patience",
-            "end.stopped",
-            F.col("end.epoch").alias("last_epoch"),
-            (F.col("end.step") - F.col("end.stopped").cast("int")).alias("history_rows"),
-            F.col("end.best.epoch").alias("best_epoch"),
-            F.col("end.best.loss").alias("best_val_loss"),
-        )
+    return walked if in_one_block else _chain_blocks(walked)
+
+
+def _chain_blocks(walked: DataFrame) -> DataFrame:
+    """Carry the steps and the best epoch of each block on to the later blocks of its run."""
+    by_block = Window.partitionBy("run_id").orderBy("block")
+    earlier = by_block.rowsBetween(Window.unboundedPreceding, -1)
+    best = F.col("best").withField("step", F.col("best.step") + F.col("offset"))
+    carried = (
+        walked.groupBy("run_id", "block")
+        .agg(F.max("step").alias("steps"), F.min("best").alias("best"))
+        .withColumn("offset", (F.sum("steps").over(by_block) - F.col("steps")).cast("int"))
+        .select("run_id", "block", "offset", F.min(best).over(earlier).alias("earlier_best"))
     )
+    return walked.join(carried, ["run_id", "block"]).withColumns(
+        {"step": F.col("step") + F.col("offset"), "best": F.least(best, F.col("earlier_best"))}
+    )
+
+
+def _within_one_block(epochs: DataFrame) -> bool:
+    # The filter reaches the scan, where Parquet's statistics usually answer it without any reading.
+    return epochs.where(~F.col("epoch").between(0, EPOCHS_PER_BLOCK - 1)).isEmpty()
 
 
 def _final_value(metric: str) -> Column:

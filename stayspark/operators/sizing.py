@@ -6,6 +6,8 @@ from stayspark.functions.columns import column
 
 # Below this much input per core, a scan may have too few row groups to occupy every core.
 BYTES_PER_CORE = 32 * 2**20
+# The most input that one task may be asked to hold as a hash table.
+HASHED_BYTES_PER_TASK = 8 * 2**20
 
 
 def estimated_bytes(frame: DataFrame) -> int:
@@ -19,6 +21,11 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return estimated_bytes(frame) <= limit
 
 
+def fits_hash_join(frame: DataFrame) -> bool:
+    """Whether each task can hash its share of a frame that has few rows per key."""
+    return estimated_bytes(frame) <= HASHED_BYTES_PER_TASK * shuffle_partitions(frame.sparkSession)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

@@ -14,11 +14,12 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stayspark.functions.columns import column, seeded_hash
+from stayspark.functions.columns import array_literal, column, seeded_hash
 from stayspark.functions.times import wall_clock
-from stayspark.operators.quantiles import exact_quantiles, order_statistics
+from stayspark.operators.quantiles import Stretch, exact_quantiles, narrow_down
 
 TRAIN, VAL = "train", "val"
+LOWEST_DRAW, HIGHEST_DRAW = -(2**63), 2**63 - 1
 
 
 @dataclass(frozen=True)
@@ -45,10 +46,14 @@ DEFAULT_SPLIT = SplitRules()
 
 @dataclass(frozen=True)
 class LabelBins:
-    """Bins between distinct rising edges, closed on the right; the first also holds the minimum."""
+    """Bins between distinct rising edges, closed on the right; the first also holds the minimum.
+
+    ``sizes`` are the numbers of rows that fell into each bin when it was fitted.
+    """
 
     label: str
     edges: tuple[float, ...]
+    sizes: tuple[int, ...]
 
     def bounds(self) -> list[tuple[float, float]]:
         """Each bin's lower and upper edge. A constant label has one bin."""
@@ -63,8 +68,11 @@ class LabelBins:
 def fit_label_bins(frame: DataFrame, label: str, n_bins: int = 10) -> LabelBins:
     """Cut the label at its exact quantiles. Equal edges merge, so equal labels share a bin."""
     parts = [Fraction(step, n_bins) for step in range(n_bins + 1)]
-    [edges] = exact_quantiles(frame, [column(label)], parts)
-    return LabelBins(label, tuple(sorted(set(edges or ()))))
+    [quantiles] = exact_quantiles(frame, [column(label)], parts)
+    distinct = sorted(set(quantiles))
+    running = [0, *(upper_edge.n_up_to for upper_edge in distinct[1:] or distinct)]
+    sizes = tuple(up_to - before for before, up_to in pairwise(running))
+    return LabelBins(label, tuple(edge.value for edge in distinct), sizes)
 
 
 def exact_split(
@@ -73,27 +81,27 @@ def exact_split(
     """A random split with exactly ``ceil(val_size * n)`` validation rows, pro rata in each bin.
 
     Every row draws a number from its unique ``key``, and the lowest draws of each bin train. Only
-    the last such draw per bin is searched for; the rows are never sorted. With ``bins``, raises
-    ``ValueError`` if a bin has one row or a side would have fewer rows than there are bins.
+    the last such draw per bin is searched for; the rows are never sorted. With ``bins``, which must
+    have been fitted on this frame, raises ``ValueError`` if a bin has one row or a side would have
+    fewer rows than there are bins.
     """
-    stratum = F.lit(0) if bins is None else bins.number()
+    stratum, sizes = (F.lit(0), [frame.count()]) if bins is None else (bins.number(), bins.sizes)
+    occupied = {number: size for number, size in enumerate(sizes) if size}
+    if bins is not None:
+        _check_strata(occupied, rules)
     draw = seeded_hash(rules.seed, "split", column(key))
-
-    def last_training_ranks(sizes: dict[int, int]) -> dict[int, list[int]]:
-        if bins is not None:
-            _check_strata(sizes, rules)
-        quotas = training_quotas(sizes, rules)
-        return {number: [quota - 1] for number, quota in quotas.items() if quota}
-
+    last_training_places = [
+        Stretch(number, quota - 1, LOWEST_DRAW, HIGHEST_DRAW, 0, occupied[number])
+        for number, quota in training_quotas(occupied, rules).items()
+        if quota
+    ]
     draws = frame.select(stratum.alias("series"), draw.alias("value"))
-    _, found = order_statistics(draws, last_training_ranks)
-    last_draws = {}
-    for (number, rank), equal_draws in found.items():
-        if rank != equal_draws.start + equal_draws.size - 1:
+    last_draws = [None] * len(sizes)
+    for last in narrow_down(draws, last_training_places):
+        if last.rank != last.start + last.size - 1:
             raise ValueError(f"An exact split needs a unique key, but {key!r} has repeated values")
-        last_draws[number] = equal_draws.low
-    by_stratum = [F.lit(last_draws.get(n)) for n in range(max(last_draws, default=0) + 1)]
-    return F.when(draw <= F.get(F.array(*by_stratum), stratum), TRAIN).otherwise(VAL)
+        last_draws[last.series] = last.low
+    return F.when(draw <= F.get(array_literal(last_draws, "bigint"), stratum), TRAIN).otherwise(VAL)
 
 
 def stable_split(key: str, rules: SplitRules = DEFAULT_SPLIT) -> Column:
@@ -102,7 +110,7 @@ def stable_split(key: str, rules: SplitRules = DEFAULT_SPLIT) -> Column:
     The draw ignores the label, so every label stratum gets its share without being computed.
     """
     draw = seeded_hash(rules.seed, "split", column(key))
-    last_training_draw = 2**63 - 1 - rules.n_val(2**64)
+    last_training_draw = HIGHEST_DRAW - rules.n_val(2**64)
     return F.when(draw <= last_training_draw, TRAIN).otherwise(VAL)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType, StringType
 
-from stayspark.functions.columns import UNKNOWN, array_literal, as_number, column, or_unknown
+from stayspark.functions.columns import array_literal, as_number, column, or_unknown
 
 
 class ModelInput(NamedTuple):
@@ -27,10 +27,6 @@ class ModelInput(NamedTuple):
             return self.source_column
         return f"{self.source_column}_{self.category}"
 
-    @property
-    def value_if_missing(self) -> float | None:
-        return self.fill_value if self.category is None else float(self.category == UNKNOWN)
-
 
 def input_vector(frame: DataFrame, inputs: Sequence[ModelInput], element_type: str) -> Column:
     """The inputs of each row of ``frame`` as an array of floats or doubles, unscaled.
@@ -38,15 +34,33 @@ def input_vector(frame: DataFrame, inputs: Sequence[ModelInput], element_type: s
     Raises ``ValueError`` naming a column that is absent or of the wrong type. A gap in a column
     that has no fill value fails the job that meets it, again naming the column.
     """
-    _check_columns(frame, inputs)
+    check_columns(frame, inputs)
     parts = [
-        _number(run[0], element_type) if run[0].category is None else _one_hot(run, element_type)
+        F.array(filled_number(run[0]).cast(element_type))
+        if run[0].category is None
+        else _one_hot(run, element_type)
         for run in _runs(inputs)
     ]
     return F.concat(*parts)
 
 
-def _check_columns(frame: DataFrame, inputs: Sequence[ModelInput]) -> None:
+def filled_number(entry: ModelInput) -> Column:
+    """The double that an input without a category stands for."""
+    if entry.fill_value is None:
+        fallback = F.raise_error(f"Feature {entry.source_column!r} has a gap and no fill value")
+    else:
+        fallback = F.lit(entry.fill_value)
+    return F.coalesce(as_number(column(entry.source_column)), fallback)
+
+
+def category_place(name: str, categories: Sequence[str]) -> Column:
+    """The place, from 1, of a text column's value among the categories; 0 for any other value."""
+    listed = array_literal(categories, "string")
+    return F.array_position(listed, or_unknown(column(name))).cast("int")
+
+
+def check_columns(frame: DataFrame, inputs: Sequence[ModelInput]) -> None:
+    """Raise ``ValueError`` unless the frame has a column of the right type for every input."""
     if not inputs:
         raise ValueError("There are no features to build a vector from")
     types = {field.name: field.dataType for field in frame.schema}
@@ -75,18 +89,9 @@ def _runs(inputs: Sequence[ModelInput]) -> Iterator[list[ModelInput]]:
     yield list(run.values())
 
 
-def _number(entry: ModelInput, element_type: str) -> Column:
-    if entry.fill_value is None:
-        fallback = F.raise_error(f"Feature {entry.source_column!r} has a gap and no fill value")
-    else:
-        fallback = F.lit(entry.fill_value)
-    return F.array(F.coalesce(as_number(column(entry.source_column)), fallback).cast(element_type))
-
-
 def _one_hot(run: list[ModelInput], element_type: str) -> Column:
     """The run's indicators, as one expression whose size does not grow with the run."""
-    categories = array_literal((entry.category for entry in run), "string")
-    place = F.array_position(categories, or_unknown(column(run[0].source_column))).cast("int")
+    place = category_place(run[0].source_column, [entry.category for entry in run])
     # A window slides over a lone 1 between zeros. At place 0, an unseen value, it is past the 1.
     zeros = [0.0] * len(run)
     strip = array_literal([*zeros, 1.0, *zeros], element_type)

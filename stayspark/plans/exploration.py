@@ -1,18 +1,22 @@
 """Jobs that describe how the length of stay goes with categories, diagnoses and features."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayspark.clinical import completed_stays, demographics, join_admission_facts
 from stayspark.operators.cleaning import DEFAULT_RULES
-from stayspark.operators.joins import lookup_join, restrict
+from stayspark.operators.codes import known_codes
+from stayspark.operators.memberships import describe_by_tag
 from stayspark.operators.profiles import aggregate_to_rows, correlation, stack_categories
+from stayspark.operators.quantiles import describe_groups
 from stayspark.plans.inputs import LABEL, usable_stay_features
 from stayspark.presets import CATEGORIES, NUMERIC_FEATURES
 from stayspark.sources.tables import read_tables
 
+# Usable lengths are the 72,000 hundredths of an hour up to 720: 288 bands of 250 such values.
+BAND_HOURS = 2.5
+_LENGTH_COLUMNS = {"n_rows": "n_stays", "mean": "mean_hours", "median": "median_hours"}
+
 
 def stay_length_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean and median stay by ethnicity, admission type, insurance and marital status."""
@@ -21,7 +25,8 @@ def stay_length_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     stays = join_admission_facts(_usable_stays(icustays), demographics(patients, admissions))
     stacked = stack_categories(stays, CATEGORIES, LABEL)
-    return _describe_lengths(stacked, ["source_column", "category"])
+    described = describe_groups(stacked, ["source_column", "category"], LABEL)
+    return described.withColumnsRenamed(_LENGTH_COLUMNS)
 
 
 def stay_length_by_diagnosis(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -29,12 +34,10 @@ def stay_length_by_diagnosis(spark: SparkSession, tables_dir: str) -> DataFrame:
     icustays, diagnoses, dictionary = read_tables(
         spark, tables_dir, "icustays", "diagnoses_icd", "d_icd_diagnoses"
     )
-    # With repeats gone, an admission has at most as many rows as the dictionary has codes.
-    codes = restrict(diagnoses.select("hadm_id", "icd9_code"), "icd9_code", dictionary).distinct()
-    coded = lookup_join(_usable_stays(icustays), "hadm_id", codes)
-    patients = coded.groupBy("icd9_code").agg(F.count_distinct("subject_id").alias("n_patients"))
-    described = _describe_lengths(coded, ["icd9_code"]).join(patients, "icd9_code")
-    return described.select("icd9_code", "n_stays", "n_patients", "mean_hours", "median_hours")
+    stays = _usable_stays(icustays).toDF("member", "group", "value")
+    codes = known_codes(diagnoses, dictionary, "hadm_id", "icd9_code").toDF("group", "tag")
+    names = {"tag": "icd9_code", "n_members": "n_patients", **_LENGTH_COLUMNS}
+    return describe_by_tag(stays, codes, BAND_HOURS).withColumnsRenamed(names)
 
 
 def feature_label_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -52,17 +55,3 @@ def feature_label_correlation(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def _usable_stays(icustays: DataFrame) -> DataFrame:
     return DEFAULT_RULES.keep(completed_stays(icustays)).select("subject_id", "hadm_id", LABEL)
-
-
-def _describe_lengths(stays: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Each group's size, mean and exact median, from a count of its stays per length.
-
-    Usable lengths are hundredths of an hour up to 720, so that is at most 72,000 counts per group
-    however many stays it has.
-    """
-    counts = stays.groupBy(*by, LABEL).count()
-    return counts.groupBy(*by).agg(
-        F.sum("count").alias("n_stays"),
-        (F.sum(F.col(LABEL) * F.col("count")) / F.sum("count")).alias("mean_hours"),
-        F.percentile(LABEL, 0.5, F.col("count")).alias("median_hours"),
-    )

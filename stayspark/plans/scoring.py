@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayspark.clinical import feature_table, with_features
+from stayspark.clinical import feature_table, with_features_of_few
 from stayspark.functions.columns import or_unknown
 from stayspark.learning.evaluation import (
     compare_models,
@@ -44,7 +44,7 @@ def score_open_stays(
     """Predict the whole length of the stays still open, and say how many features each lacks."""
     model = saved_model(spark, tables_dir, model_name)
     tables = HospitalTables.read(spark, tables_dir)
-    stays = with_features(tables.icustays.where(F.col("outtime").isNull()), tables)
+    stays = with_features_of_few(tables.icustays.where(F.col("outtime").isNull()), tables)
     n_missing = sum(F.isnull(name).cast("int") for name in FEATURES).alias("n_missing")
     prediction = model.prediction(stays).alias(PREDICTION)
     return stays.select(KEY, "intime", "first_careunit", n_missing, prediction)

@@ -4,7 +4,7 @@ WITH numbers AS (
     )::DOUBLE
     FROM $usable_saved_rows
 ), cells AS (
-    SELECT column_name, nullif(cell, 'NaN'::DOUBLE) AS number
+    SELECT column_name, if(isnan(cell), NULL, cell) AS number
     FROM numbers UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
 )
 SELECT column_name, count(number) AS n_present, count(*) - count(number) AS n_missing,

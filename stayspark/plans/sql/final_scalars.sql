@@ -1,5 +1,5 @@
 -- The value that counts for each run, epoch and metric, with NaN as null.
-SELECT run_id, epoch, metric, nullif(metric_value, 'NaN'::DOUBLE) AS number
+SELECT run_id, epoch, metric, if(isnan(metric_value), NULL, metric_value) AS number
 FROM run_scalars
 QUALIFY row_number() OVER (
     PARTITION BY run_id, epoch, metric ORDER BY logged_at DESC, metric_value

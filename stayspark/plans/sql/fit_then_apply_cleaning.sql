@@ -6,7 +6,7 @@ WITH kept AS (
     FROM $usable_saved_rows
 ), number_cells AS (
     SELECT icustay_id, split, generate_subscripts(numbers, 1) AS place,
-           unnest([nullif(number, 'NaN'::DOUBLE) FOR number IN numbers]) AS cell
+           unnest([if(isnan(number), NULL, number) FOR number IN numbers]) AS cell
     FROM kept
 ), text_cells AS (
     SELECT icustay_id, split, 7 + generate_subscripts(texts, 1) AS place,

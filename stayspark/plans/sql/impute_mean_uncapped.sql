@@ -1,8 +1,8 @@
 WITH kept AS (
     SELECT * REPLACE (
-        nullif(weight_kg::DOUBLE, 'NaN'::DOUBLE) AS weight_kg,
-        nullif(urine_litres, 'NaN'::DOUBLE) AS urine_litres,
-        nullif(peak_lactate, 'NaN'::DOUBLE) AS peak_lactate
+        if(isnan(weight_kg), NULL, weight_kg::DOUBLE) AS weight_kg,
+        if(isnan(urine_litres), NULL, urine_litres) AS urine_litres,
+        if(isnan(peak_lactate), NULL, peak_lactate) AS peak_lactate
     )
     FROM site_extract
     WHERE los_hours > 0 AND NOT isnan(los_hours)

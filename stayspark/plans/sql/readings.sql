@@ -22,7 +22,7 @@ WITH concepts(source_table, feature_name, items) AS (
     SELECT 'chartevents', icustay_id, itemid, charttime, storetime, valuenum, valueuom
     FROM chartevents
 )
-SELECT taken.* REPLACE (nullif(valuenum, 'NaN'::DOUBLE) AS valuenum), feature_name,
+SELECT taken.* REPLACE (if(isnan(valuenum), NULL, valuenum) AS valuenum), feature_name,
        anchors.owner_id IS NOT NULL AS owner_known,
        epoch_us(charttime) - epoch_us(anchor) AS micros
 FROM taken

@@ -4,15 +4,14 @@ import json
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from datetime import datetime
-from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayspark.learning.epochs import TrainingSettings
+from stayspark.learning.evaluation import predict_with_each
 from stayspark.learning.full_batch import gradient_table, least_squares, refine
-from stayspark.learning.model import Model
 from stayspark.learning.runs import Run
 from stayspark.learning.training import (
     Fit,
@@ -30,7 +29,6 @@ from stayspark.operators.splits import DEFAULT_SPLIT, SplitRules
 from stayspark.plans.datasets import HOLDOUT_START, split_by_label, split_by_time
 from stayspark.plans.inputs import KEY, LABEL, PREDICTION, saved_model, usable_saved_rows
 from stayspark.presets import FEATURE_GROUPS
-from stayspark.session import in_parallel
 from stayspark.sources.storage import SharedPath, output_folder
 from stayspark.workflow import FULL_TRAINING, FeatureSource, prepare_dataset, train_stay_length
 
@@ -109,11 +107,8 @@ def fit_robust_losses(
     dataset = split_by_label(spark, tables_dir)
     candidates = [TrainingSettings(loss=loss, weight_decay=weight_decay) for loss in losses]
     results = fit_each(dataset, candidates, _runs(spark, output_dir))
-    parts = (
-        _predictions(dataset, result.model).select(F.lit(settings.loss).alias("loss_type"), "*")
-        for settings, result in zip(candidates, results, strict=True)
-    )
-    return reduce(DataFrame.unionByName, parts)
+    names = [settings.loss for settings in candidates]
+    return _predictions_of_each(dataset, dict(zip(names, results, strict=True)), "loss_type")
 
 
 def settings_search(
@@ -162,19 +157,14 @@ def feature_group_ablation(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Train with all features and again without each group, to see what each source adds."""
-    full = prepare_dataset(spark, FeatureSource(tables_dir))
-    runs = _runs(spark, output_dir)
-
-    def train_without(group: str, columns: Sequence[str]) -> DataFrame:
-        dataset = full.without(columns)
-        predictions = _predictions(dataset, fit(dataset, settings, Run(runs)).model)
-        left_out, width = F.lit(group).alias("left_out"), F.lit(len(dataset.inputs))
-        return predictions.select(
-            left_out, KEY, width.alias("n_features"), "split", LABEL, PREDICTION
-        )
-
-    variants = (partial(train_without, *group) for group in {"none": (), **groups}.items())
-    return reduce(DataFrame.unionByName, in_parallel(spark, variants))
+    dataset = prepare_dataset(spark, FeatureSource(tables_dir))
+    variants = {"none": (), **groups}
+    candidates = [replace(settings, left_out=columns) for columns in variants.values()]
+    fits = dict(zip(variants, fit_each(dataset, candidates, _runs(spark, output_dir)), strict=True))
+    widths = (F.when(F.col("left_out") == name, len(fits[name].model.inputs)) for name in fits)
+    return _predictions_of_each(dataset, fits, "left_out").select(
+        "left_out", KEY, F.coalesce(*widths).alias("n_features"), "split", LABEL, PREDICTION
+    )
 
 
 def linear_fit(
@@ -224,8 +214,8 @@ def loss_gradients(
 ) -> DataFrame:
     """The gradient of each loss over the whole saved frame, for every weight and bias."""
     model = saved_model(spark, tables_dir, model_name)
-    kept = spread(usable_saved_rows(spark, tables_dir), KEY)
-    return gradient_table(all_for_training(kept, KEY, LABEL, model), model.network, losses)
+    dataset = all_for_training(usable_saved_rows(spark, tables_dir), KEY, LABEL, model)
+    return gradient_table(dataset, model.network, losses)
 
 
 def adamw_full_batch(
@@ -254,9 +244,15 @@ def _save_report(path: SharedPath, report: dict) -> None:
     path.publish(json.dumps(report, indent=2).encode())
 
 
-def _predictions(dataset: Dataset, model: Model) -> DataFrame:
-    return scored(replace(dataset, frame=spread(dataset.frame, dataset.key)), model, PREDICTION)
+def _predictions_at_best_epoch(dataset: Dataset, result: Fit) -> DataFrame:
+    on_all_cores = replace(dataset, frame=spread(dataset.frame, dataset.key))
+    predictions = scored(on_all_cores, result.model, PREDICTION)
+    return predictions.withColumn("best_epoch", F.lit(result.best.epoch))
 
 
-def _predictions_at_best_epoch(dataset: Dataset, result: Fit) -> DataFrame:
-    return _predictions(dataset, result.model).withColumn("best_epoch", F.lit(result.best.epoch))
+def _predictions_of_each(dataset: Dataset, fits: Mapping[str, Fit], name_as: str) -> DataFrame:
+    """Every row under each of the named fits, from one scan."""
+    models = [replace(result.model, name=name) for name, result in fits.items()]
+    rows, side = spread(dataset.frame, KEY), dataset.side.alias("split")
+    outcomes = predict_with_each(rows, models, PREDICTION, KEY, side, LABEL)
+    return outcomes.select(F.col("model_name").alias(name_as), KEY, "split", LABEL, PREDICTION)

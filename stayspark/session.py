@@ -1,6 +1,6 @@
 """Starting a Spark session, and running independent Spark jobs side by side."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -14,6 +14,7 @@ MAX_CONCURRENT_JOBS = 8
 # No result depends on these settings; they only save time.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -41,3 +42,13 @@ def in_parallel(spark: SparkSession, calls: Iterable[Callable[[], T]]) -> list[T
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(call)) for call in calls]
         return [future.result() for future in started]
+
+
+def prefetched(spark: SparkSession, items: Iterator[T]) -> Iterator[T]:
+    """Yield items that take Spark jobs to make, making the next while the caller handles one."""
+    fetch = inheritable_thread_target(spark)(lambda: next(items, None))
+    with ThreadPoolExecutor(1) as pool:
+        coming = pool.submit(fetch)
+        while (item := coming.result()) is not None:
+            coming = pool.submit(fetch)
+            yield item

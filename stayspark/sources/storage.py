@@ -88,7 +88,7 @@ def shared_root(spark: SparkSession) -> SharedPath:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if context.master.partition("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="stayspark-"))
         folder = context.getCheckpointDir()
@@ -109,6 +109,11 @@ def write_table(frame: DataFrame, path: SharedPath) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(str(path))
 
 
+def is_complete(folder: SharedPath) -> bool:
+    """Whether ``write_table`` got to the end of writing this folder."""
+    return (folder / SUCCESS_MARKER).exists()
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once into shared scratch space, which lasts until the application ends.
 

@@ -1,5 +1,6 @@
 """Reading a folder of Parquet tables, as batches or streams, against their declared schemas."""
 
+from collections.abc import Collection
 from dataclasses import dataclass, fields
 from functools import partial
 
@@ -11,7 +12,8 @@ from stayspark.session import in_parallel
 from stayspark.sources.schemas import READABLE_AS, SCHEMAS
 from stayspark.sources.storage import SharedPath
 
-MAX_BYTES_PER_BATCH = 16 * 2**30
+# A micro-batch takes at most this much input for each core of the cluster.
+BATCH_BYTES_PER_CORE = 2**30
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -44,7 +46,8 @@ def stream_table(
     """Read a table as a stream of its files, present and future, in batches of bounded size."""
     reader = spark.readStream.schema(read_table(spark, tables_dir, name).schema)
     if files_per_batch is None:
-        reader = reader.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
+        cores = spark.sparkContext.defaultParallelism
+        reader = reader.option("maxBytesPerTrigger", cores * BATCH_BYTES_PER_CORE)
     else:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     path = _table_path(spark, tables_dir, name)
@@ -65,8 +68,15 @@ class HospitalTables:
     chartevents: DataFrame
 
     @classmethod
-    def read(cls, spark: SparkSession, tables_dir: str) -> "HospitalTables":
-        return cls(*read_tables(spark, tables_dir, *(field.name for field in fields(cls))))
+    def read(
+        cls, spark: SparkSession, tables_dir: str, streamed: Collection[str] = ()
+    ) -> "HospitalTables":
+        """Read the tables of a folder; those named in ``streamed`` are read as streams."""
+
+        def read(name: str) -> DataFrame:
+            return (stream_table if name in streamed else read_table)(spark, tables_dir, name)
+
+        return cls(*in_parallel(spark, (partial(read, field.name) for field in fields(cls))))
 
     def by_name(self) -> dict[str, DataFrame]:
         return {field.name: getattr(self, field.name) for field in fields(self)}

@@ -2,15 +2,16 @@
 
 import uuid
 from collections.abc import Callable, Sequence
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayspark.sources.storage import SUCCESS_MARKER, SharedPath, write_table
+from stayspark.operators.joins import lookup_join
+from stayspark.sources.storage import SharedPath, is_complete, write_table
 
 CHANGES, SNAPSHOT = "changes", "snapshot"
+VERSION = "_version"
 
 
 class _Part(NamedTuple):
@@ -22,9 +23,10 @@ class _Part(NamedTuple):
 class VersionedTable:
     """A table kept as one Parquet folder per numbered commit.
 
-    With a ``key``, a commit replaces all earlier rows of the keys it holds; without one it appends.
-    A folder counts only once Spark has marked it complete, so a stop leaves the old table or the
-    new one, and committing a number again does nothing, which makes replays harmless.
+    With a ``key``, which must never be null, a commit replaces all earlier rows of the keys it
+    holds; without one it appends. A folder counts only once Spark has marked it complete, so a stop
+    leaves the old table or the new one, and committing the last number again does nothing, which
+    makes replays harmless.
 
     A commit writes only its own rows. Every ``snapshot_every`` commits the merged table is written
     too, so a read opens a bounded number of folders. No folder is ever changed or deleted; those
@@ -39,7 +41,7 @@ class VersionedTable:
 
     def last_version(self) -> int:
         """The number of the newest commit, or -1 if there is none."""
-        return max((part.version for part in self._parts()), default=-1)
+        return max((part.version for part in self._live_parts()), default=-1)
 
     def commit(
         self,
@@ -51,59 +53,65 @@ class VersionedTable:
 
         ``retain`` can leave rows that are no longer needed out of a snapshot.
         """
-        parts = self._parts()
-        for part in parts:
-            if (part.version, part.kind) == (version, CHANGES):
-                return self._read(part)
-        if parts and version < parts[-1].version:
-            raise ValueError(f"{self.path} is already past version {version}")
+        parts = self._live_parts()
+        if parts and version <= parts[-1].version:
+            return self._committed(version)
         stored = self._write(version, CHANGES, rows)
-        if len(_since_snapshot(parts)) >= self.snapshot_every:
+        if len(parts) >= self.snapshot_every:
             self._write(version, SNAPSHOT, retain(self.read()).hint("rebalance"))
         return stored
 
     def read(self) -> DataFrame:
         """The table after its newest commit."""
-        parts = self._parts()
+        parts = self._live_parts()
         if not parts:
             raise ValueError(f"Nothing has been committed to {self.path}")
-        return self._merge(_since_snapshot(parts))
+        return self._merge(parts)
 
     def read_before(self, version: int) -> DataFrame | None:
         """The table as commit ``version`` found it, or None if no commit came earlier."""
-        parts = [part for part in self._parts() if part.version < version]
-        return self._merge(_since_snapshot(parts)) if parts else None
+        parts = self._live_parts(before=version)
+        return self._merge(parts) if parts else None
 
     def _merge(self, parts: list[_Part]) -> DataFrame:
-        base, *later = (self._read(part) for part in parts)
-        if not later or not self.key:
-            return reduce(DataFrame.unionByName, later, base)
-        # Comparing keys as one struct lets null keys match each other.
-        key = F.struct(*self.key).alias("_key")
-        numbered = (rows.select("*", key, F.lit(n).alias("_turn")) for n, rows in enumerate(later))
-        changes = reduce(DataFrame.unionByName, numbered)
-        newest = changes.groupBy("_key").agg(F.max("_turn").alias("_turn"))
-        untouched = base.select("*", key).join(newest, "_key", "anti")
-        replaced = changes.join(newest, ["_key", "_turn"], "semi")
-        return untouched.select(base.columns).unionByName(replaced.select(base.columns))
-
-    def _parts(self) -> list[_Part]:
-        folders = (marker.parent for marker in self.path.glob(f"[0-9]*-*-*/{SUCCESS_MARKER}"))
-        # If two attempts at one commit both got through, only one of them counts.
-        by_commit = {tuple(folder.name.split("-")[:2]): folder for folder in folders}
-        return [_Part(int(version), kind, path) for (version, kind), path in by_commit.items()]
+        if len(parts) == 1 or not self.key:
+            return self._scan(parts).drop(VERSION)
+        key = F.col(self.key[0]) if len(self.key) == 1 else F.struct(*self.key)
+        base = self._scan(parts[:1]).withColumn("_key", key)
+        changes = self._scan(parts[1:]).withColumn("_key", key)
+        newest = changes.groupBy("_key").agg(F.max(VERSION).alias("_newest"))
+        if len(parts) > 2:
+            changes = lookup_join(changes, "_key", newest).where(F.col(VERSION) == F.col("_newest"))
+        columns = base.drop("_key", VERSION).columns
+        untouched = lookup_join(base, "_key", newest, how="anti")
+        return untouched.select(columns).unionByName(changes.select(columns))
+
+    def _live_parts(self, before: int | None = None) -> list[_Part]:
+        """The complete folders from the newest snapshot on, in order, one per version."""
+        parts = []
+        for folder in reversed(self.path.glob("[0-9]*-*-*")):
+            number, kind, _ = folder.name.split("-")
+            if (before is None or int(number) < before) and is_complete(folder):
+                before = int(number)
+                parts.append(_Part(before, kind, folder))
+                if kind == SNAPSHOT:
+                    break
+        return parts[::-1]
+
+    def _committed(self, version: int) -> DataFrame:
+        folders = list(filter(is_complete, self.path.glob(f"{version:012d}-{CHANGES}-*")))
+        if not folders:
+            raise ValueError(f"{self.path} is already past version {version}")
+        return self._scan([_Part(version, CHANGES, folders[-1])]).drop(VERSION)
 
     def _write(self, version: int, kind: str, rows: DataFrame) -> DataFrame:
-        self._schema = rows.schema
-        return write_table(rows, self.path / f"{version:012d}-{kind}-{uuid.uuid4().hex[:8]}")
+        numbered = rows.withColumn(VERSION, F.lit(version).cast("long"))
+        self._schema = numbered.schema
+        folder = self.path / f"{version:012d}-{kind}-{uuid.uuid4().hex[:8]}"
+        return write_table(numbered, folder).drop(VERSION)
 
-    def _read(self, part: _Part) -> DataFrame:
-        reader = self.path.spark.read
+    def _scan(self, parts: list[_Part]) -> DataFrame:
+        spark, paths = self.path.spark, [str(part.path) for part in parts]
         if self._schema is None:
-            self._schema = reader.parquet(str(part.path)).schema
-        return reader.schema(self._schema).parquet(str(part.path))
-
-
-def _since_snapshot(parts: list[_Part]) -> list[_Part]:
-    start = max((n for n, part in enumerate(parts) if part.kind == SNAPSHOT), default=0)
-    return parts[start:]
+            self._schema = spark.read.parquet(paths[0]).schema
+        return spark.read.schema(self._schema).parquet(*paths)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from stayspark import clinical
-from stayspark.operators.joins import restrict
+from stayspark.operators.joins import prune
 from stayspark.operators.readings import concept_readings, usable_readings
 from stayspark.presets import FEATURE_TABLE_COLUMNS, LABS, VITALS
 from stayspark.session import in_parallel
@@ -11,7 +11,7 @@ from stayspark.sources.storage import SharedPath
 from stayspark.sources.tables import HospitalTables
 from stayspark.sources.versioned import VersionedTable
 from stayspark.streaming.batches import StreamJob, for_each_joint_batch, held
-from stayspark.streaming.summaries import RunningSummary, WaitingRoom
+from stayspark.streaming.summaries import RunningSummary, TwoStreamSummary
 
 STREAMED_TABLES = ("icustays", "diagnoses_icd", "labevents", "chartevents")
 
@@ -22,46 +22,43 @@ def feature_table_job(tables: HospitalTables, folder: SharedPath) -> StreamJob:
     The ``STREAMED_TABLES`` of ``tables`` are streams and the others are fixed. Readings are reduced
     to running totals, so a batch never goes back over those that have been counted.
     """
-    room = WaitingRoom(folder / "stays", VITALS.key)
-    vitals = RunningSummary(folder / "vitals", VITALS)
+    vitals = TwoStreamSummary(folder / "vitals", VITALS)
     labs = RunningSummary(folder / "labs", LABS)
     all_codes = VersionedTable(folder / "diagnoses")
     features = VersionedTable(folder / "features", key=["icustay_id"])
 
     def features_of(stays: DataFrame) -> DataFrame:
-        codes = restrict(all_codes.read(), "hadm_id", stays)
+        codes = prune(all_codes.read(), "hadm_id", stays)
         return clinical.join_features(
             stays,
             clinical.demographics_of(stays, tables.patients, tables.admissions),
             clinical.diagnosis_counts(codes, tables.d_icd_diagnoses),
-            restrict(labs.read(), "hadm_id", stays),
-            restrict(vitals.read(), "icustay_id", stays),
+            prune(labs.read(), "hadm_id", stays),
+            prune(vitals.read(), "icustay_id", stays),
         ).select(*FEATURE_TABLE_COLUMNS)
 
     def handle(
         batch_no: int, stays: DataFrame, codes: DataFrame, results: DataFrame, readings: DataFrame
     ) -> None:
-        def take_in_bedside() -> tuple[DataFrame, DataFrame]:
-            due, known = room.admit(batch_no, readings, stays)
-            return known, vitals.add(batch_no, due, known)
-
-        (known, new_vitals), new_labs, new_codes = in_parallel(
+        new_vitals, new_labs, new_codes = in_parallel(
             stays.sparkSession,
             [
-                take_in_bedside,
+                lambda: vitals.add(batch_no, readings, stays),
                 lambda: labs.add(batch_no, results, tables.admissions),
                 lambda: all_codes.commit(batch_no, codes),
             ],
         )
+        completed = clinical.completed_stays(vitals.owners.read())
+        if batch_no == 0:
+            features.commit(batch_no, features_of(completed))
+            return
         by_stay = stays.select("icustay_id").union(new_vitals.select("icustay_id"))
         by_admission = new_labs.select("hadm_id").union(new_codes.select("hadm_id"))
-        with held(clinical.affected_stays(known, by_stay, by_admission)) as affected:
+        with held(clinical.affected_stays(completed, by_stay, by_admission)) as affected:
             features.commit(batch_no, features_of(affected))
 
     streams = {
-        "stays": clinical.completed_stays(tables.icustays).select(
-            "icustay_id", "subject_id", "hadm_id", "intime", "los_hours"
-        ),
+        "stays": tables.icustays.select("icustay_id", "subject_id", "hadm_id", "intime", "outtime"),
         "codes": tables.diagnoses_icd.select("hadm_id", "icd9_code"),
         "results": usable_readings(concept_readings(tables.labevents, LABS), LABS),
         "readings": usable_readings(concept_readings(tables.chartevents, VITALS), VITALS),

@@ -4,8 +4,6 @@ Each reads the files that have arrived, stops, and returns its stored table. Cal
 same ``output_dir``, it reads only the files that are new.
 """
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,8 +45,7 @@ def stream_stay_features(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep the whole feature table current while stays, diagnoses and readings arrive."""
-    streams = {name: stream_table(spark, tables_dir, name) for name in STREAMED_TABLES}
-    tables = replace(HospitalTables.read(spark, tables_dir), **streams)
+    tables = HospitalTables.read(spark, tables_dir, streamed=STREAMED_TABLES)
     return feature_table_job(tables, output_folder(spark, output_dir, "feature-stream")).catch_up()
 
 

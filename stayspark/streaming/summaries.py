@@ -7,11 +7,13 @@ against hot keys.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stayspark.operators.joins import lookup_join
 from stayspark.operators.readings import (
     ReadingWindow,
     add_up,
+    join_owners,
     means_of_totals,
     merge_totals,
     readings_in_window,
@@ -27,12 +29,18 @@ class RunningSummary:
 
     def __init__(self, path: SharedPath, window: ReadingWindow):
         self._window = window
-        self._table = VersionedTable(path, key=[window.key])
+        self._table = VersionedTable(path / "summary", key=[window.key])
 
     def add(self, batch_no: int, readings: DataFrame, owners: DataFrame) -> DataFrame:
         """Fold in a batch, once however often it is replayed, and return the changed summaries."""
+        counting = readings_in_window(readings, owners, self._window)
+        return self._fold_in(batch_no, add_up(counting, self._window, [self._window.key]))
+
+    def read(self) -> DataFrame:
+        return self._summaries(self._table.read())
+
+    def _fold_in(self, batch_no: int, gained: DataFrame) -> DataFrame:
         window, key = self._window, self._window.key
-        gained = add_up(readings_in_window(readings, owners, window), window, [key])
         stored = self._table.read_before(batch_no)
         if stored is None:
             return self._commit(batch_no, gained)
@@ -40,9 +48,6 @@ class RunningSummary:
             earlier = stored.join(gained, key, "semi").select(gained.columns)
             return self._commit(batch_no, merge_totals(earlier.unionByName(gained), window, [key]))
 
-    def read(self) -> DataFrame:
-        return self._summaries(self._table.read())
-
     def _commit(self, batch_no: int, totals: DataFrame) -> DataFrame:
         rows = totals.select("*", *means_of_totals(self._window))
         return self._summaries(self._table.commit(batch_no, rows))
@@ -51,29 +56,37 @@ class RunningSummary:
         return rows.select(self._window.key, *self._window.concepts, self._window.count)
 
 
-class WaitingRoom:
-    """Holds back readings until their owner arrives. Each owner must arrive only once."""
-
-    def __init__(self, path: SharedPath, key: str):
-        self._key = key
-        self._owners = VersionedTable(path / "owners")
-        self._waiting = VersionedTable(path / "waiting")
+class TwoStreamSummary(RunningSummary):
+    """A running summary whose owners arrive in batches too, each of them once.
 
-    def admit(
-        self, batch_no: int, readings: DataFrame, owners: DataFrame
-    ) -> tuple[DataFrame, DataFrame]:
-        """Take in a batch of both. Return the readings now due, and all owners known so far."""
-        newcomers = self._owners.commit(batch_no, owners).select(self._key)
-        known = self._owners.read()
+    Readings that come before their owner wait in a table of their own, added up by instant.
+    """
 
-        def ownerless(rows: DataFrame) -> DataFrame:
-            return lookup_join(rows, self._key, known.select(self._key), how="anti")
+    def __init__(self, path: SharedPath, window: ReadingWindow):
+        super().__init__(path, window)
+        self.owners = VersionedTable(path / "owners")
+        self._waiting = VersionedTable(path / "waiting")
 
-        self._waiting.commit(batch_no, ownerless(readings), retain=ownerless)
-        waiting = self._waiting.read_before(batch_no)
-        if waiting is not None:
-            readings = readings.unionByName(lookup_join(waiting, self._key, newcomers, how="semi"))
-        return readings, known
+    def add(self, batch_no: int, readings: DataFrame, owners: DataFrame) -> DataFrame:
+        """Fold in a batch of readings and of new owners, and return the changed summaries."""
+        window, key, time = self._window, self._window.key, self._window.time
+        newcomers = self.owners.commit(batch_no, owners)
+        known = self.owners.read()
+
+        def still_waiting(totals: DataFrame) -> DataFrame:
+            return lookup_join(totals, key, known.select(key), how="anti")
+
+        # One join and one aggregation serve both kinds of reading: only early ones keep their time.
+        early = F.col("_owned").isNull()
+        joined = join_owners(readings, known, window, how="left").where(early | window.holds())
+        timed = joined.withColumn(time, F.when(early, F.col(time)))
+        with held(add_up(timed, window, [key, time])) as totals:
+            self._waiting.commit(batch_no, totals.where(F.isnotnull(time)), retain=still_waiting)
+            gained = totals.where(F.isnull(time)).drop(time)
+            if (waiting := self._waiting.read_before(batch_no)) is not None:
+                due = lookup_join(waiting, key, window.spans(newcomers)).where(window.holds())
+                gained = merge_totals(gained.union(due.select(gained.columns)), window, [key])
+            return self._fold_in(batch_no, gained)
 
 
 def summary_job(
@@ -83,17 +96,12 @@ def summary_job(
 
     ``owners`` is a fixed table, or a second stream that may run ahead or behind by any amount.
     """
-    summary = RunningSummary(folder / "summary", window)
     readings = usable_readings(readings, window)
     owners = owners.select(window.key, window.anchor)
-    if not owners.isStreaming:
+    if owners.isStreaming:
+        summary = TwoStreamSummary(folder, window)
+        writer = for_each_joint_batch({"readings": readings, "owners": owners}, summary.add)
+    else:
+        summary = RunningSummary(folder, window)
         writer = readings.writeStream.foreachBatch(lambda rows, no: summary.add(no, rows, owners))
-        return StreamJob(writer, folder, summary.read)
-
-    room = WaitingRoom(folder, window.key)
-
-    def handle(batch_no: int, readings: DataFrame, owners: DataFrame) -> None:
-        summary.add(batch_no, *room.admit(batch_no, readings, owners))
-
-    writer = for_each_joint_batch({"readings": readings, "owners": owners}, handle)
     return StreamJob(writer, folder, summary.read)

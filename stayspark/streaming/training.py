@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from stayspark.learning.epochs import TrainingSettings, loss_totals, run_epochs
 from stayspark.learning.model import Model
 from stayspark.learning.network import AdamW
-from stayspark.learning.runs import EpochRecord, Run
+from stayspark.learning.runs import Run
 from stayspark.learning.shards import Shards
 from stayspark.learning.training import all_for_training
 from stayspark.streaming.batches import StreamJob
@@ -35,14 +35,13 @@ def training_job(
         with Shards(all_for_training(batch, key, label, model), settings.shards) as shards:
             if not (size := shards.n_train):
                 return
+            unpack, loss = shards.packing.unpacker(), settings.loss
             unseen = shards.total(
-                lambda shard: {"losses": loss_totals(network, shard.train, settings.loss) / size}
+                lambda shard: {"losses": loss_totals(network, unpack, shard.train, loss) / size}
             )
-            [epoch] = run_epochs(shards, optimizer, settings, [number])
-        loss, mse = unseen["losses"].tolist()
-        record = EpochRecord(
-            run.run_id, number, run.attempt_no, size, size, epoch.train_loss, loss, math.sqrt(mse)
-        )
+            [epoch] = run_epochs(shards, model.inputs, optimizer, settings, [number])
+        val_loss, mse = unseen["losses"].tolist()
+        record = run.record(number, size, size, epoch.train_loss, val_loss, math.sqrt(mse))
         updated = replace(model, name=run.run_id, network=epoch.optimizer.network)
         updated.save(run.epoch_model_path(record))
         run.finish_epochs([record], epoch.optimizer)
