@@ -72,5 +72,10 @@ def monthly_loss_job(rows: DataFrame, group: str, model: Model, folder: SharedPa
     errors = errors_by(outcomes, key, DEFAULT_RULES.label, "prediction")
     table = VersionedTable(folder / "losses", key)
     changes = errors.select(*key, "n_rows", "mae", "rmse").writeStream.outputMode("update")
-    writer = changes.foreachBatch(lambda batch, batch_no: table.commit(batch_no, batch))
-    return StreamJob(writer, folder, table.read)
+
+    def handle(batch: DataFrame, batch_no: int) -> None:
+        # Spark's state moves on only when the batch is computed, even one that is stored already.
+        with held(batch):
+            table.commit(batch_no, batch)
+
+    return StreamJob(changes.foreachBatch(handle), folder, table.read)
