@@ -1,6 +1,7 @@
 """Scoring a frame with saved models, and measuring where and why they err."""
 
 from collections.abc import Sequence
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -69,13 +70,13 @@ def reliance_on_inputs(frame: DataFrame, model: Model, label: str) -> DataFrame:
     """The model's RMSE as it is, and with each ``source_column`` in turn missing from every row.
 
     Each row is read and packed once. The task then withholds one column at a time, and predicts
-    again for just the rows that this changes.
+    again for just the rows that this changes. A column that has no fill value is not listed.
     """
     packing = Packing(model.inputs)
     packed = packing.pack(frame, "double")
-    columns = list(dict.fromkeys(packing.source_columns))
-    masks = [np.equal(packing.source_columns, name) for name in columns]
     network, unpack, missing = model.network, packing.unpacker(), packing.all_missing()
+    columns = list(dict.fromkeys(compress(packing.source_columns, ~np.isnan(missing))))
+    masks = [np.equal(packing.source_columns, name) for name in columns]
 
     @F.arrow_udf("array<double>")
     def predict_withheld(arrays: pa.Array) -> pa.Array:

@@ -71,6 +71,8 @@ class Model:
     @classmethod
     def load(cls, path: SharedPath) -> "Model":
         """Read a file written by ``save``."""
+        if not path.is_file():
+            raise ValueError(f"There is no model file at {path}")
         [model] = _from_arrow(pq.read_table(io.BytesIO(path.read_bytes())))
         return model
 

@@ -53,9 +53,7 @@ class Packing:
         return F.array(*(value.cast(element_type) for value in values))
 
     def all_missing(self) -> np.ndarray:
-        """The packed row of a frame in which every column is null."""
-        if unfillable := [entry.name for entry in self._numbers if entry.fill_value is None]:
-            raise ValueError(f"There is no fill value for {unfillable}")
+        """The packed row in which every column is null, with NaN where there is no fill value."""
         unknown = (codes.get(UNKNOWN, 0) for codes in self._codes.values())
         return np.array([*(entry.fill_value for entry in self._numbers), *unknown], np.float64)
 

@@ -18,7 +18,6 @@ from stayspark.functions.columns import as_number, column, has_number, or_unknow
 from stayspark.operators.quantiles import exact_medians
 from stayspark.operators.vectors import ModelInput
 from stayspark.session import in_parallel
-from stayspark.sources.storage import SharedPath
 
 
 @dataclass(frozen=True)
@@ -87,11 +86,15 @@ class Cleaner:
     categories: Mapping[str, Sequence[str]]
 
     def clean(self, frame: DataFrame) -> DataFrame:
-        """Drop unusable labels, fill numbers as doubles, and read null text as ``UNKNOWN``."""
-        return self.rules.keep(frame).select(*map(self._filled, frame.schema))
+        """Drop the rows with an unusable label, and ``fill`` the others."""
+        return self.fill(self.rules.keep(frame))
+
+    def fill(self, frame: DataFrame) -> DataFrame:
+        """Fill the gaps in numbers, which become doubles, and read null text as ``UNKNOWN``."""
+        return frame.select(*map(self._filled, frame.schema))
 
     def encode(self, frame: DataFrame) -> DataFrame:
-        """Clean, then replace each categorical column by boolean indicators, placed last.
+        """Replace each categorical column of a filled frame by boolean indicators, placed last.
 
         A value that was not seen in fitting sets none of its column's indicators.
         """
@@ -100,7 +103,7 @@ class Cleaner:
             (column(entry.source_column) == entry.category).alias(name)
             for name, entry in self.indicator_columns(frame.columns).items()
         ]
-        return self.clean(frame).select(*untouched, *indicators)
+        return frame.select(*untouched, *indicators)
 
     def indicator_columns(self, frame_columns: Iterable[str]) -> dict[str, ModelInput]:
         """The columns that ``encode`` adds, named ``<column>_<value>``.
@@ -129,12 +132,12 @@ class Cleaner:
         indicators = [entry for entry in self._indicators() if entry.source_column in self.features]
         return (*numbers, *indicators)
 
-    def save(self, path: SharedPath) -> None:
-        path.publish(json.dumps(asdict(self), indent=2).encode())
+    def to_json(self) -> str:
+        return json.dumps(asdict(self), indent=2)
 
     @classmethod
-    def load(cls, path: SharedPath) -> "Cleaner":
-        saved = json.loads(path.read_bytes())
+    def from_json(cls, text: str | bytes) -> "Cleaner":
+        saved = json.loads(text)
         return cls(CleaningRules(**saved.pop("rules")), **saved)
 
     def _indicators(self) -> list[ModelInput]:
@@ -208,4 +211,4 @@ def _categories(frame: DataFrame, names: Sequence[str], limit: int) -> dict[str,
 
 def _caseless(name: str) -> str:
     # Java, unlike Python, folds a dotted capital I to a plain i, without a combining dot.
-    return name.upper().casefold().replace("i̇", "i")
+    return name.upper().casefold().replace("i\u0307", "i")

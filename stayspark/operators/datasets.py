@@ -1,6 +1,6 @@
 """From any frame with a label to model-ready training and validation rows."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,12 +58,16 @@ def build_dataset(
 ) -> Dataset:
     """Learn the cleaning from all kept rows, and split them exactly within label strata.
 
-    ``key`` names a column without repeats; with None the rows are numbered by their content. The
-    frame is scanned several times, so materialize one that is costly to compute.
+    ``key`` names a column without repeats, which is never a feature; with None the rows are
+    numbered by their content. The frame is scanned several times, so materialize one that is costly
+    to compute.
     """
     kept = rules.keep(frame)
     if key is None:
         key, kept = GENERATED_KEY, _number_by_content(kept)
+    elif key not in frame.columns:
+        raise ValueError(f"The frame has no key column {key!r}; name another one, or none")
+    rules = replace(rules, ids=(*rules.ids, key))
 
     def choose_sides() -> Column:
         bins = fit_label_bins(kept, rules.label, split.strata) if split.strata > 1 else None

@@ -34,7 +34,7 @@ def lookup_join(
     are dealt over several tasks, and only that key's lookup rows are repeated. The rows returned
     are those of a plain join either way.
 
-    Finding the hot keys takes a scan. Pass the table that the facts were filtered from as
+    Finding the hot keys takes a scan. Pass the table that the facts were reduced from as
     ``source``, and that scan reads only its key column.
     """
     if how not in ("inner", "left", "semi", "anti"):
@@ -44,10 +44,11 @@ def lookup_join(
         raise ValueError(f"The key {key!r} must have one type, but has {sorted(types)}")
     if all(map(fits_broadcast, lookups)):
         return _join_each(facts, map(F.broadcast, lookups), [key], how)
-    if fits_broadcast(facts):
+    source = facts if source is None else source
+    if fits_broadcast(source):
         return _join_each(facts, lookups, [key], how)
 
-    keys = (facts if source is None else source).select(key)
+    keys = source.select(key)
     if how in ("inner", "semi"):
         facts, keys = (frame.where(F.col(key).isNotNull()) for frame in (facts, keys))
     # A hash join saves sorting the facts.

@@ -11,6 +11,8 @@ from stayspark.operators.cleaning import DEFAULT_RULES
 from stayspark.operators.codes import irregular_codes
 from stayspark.operators.profiles import aggregate_to_rows, count_missing
 from stayspark.operators.readings import ReadingWindow, concept_readings, count_outcomes
+from stayspark.operators.splits import DEFAULT_SPLIT, VAL, SplitRules, exact_split, fit_label_bins
+from stayspark.plans.inputs import KEY, LABEL
 from stayspark.presets import FEATURES, LABS, VITALS
 from stayspark.sources.tables import HospitalTables, read_table, read_tables
 
@@ -48,6 +50,27 @@ def cohort_attrition(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def split_overlap(
+    spark: SparkSession, tables_dir: str, rules: SplitRules = DEFAULT_SPLIT
+) -> DataFrame:
+    """How many validation stays share their patient, or their admission, with a training stay.
+
+    The standard split deals out stays, not patients, so these stays flatter the validation loss.
+    """
+    stays = DEFAULT_RULES.keep(completed_stays(read_table(spark, tables_dir, "icustays")))
+    validates = exact_split(stays, KEY, rules, fit_label_bins(stays, LABEL, rules.strata)) == VAL
+    ids = stays.withColumn("validates", validates).unpivot(
+        "validates", ["subject_id", "hadm_id"], "shared_column", "id"
+    )
+    sides = ids.groupBy("shared_column", "id").agg(
+        F.count_if("validates").alias("n_val"), (~F.bool_and("validates")).alias("trains")
+    )
+    shared = F.when(F.col("trains") & F.isnotnull("id"), F.col("n_val")).otherwise(0)
+    return sides.groupBy("shared_column").agg(
+        F.sum("n_val").alias("n_val"), F.sum(shared).alias("n_val_shared")
+    )
+
+
 def reading_window_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per item: how many readings enter a first-day summary, and why the others do not."""
     results, admissions, readings, stays = read_tables(

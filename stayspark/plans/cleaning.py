@@ -62,7 +62,8 @@ def encoded_stay_features(
     """
     frame = FeatureSource(tables_dir).load(spark)
     cleaner = fit_cleaner(frame)
-    wide = write_table(cleaner.encode(frame), output_folder(spark, output_dir, "encoded-features"))
+    folder = output_folder(spark, output_dir, "encoded-features")
+    wide = write_table(cleaner.encode(cleaner.clean(frame)), folder)
 
     indicators = cleaner.indicator_columns(frame.columns)
     n_plain = len(cleaner.features) - len(cleaner.categories)

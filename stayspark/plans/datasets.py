@@ -7,22 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayspark.operators.batches import deal_in_order, deal_shuffled
-from stayspark.operators.cleaning import Cleaner, fit_cleaner
-from stayspark.operators.datasets import Dataset, build_dataset
-from stayspark.operators.splits import (
-    DEFAULT_SPLIT,
-    TRAIN,
-    SplitRules,
-    exact_split,
-    fit_label_bins,
-    time_split,
+from stayspark.operators.splits import DEFAULT_SPLIT, SplitRules, exact_split, fit_label_bins
+from stayspark.plans.inputs import (
+    DEFAULT_CUTOFF,
+    KEY,
+    LABEL,
+    split_by_label,
+    split_by_time,
+    usable_saved_rows,
 )
-from stayspark.plans.inputs import KEY, LABEL, SAVED_FRAME, saved_frame, usable_saved_rows
-from stayspark.sources.storage import SharedPath, output_folder
+from stayspark.sources.storage import output_folder
 from stayspark.workflow import FeatureSource, prepare_dataset
 
-HOLDOUT_START = datetime(2204, 1, 1)
-
 
 def training_dataset(
     spark: SparkSession, tables_dir: str, cache_path: str | None = None
@@ -39,7 +35,7 @@ def saved_frame_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fit_then_apply_cleaning(
     spark: SparkSession,
     tables_dir: str,
-    cutoff: datetime = HOLDOUT_START,
+    cutoff: datetime = DEFAULT_CUTOFF,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Learn fills and categories from earlier stays, save them, and encode all stays with them."""
@@ -90,24 +86,3 @@ def shuffled_batches(
 def ordered_batches(spark: SparkSession, tables_dir: str, batch_size: int = 64) -> DataFrame:
     """Each row's batch and slot in the fixed order of its id, as used for validation."""
     return deal_in_order(usable_saved_rows(spark, tables_dir).select(KEY), KEY, batch_size)
-
-
-def split_by_label(spark: SparkSession, tables_dir: str) -> Dataset:
-    """The saved frame, cleaned as a whole and split within label deciles."""
-    return build_dataset(saved_frame(spark, tables_dir), KEY, name=SAVED_FRAME)
-
-
-def split_by_time(
-    spark: SparkSession, tables_dir: str, cutoff: datetime, state: SharedPath | None = None
-) -> Dataset:
-    """The saved frame split at a time of entry, with cleaning learned from the earlier side only.
-
-    With a ``state`` path the cleaning is saved, and the rows are encoded from the saved copy.
-    """
-    kept = usable_saved_rows(spark, tables_dir)
-    side = time_split("intime", cutoff)
-    cleaner = fit_cleaner(kept.where(side == TRAIN))
-    if state is not None:
-        cleaner.save(state)
-        cleaner = Cleaner.load(state)
-    return Dataset(kept, KEY, LABEL, side, cleaner.inputs(), SAVED_FRAME)

@@ -18,6 +18,7 @@ from stayspark.operators.readings import (
     summarize_periods,
     summarize_window,
 )
+from stayspark.plans.inputs import DEFAULT_CUTOFF
 from stayspark.presets import EXPLORED_RANGES, LABS, VITALS
 from stayspark.sources.cache import cached_frame
 from stayspark.sources.storage import output_folder
@@ -47,7 +48,7 @@ def cached_stay_features(
 def incremental_feature_upsert(
     spark: SparkSession,
     tables_dir: str,
-    cutoff: datetime = datetime(2204, 1, 1),
+    cutoff: datetime = DEFAULT_CUTOFF,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Save the feature table as of ``cutoff``, then merge in later stays and late readings."""

@@ -1,10 +1,15 @@
 """The inputs that several jobs share."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stayspark.clinical import feature_table
 from stayspark.learning.model import Model, model_named, models_for
-from stayspark.operators.cleaning import DEFAULT_RULES
+from stayspark.operators.cleaning import DEFAULT_RULES, Cleaner, fit_cleaner
+from stayspark.operators.datasets import Dataset, build_dataset
+from stayspark.operators.splits import TRAIN, time_split
+from stayspark.sources.storage import SharedPath
 from stayspark.sources.tables import HospitalTables, read_table
 
 KEY = "icustay_id"
@@ -15,6 +20,9 @@ PREDICTION = "predicted_hours"
 STANDARD_FRAME = "stay_features"
 SAVED_FRAME = "site_extract"
 
+# Unless told otherwise, jobs that tell earlier stays from later ones draw the line here.
+DEFAULT_CUTOFF = datetime(2204, 1, 1)
+
 
 def saved_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, SAVED_FRAME)
@@ -30,6 +38,27 @@ def usable_stay_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return DEFAULT_RULES.keep(feature_table(HospitalTables.read(spark, tables_dir)))
 
 
+def split_by_label(spark: SparkSession, tables_dir: str) -> Dataset:
+    """The saved frame, cleaned as a whole and split within label deciles."""
+    return build_dataset(saved_frame(spark, tables_dir), KEY, name=SAVED_FRAME)
+
+
+def split_by_time(
+    spark: SparkSession, tables_dir: str, cutoff: datetime, state: SharedPath | None = None
+) -> Dataset:
+    """The saved frame split at a time of entry, with cleaning learned from the earlier side only.
+
+    With a ``state`` path the cleaning is saved, and the rows are encoded from the saved copy.
+    """
+    kept = usable_saved_rows(spark, tables_dir)
+    side = time_split("intime", cutoff)
+    cleaner = fit_cleaner(kept.where(side == TRAIN))
+    if state is not None:
+        state.publish(cleaner.to_json().encode())
+        cleaner = Cleaner.from_json(state.read_bytes())
+    return Dataset(kept, KEY, LABEL, side, cleaner.inputs(), SAVED_FRAME)
+
+
 def saved_model(spark: SparkSession, tables_dir: str, name: str) -> Model:
     return model_named(read_table(spark, tables_dir, "saved_models"), name)
 

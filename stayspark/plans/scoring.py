@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayspark.clinical import feature_table, with_features_of_few
+from stayspark import clinical
 from stayspark.functions.columns import or_unknown
 from stayspark.learning.evaluation import (
     compare_models,
@@ -13,7 +13,9 @@ from stayspark.learning.evaluation import (
     worst_predictions,
 )
 from stayspark.operators.cleaning import DEFAULT_RULES
+from stayspark.operators.joins import lookup_join
 from stayspark.operators.profiles import stack_categories
+from stayspark.operators.readings import concept_readings, summarize_periods
 from stayspark.operators.sizing import spread
 from stayspark.operators.splits import fit_label_bins
 from stayspark.plans.inputs import (
@@ -27,8 +29,8 @@ from stayspark.plans.inputs import (
     saved_models,
     usable_saved_rows,
 )
-from stayspark.presets import CATEGORIES, FEATURES
-from stayspark.sources.tables import HospitalTables
+from stayspark.presets import CATEGORIES, FEATURES, VITALS
+from stayspark.sources.tables import HospitalTables, read_tables
 
 
 def score_stays(spark: SparkSession, tables_dir: str, model_name: str = "stay_deep") -> DataFrame:
@@ -44,12 +46,28 @@ def score_open_stays(
     """Predict the whole length of the stays still open, and say how many features each lacks."""
     model = saved_model(spark, tables_dir, model_name)
     tables = HospitalTables.read(spark, tables_dir)
-    stays = with_features_of_few(tables.icustays.where(F.col("outtime").isNull()), tables)
+    stays = clinical.with_features_of_few(tables.icustays.where(F.col("outtime").isNull()), tables)
     n_missing = sum(F.isnull(name).cast("int") for name in FEATURES).alias("n_missing")
     prediction = model.prediction(stays).alias(PREDICTION)
     return stays.select(KEY, "intime", "first_careunit", n_missing, prediction)
 
 
+def daily_predictions(
+    spark: SparkSession, tables_dir: str, model_name: str = "stay_bedside"
+) -> DataFrame:
+    """Predict each stay's whole length anew from the vital signs of every day that has some."""
+    model = saved_model(spark, tables_dir, model_name)
+    readings, icustays, patients, admissions = read_tables(
+        spark, tables_dir, "chartevents", "icustays", "patients", "admissions"
+    )
+    days = summarize_periods(concept_readings(readings, VITALS), icustays, VITALS, "stay_day")
+    links = icustays.select(KEY, "subject_id", "hadm_id")
+    people = clinical.join_admission_facts(links, clinical.demographics(patients, admissions))
+    rows = lookup_join(days, KEY, people, source=readings)
+    n_vitals = F.col(VITALS.count).alias("n_vitals")
+    return rows.select(KEY, "stay_day", n_vitals, model.prediction(rows).alias(PREDICTION))
+
+
 def score_saved_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every row of the saved frame with every model made for it."""
     models = saved_models(spark, tables_dir, SAVED_FRAME)
@@ -108,4 +126,4 @@ def input_reliance(
 
 def _stays_to_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     tables = HospitalTables.read(spark, tables_dir)
-    return spread(feature_table(tables), KEY, source=tables.icustays)
+    return spread(clinical.feature_table(tables), KEY, source=tables.icustays)

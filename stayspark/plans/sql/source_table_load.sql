@@ -5,7 +5,8 @@ WITH counts AS (
     UNION ALL BY NAME
     SELECT 'icustays' AS table_name, count(*) AS n_rows, count(COLUMNS(*)) FROM icustays
     UNION ALL BY NAME
-    SELECT 'd_icd_diagnoses' AS table_name, count(*) AS n_rows, count(COLUMNS(*)) FROM d_icd_diagnoses
+    SELECT 'd_icd_diagnoses' AS table_name, count(*) AS n_rows, count(COLUMNS(*))
+    FROM d_icd_diagnoses
     UNION ALL BY NAME
     SELECT 'diagnoses_icd' AS table_name, count(*) AS n_rows, count(COLUMNS(*)) FROM diagnoses_icd
     UNION ALL BY NAME

@@ -21,13 +21,22 @@ from stayspark.learning.training import (
     fit_each,
     scored,
 )
-from stayspark.operators.cleaning import DEFAULT_RULES, CleaningRules
+from stayspark.operators.cleaning import DEFAULT_RULES, CleaningRules, fit_cleaner
 from stayspark.operators.datasets import Dataset
 from stayspark.operators.run_logs import mark_best_epoch
 from stayspark.operators.sizing import spread
-from stayspark.operators.splits import DEFAULT_SPLIT, SplitRules
-from stayspark.plans.datasets import HOLDOUT_START, split_by_label, split_by_time
-from stayspark.plans.inputs import KEY, LABEL, PREDICTION, saved_model, usable_saved_rows
+from stayspark.operators.splits import DEFAULT_SPLIT, TRAIN, SplitRules, stable_split
+from stayspark.plans.inputs import (
+    DEFAULT_CUTOFF,
+    KEY,
+    LABEL,
+    PREDICTION,
+    STANDARD_FRAME,
+    saved_model,
+    split_by_label,
+    split_by_time,
+    usable_saved_rows,
+)
 from stayspark.presets import FEATURE_GROUPS
 from stayspark.sources.storage import SharedPath, output_folder
 from stayspark.workflow import FULL_TRAINING, FeatureSource, prepare_dataset, train_stay_length
@@ -139,7 +148,7 @@ def settings_search(
 def time_holdout_fit(
     spark: SparkSession,
     tables_dir: str,
-    cutoff: datetime = HOLDOUT_START,
+    cutoff: datetime = DEFAULT_CUTOFF,
     settings: TrainingSettings = DEFAULT_TRAINING,
     output_dir: str | None = None,
 ) -> DataFrame:
@@ -149,6 +158,25 @@ def time_holdout_fit(
     return _predictions_at_best_epoch(dataset, result)
 
 
+def patient_holdout_fit(
+    spark: SparkSession,
+    tables_dir: str,
+    split: SplitRules = DEFAULT_SPLIT,
+    settings: TrainingSettings = DEFAULT_TRAINING,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Train on some patients and validate on the others, to learn how a model does on new ones.
+
+    All stays of a patient are on one side, and only the training side has a say in the cleaning.
+    """
+    kept = DEFAULT_RULES.keep(FeatureSource(tables_dir).load(spark))
+    side = stable_split("subject_id", split)
+    inputs = fit_cleaner(kept.where(side == TRAIN)).inputs()
+    dataset = Dataset(kept, KEY, LABEL, side, inputs, STANDARD_FRAME)
+    result = fit(dataset, settings, Run(_runs(spark, output_dir)))
+    return _predictions_at_best_epoch(dataset, result)
+
+
 def feature_group_ablation(
     spark: SparkSession,
     tables_dir: str,
@@ -170,7 +198,7 @@ def feature_group_ablation(
 def linear_fit(
     spark: SparkSession,
     tables_dir: str,
-    cutoff: datetime = HOLDOUT_START,
+    cutoff: datetime = DEFAULT_CUTOFF,
     output_dir: str | None = None,
 ) -> DataFrame:
     """The least-squares baseline that a deeper network must beat, fitted on earlier stays."""

@@ -33,10 +33,11 @@ class VersionedTable:
     numbered below the newest snapshot serve only reads of the past. One writer at a time.
     """
 
-    def __init__(self, path: SharedPath, key: Sequence[str] = (), snapshot_every: int = 16):
+    snapshot_every = 16
+
+    def __init__(self, path: SharedPath, key: Sequence[str] = ()):
         self.path = path
         self.key = list(key)
-        self.snapshot_every = snapshot_every
         self._schema = None
 
     def last_version(self) -> int:
