@@ -15,6 +15,10 @@ from pyspark.sql.types import StructType
 from stayspark.plans.sql import duckdb_sql
 
 
+# With these settings small tables get the plans that large ones would.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
+
 def data_dir(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
@@ -41,6 +45,8 @@ def stored_table(tables_dir, name: str) -> pa.Table:
 
 def run_duckdb(tables_dir, sql: str) -> pa.Table:
     connection = duckdb.connect()
+    # Parquet's minimum and maximum leave NaN out, from which DuckDB would infer that there is none.
+    connection.sql("SET disabled_optimizers = 'statistics_propagation'")
     for path in Path(tables_dir).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
         connection.sql(f"CREATE VIEW {path.stem} AS FROM '{files}'")
@@ -52,7 +58,7 @@ def sql_result(tables_dir, name: str) -> pa.Table:
 
 
 def rows_of(result) -> list[tuple]:
-    """The rows of a Spark or Arrow result, ordered by everything but floating-point values first."""
+    """The rows of a Spark or Arrow result, sorted with floating-point columns last."""
     if isinstance(result, DataFrame):
         result = result.toArrow()
     if isinstance(result, pa.Table):
@@ -69,6 +75,10 @@ def rows_of(result) -> list[tuple]:
     return sorted(result, key=order)
 
 
+def records(result: DataFrame | pa.Table) -> list[dict]:
+    return (result.toArrow() if isinstance(result, DataFrame) else result).to_pylist()
+
+
 def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     """Both hold the same rows in any order, with floating-point values equal within a tolerance."""
     actual, expected = rows_of(actual), rows_of(expected)
@@ -84,7 +94,8 @@ def _alike(found, wanted, tolerance: float) -> bool:
         pairs = zip(found, wanted, strict=True)
         return len(found) == len(wanted) and all(_alike(*pair, tolerance) for pair in pairs)
     if isinstance(found, float) and isinstance(wanted, float):
-        return math.isclose(found, wanted, rel_tol=tolerance, abs_tol=tolerance)
+        both_nan = math.isnan(found) and math.isnan(wanted)
+        return both_nan or math.isclose(found, wanted, rel_tol=tolerance, abs_tol=tolerance)
     return False
 
 
