@@ -60,7 +60,8 @@ def refine(
     """
     optimizer = AdamW.fresh(model.network, np.float64)
     trace = []
-    with Shards(dataset, element_type="double") as shards:
+    cores = dataset.frame.sparkSession.sparkContext.defaultParallelism
+    with Shards(dataset, enough=cores, element_type="double") as shards:
         if not shards.n_train:
             raise ValueError("There are no training rows")
         unpack = shards.packing.unpacker()

@@ -1,6 +1,6 @@
 """Window summaries where several owners share one key, so that their windows may overlap."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayspark.functions.times import microseconds
@@ -11,12 +11,16 @@ from stayspark.operators.readings import (
     means_of_totals,
     merge_totals,
     readings_in_window,
+    total_columns,
     usable_readings,
 )
 from stayspark.sources.storage import materialize
 
 # Up to this many windows per key, each reading is simply compared with each of them.
 MAX_DIRECT_WINDOWS = 32
+# Running totals are taken within slices of this many microseconds, and then across the slices. For
+# a day, neither step has more than some 300,000 rows to go over.
+SLICE = 2**18
 
 
 def summarize_overlapping_windows(
@@ -25,7 +29,7 @@ def summarize_overlapping_windows(
     """One summary row per ``owner_id``; a reading counts for every window that holds it.
 
     An owner without readings gets null means and a count of 0. Keys crowded with windows are
-    summed from time blocks, so the work never grows with windows times readings.
+    summed from running totals, so the work never grows with windows times readings.
     """
     spans = owners.select(owner_id, window.key, window.anchor).dropna()
     crowded = crowded_keys(spans, window.key, MAX_DIRECT_WINDOWS)
@@ -37,7 +41,7 @@ def summarize_overlapping_windows(
         many = lookup_join(spans, window.key, crowded, how="semi")
         theirs = lookup_join(usable_readings(readings, window), window.key, crowded, how="semi")
         totals = _totals_by_comparison(readings, few, window, owner_id).unionByName(
-            _totals_by_blocks(theirs, many, window, owner_id)
+            _totals_by_halves(theirs, many, window, owner_id)
         )
     count = F.coalesce(window.count, F.lit(0)).alias(window.count)
     every_owner = owners.select(owner_id).join(totals, owner_id, "left")
@@ -50,38 +54,47 @@ def _totals_by_comparison(
     return add_up(readings_in_window(readings, spans, window, owner_id), window, [owner_id])
 
 
-def _totals_by_blocks(
+def _totals_by_halves(
     readings: DataFrame, spans: DataFrame, window: ReadingWindow, owner_id: str
 ) -> DataFrame:
-    """Sum each window from aligned blocks of 1, 2, 4, ... microseconds.
+    """Sum each window outward from the one multiple of its length that it crosses.
 
-    A reading lies in one block of each size, and any window is tiled exactly by at most two blocks
-    of each size. Nothing is subtracted, so a huge value outside a window cannot disturb it.
+    For windows of a day that is a midnight, and a window is the running total from that midnight
+    back to its start plus the one on to its end. Nothing is subtracted, so a huge value outside a
+    window cannot disturb it.
     """
-    length = window.hours * 3600 * 10**6 + 1
-    levels = F.explode(F.sequence(F.lit(0), F.lit(length.bit_length() - 1)))
-
-    def block_of(instant):
-        return F.call_function("shiftright", instant, F.col("_level"))
-
-    def block_id(number):
-        return F.struct(window.key, "_level", number.alias("_number")).alias("_block")
-
-    instants = add_up(readings, window, [window.key, window.time])
-    instants = instants.withColumn("_at", microseconds(F.col(window.time)))
-    in_blocks = instants.withColumn("_level", levels).select("*", block_id(block_of(F.col("_at"))))
-    block_totals = merge_totals(in_blocks, window, ["_block"])
-
-    # Blocks from `first` up to `past` fit the window. One at either end is needed if its other
-    # half, with which it forms a block of the next size, does not fit.
-    first, past = -block_of(-F.col("_at")), block_of(F.col("_at") + length)
-    ends = F.array(F.when(first % 2 != 0, first), F.when(past % 2 != 0, past - 1))
-    tiles = (
-        spans.withColumn("_at", microseconds(F.col(window.anchor)))
-        .withColumn("_level", levels)
-        .where(first < past)
-        .withColumn("_tile", F.explode(ends))
-        .where(F.col("_tile").isNotNull())
-        .select(owner_id, block_id(F.col("_tile")))
-    )
-    return merge_totals(lookup_join(tiles, "_block", block_totals), window, [owner_id])
+    length = window.hours * 3600 * 10**6
+
+    def place(pivot: Column, forward: bool, distance: Column) -> Column:
+        ray = F.struct(window.key, pivot.alias("pivot"), F.lit(forward).alias("forward"))
+        return F.struct(ray.alias("_ray"), distance.alias("_distance"))
+
+    def places(time: str, forward_from_next: bool) -> Column:
+        at = microseconds(F.col(time))
+        offset = F.pmod(at, F.lit(length))
+        last, following = at - offset, at - offset + length
+        forward = place(following if forward_from_next else last, True, offset)
+        return F.inline(F.array(place(following, False, length - offset), forward))
+
+    ends = spans.select(owner_id, places(window.anchor, forward_from_next=True))
+    placed = readings.select("*", places(window.time, forward_from_next=False))
+    by = ["_ray", "_distance"]
+    points = add_up(placed, window, by).unionByName(ends.select(by), allowMissingColumns=True)
+    running = _running_totals(merge_totals(points, window, by), total_columns(window))
+    ends, running = (rows.withColumn("_place", F.struct(*by)).drop(*by) for rows in (ends, running))
+    return merge_totals(lookup_join(ends, "_place", running), window, [owner_id])
+
+
+def _running_totals(points: DataFrame, names: list[str]) -> DataFrame:
+    """Replace each named column by its sum over the points of the ``_ray`` up to ``_distance``."""
+    sliced = points.withColumn("_slice", F.floor(F.col("_distance") / SLICE))
+    by_slice = Window.partitionBy("_ray").orderBy("_slice")
+    earlier = by_slice.rowsBetween(Window.unboundedPreceding, -1)
+    before = F.struct(*(F.sum(F.sum(name)).over(earlier).alias(name) for name in names))
+    carried = sliced.groupBy("_ray", "_slice").agg(before.alias("_before"))
+    within = Window.partitionBy("_ray", "_slice").orderBy("_distance")
+    totals = {
+        name: F.zeroifnull(F.col("_before")[name]) + F.zeroifnull(F.sum(name).over(within))
+        for name in names
+    }
+    return sliced.join(carried, ["_ray", "_slice"]).withColumns(totals)

@@ -155,8 +155,12 @@ def add_up(readings: DataFrame, window: ReadingWindow, by: Sequence[str]) -> Dat
 
 def merge_totals(totals: DataFrame, window: ReadingWindow, by: Sequence[str]) -> DataFrame:
     """Combine rows made by ``add_up`` into one per group."""
-    parts = [f"{concept}_{part}" for concept in window.concepts for part in ("sum", "n")]
-    return totals.groupBy(*by).agg(*(F.sum(name).alias(name) for name in [window.count, *parts]))
+    return totals.groupBy(*by).agg(*(F.sum(name).alias(name) for name in total_columns(window)))
+
+
+def total_columns(window: ReadingWindow) -> list[str]:
+    """The names of the totals that ``add_up`` makes."""
+    return [window.count, *(f"{name}_{part}" for name in window.concepts for part in ("sum", "n"))]
 
 
 def means_of_totals(window: ReadingWindow) -> list[Column]:
