@@ -30,6 +30,22 @@ def loss_and_slope(loss: str, errors: np.ndarray) -> tuple[float, np.ndarray]:
     return float(values.sum(dtype=np.float64)), slopes
 
 
+def _relu(units: np.ndarray) -> np.ndarray:
+    return np.maximum(units, 0, out=units)
+
+
+def _gate(units: np.ndarray, dropout: float, generator: np.random.Generator | None) -> np.ndarray:
+    """The factor by which ReLU and dropout together multiply each unit, and so also its slope."""
+    passes = units > 0
+    if dropout:
+        # Sixteen random bits per unit are fine enough, and a third of the cost of random floats.
+        draws = generator.bit_generator.random_raw(math.ceil(units.size / 4)).view(np.uint16)
+        passes &= draws[: units.size].reshape(units.shape) >= int(dropout * 2**16)
+    gate = passes.astype(units.dtype)
+    gate *= 1 / (1 - dropout)
+    return gate
+
+
 @dataclass(frozen=True, eq=False)
 class Network:
     """Fully connected layers of the given ``widths``, from the input to a single output.
@@ -74,7 +90,7 @@ class Network:
         # With all blocks of one shape, no row's rounding depends on how the rows were batched.
         padded = np.pad(rows, [(0, -len(rows) % BLOCK_ROWS), (0, 0)])
         blocks = padded.reshape(-1, BLOCK_ROWS, rows.shape[1])
-        return np.ravel([self._forward(unpack(block))[-1] for block in blocks])[: len(rows)]
+        return np.ravel([self._forward(unpack(block), _relu)[-1] for block in blocks])[: len(rows)]
 
     def gradient(
         self,
@@ -85,7 +101,13 @@ class Network:
         generator: np.random.Generator | None = None,
     ) -> tuple[float, np.ndarray]:
         """The rows' summed loss, and the gradient of their mean loss."""
-        *inputs, predictions = self._forward(features, dropout, generator)
+        gates = []
+
+        def gated(units: np.ndarray) -> np.ndarray:
+            gates.append(_gate(units, dropout, generator))
+            return np.multiply(units, gates[-1], out=units)
+
+        *inputs, predictions = self._forward(features, gated)
         total, slopes = loss_and_slope(loss, predictions - labels)
         slopes /= len(labels)
         gradient = np.empty_like(self.parameters)
@@ -95,16 +117,11 @@ class Network:
             slopes.sum(axis=1, out=gradients[depth][1])
             if depth:
                 slopes = np.dot(layers[depth][0].T, slopes)
-                # A unit that gave zero, through ReLU or dropout, passes nothing back.
-                slopes *= inputs[depth] > 0
-                slopes *= 1 / (1 - dropout)
+                slopes *= gates[depth - 1]
         return total, gradient
 
     def _forward(
-        self,
-        features: np.ndarray,
-        dropout: float = 0.0,
-        generator: np.random.Generator | None = None,
+        self, features: np.ndarray, activate: Callable[[np.ndarray], np.ndarray]
     ) -> list[np.ndarray]:
         """The input and each layer's output, with a row per unit, which multiplies fastest."""
         *hidden, (last_weights, last_bias) = self.layers()
@@ -112,11 +129,7 @@ class Network:
         for weights, bias in hidden:
             units = weights @ outputs[-1]
             units += bias[:, None]
-            np.maximum(units, 0, out=units)
-            if dropout:
-                units *= generator.random(units.shape, dtype=np.float32) >= dropout
-                units *= 1 / (1 - dropout)
-            outputs.append(units)
+            outputs.append(activate(units))
         return [*outputs, last_weights @ outputs[-1] + last_bias]
 
 
