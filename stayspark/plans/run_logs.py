@@ -17,7 +17,7 @@ def training_history(
 
     The log's runs replace their earlier rows; other runs in the table stay as they are.
     """
-    history = VersionedTable(output_folder(spark, output_dir, "history"), key=["run_id"])
+    history = VersionedTable(output_folder(spark, output_dir, "history"), ["run_id"], unique=False)
     rows = pivot_history(read_table(spark, tables_dir, "run_scalars"))
     history.commit(history.last_version() + 1, rows)
     return history.read()

@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayspark.operators.joins import lookup_join
+from stayspark.operators.joins import lookup_join, prune
 from stayspark.sources.storage import SharedPath, is_complete, write_table
 
 CHANGES, SNAPSHOT = "changes", "snapshot"
@@ -24,9 +24,9 @@ class VersionedTable:
     """A table kept as one Parquet folder per numbered commit.
 
     With a ``key``, which must never be null, a commit replaces all earlier rows of the keys it
-    holds; without one it appends. A folder counts only once Spark has marked it complete, so a stop
-    leaves the old table or the new one, and committing the last number again does nothing, which
-    makes replays harmless.
+    holds; without one it appends. Turn ``unique`` off if a key can have many rows. A folder counts
+    only once Spark has marked it complete, so a stop leaves the old table or the new one, and
+    committing a number again does nothing, which makes replays harmless.
 
     A commit writes only its own rows. Every ``snapshot_every`` commits the merged table is written
     too, so a read opens a bounded number of folders. No folder is ever changed or deleted; those
@@ -35,9 +35,10 @@ class VersionedTable:
 
     snapshot_every = 16
 
-    def __init__(self, path: SharedPath, key: Sequence[str] = ()):
+    def __init__(self, path: SharedPath, key: Sequence[str] = (), unique: bool = True):
         self.path = path
         self.key = list(key)
+        self.unique = unique
         self._schema = None
 
     def last_version(self) -> int:
@@ -62,30 +63,41 @@ class VersionedTable:
             self._write(version, SNAPSHOT, retain(self.read()).hint("rebalance"))
         return stored
 
-    def read(self) -> DataFrame:
-        """The table after its newest commit."""
+    def read(self, wanted: DataFrame | None = None) -> DataFrame:
+        """The table after its newest commit.
+
+        If only the keys in ``wanted`` matter, others may be left out before anything is shuffled.
+        """
         parts = self._live_parts()
         if not parts:
             raise ValueError(f"Nothing has been committed to {self.path}")
-        return self._merge(parts)
+        return self._merge(parts, wanted)
 
-    def read_before(self, version: int) -> DataFrame | None:
+    def read_before(self, version: int, wanted: DataFrame | None = None) -> DataFrame | None:
         """The table as commit ``version`` found it, or None if no commit came earlier."""
         parts = self._live_parts(before=version)
-        return self._merge(parts) if parts else None
+        return self._merge(parts, wanted) if parts else None
+
+    def _merge(self, parts: list[_Part], wanted: DataFrame | None) -> DataFrame:
+        def scan(some: list[_Part]) -> DataFrame:
+            rows = self._scan(some)
+            return rows if wanted is None else prune(rows, self.key[0], wanted)
 
-    def _merge(self, parts: list[_Part]) -> DataFrame:
         if len(parts) == 1 or not self.key:
-            return self._scan(parts).drop(VERSION)
+            return scan(parts).drop(VERSION)
         key = F.col(self.key[0]) if len(self.key) == 1 else F.struct(*self.key)
-        base = self._scan(parts[:1]).withColumn("_key", key)
-        changes = self._scan(parts[1:]).withColumn("_key", key)
+        base, changes = (scan(some).withColumn("_key", key) for some in (parts[:1], parts[1:]))
         newest = changes.groupBy("_key").agg(F.max(VERSION).alias("_newest"))
+
+        def join_newest(rows: DataFrame, how: str) -> DataFrame:
+            if self.unique:
+                return rows.join(newest, "_key", how)
+            return lookup_join(rows, "_key", newest, how=how)
+
         if len(parts) > 2:
-            changes = lookup_join(changes, "_key", newest).where(F.col(VERSION) == F.col("_newest"))
+            changes = join_newest(changes, "inner").where(F.col(VERSION) == F.col("_newest"))
         columns = base.drop("_key", VERSION).columns
-        untouched = lookup_join(base, "_key", newest, how="anti")
-        return untouched.select(columns).unionByName(changes.select(columns))
+        return join_newest(base, "anti").select(columns).unionByName(changes.select(columns))
 
     def _live_parts(self, before: int | None = None) -> list[_Part]:
         """The complete folders from the newest snapshot on, in order, one per version."""

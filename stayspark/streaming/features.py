@@ -33,8 +33,8 @@ def feature_table_job(tables: HospitalTables, folder: SharedPath) -> StreamJob:
             stays,
             clinical.demographics_of(stays, tables.patients, tables.admissions),
             clinical.diagnosis_counts(codes, tables.d_icd_diagnoses),
-            prune(labs.read(), "hadm_id", stays),
-            prune(vitals.read(), "icustay_id", stays),
+            labs.read(wanted=stays),
+            vitals.read(wanted=stays),
         ).select(*FEATURE_TABLE_COLUMNS)
 
     def handle(

@@ -3,13 +3,17 @@
 The state lives in tables, committed under the number of their micro-batch. Spark's own stream join
 would have to keep every reading for good, a hot owner's all in one partition. Here a matched
 reading is folded into its owner's totals at once, and each batch gets the batch joins' protection
-against hot keys.
+against hot keys. Stored tables are cut down to a batch's keys as they are scanned, so what a batch
+shuffles and writes grows with the batch and not with the state.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayspark.operators.joins import lookup_join
+from stayspark.operators.joins import lookup_join, prune
 from stayspark.operators.readings import (
     ReadingWindow,
     add_up,
@@ -19,6 +23,7 @@ from stayspark.operators.readings import (
     readings_in_window,
     usable_readings,
 )
+from stayspark.operators.sizing import estimated_bytes, fits_broadcast
 from stayspark.sources.storage import SharedPath
 from stayspark.sources.versioned import VersionedTable
 from stayspark.streaming.batches import StreamJob, for_each_joint_batch, held
@@ -33,18 +38,32 @@ class RunningSummary:
 
     def add(self, batch_no: int, readings: DataFrame, owners: DataFrame) -> DataFrame:
         """Fold in a batch, once however often it is replayed, and return the changed summaries."""
-        counting = readings_in_window(readings, owners, self._window)
-        return self._fold_in(batch_no, add_up(counting, self._window, [self._window.key]))
-
-    def read(self) -> DataFrame:
-        return self._summaries(self._table.read())
+        window = self._window
+        with self._owners_of(readings, owners) as theirs:
+            counting = readings_in_window(readings, theirs, window)
+            return self._fold_in(batch_no, add_up(counting, window, [window.key]))
+
+    def read(self, wanted: DataFrame | None = None) -> DataFrame:
+        """The summaries of all owners, or at least of those in ``wanted``."""
+        return self._summaries(self._table.read(wanted))
+
+    @contextmanager
+    def _owners_of(self, readings: DataFrame, owners: DataFrame) -> Iterator[DataFrame]:
+        """At least the owners of a batch, and just those if all of them would outweigh it."""
+        key = self._window.key
+        owners = owners.select(key, self._window.anchor)
+        if fits_broadcast(owners) or estimated_bytes(owners) <= estimated_bytes(readings):
+            yield owners
+        else:
+            with held(readings.select(key).distinct()) as keys:
+                yield prune(owners, key, keys)
 
     def _fold_in(self, batch_no: int, gained: DataFrame) -> DataFrame:
-        window, key = self._window, self._window.key
-        stored = self._table.read_before(batch_no)
-        if stored is None:
+        if batch_no == 0:
             return self._commit(batch_no, gained)
+        window, key = self._window, self._window.key
         with held(gained):
+            stored = self._table.read_before(batch_no, wanted=gained)
             earlier = stored.join(gained, key, "semi").select(gained.columns)
             return self._commit(batch_no, merge_totals(earlier.unionByName(gained), window, [key]))
 
@@ -76,11 +95,10 @@ class TwoStreamSummary(RunningSummary):
         def still_waiting(totals: DataFrame) -> DataFrame:
             return lookup_join(totals, key, known.select(key), how="anti")
 
-        # One join and one aggregation serve both kinds of reading: only early ones keep their time.
-        early = F.col("_owned").isNull()
-        joined = join_owners(readings, known, window, how="left").where(early | window.holds())
-        timed = joined.withColumn(time, F.when(early, F.col(time)))
-        with held(add_up(timed, window, [key, time])) as totals:
+        with (
+            self._owners_of(readings, known) as theirs,
+            held(self._totals(readings, theirs)) as totals,
+        ):
             self._waiting.commit(batch_no, totals.where(F.isnotnull(time)), retain=still_waiting)
             gained = totals.where(F.isnull(time)).drop(time)
             if (waiting := self._waiting.read_before(batch_no)) is not None:
@@ -88,6 +106,13 @@ class TwoStreamSummary(RunningSummary):
                 gained = merge_totals(gained.union(due.select(gained.columns)), window, [key])
             return self._fold_in(batch_no, gained)
 
+    def _totals(self, readings: DataFrame, owners: DataFrame) -> DataFrame:
+        """Totals per owner, and from the same pass, per time for those that have yet to arrive."""
+        window, early = self._window, F.col("_owned").isNull()
+        joined = join_owners(readings, owners, window, how="left").where(early | window.holds())
+        timed = joined.withColumn(window.time, F.when(early, F.col(window.time)))
+        return add_up(timed, window, [window.key, window.time])
+
 
 def summary_job(
     readings: DataFrame, owners: DataFrame, window: ReadingWindow, folder: SharedPath

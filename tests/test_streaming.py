@@ -13,7 +13,15 @@ from stayspark.presets import VITALS
 from stayspark.sources.versioned import VersionedTable
 from stayspark.streaming import jobs
 from tests import brute_force
-from tests.support import add_file, assert_same_rows, data_dir, records, sql_result, stored_table
+from tests.support import (
+    add_file,
+    assert_same_rows,
+    data_dir,
+    records,
+    session_settings,
+    sql_result,
+    stored_table,
+)
 
 
 class Feed:
@@ -72,6 +80,14 @@ def test_vitals_count_once_although_a_batch_is_replayed(feed, odd_dir):
     assert_same_rows(feed.deliver(chartevents=[1]), sql_result(odd_dir, "vitals_summary"))
 
 
+def test_a_batch_that_is_small_beside_the_state_is_folded_in(feed):
+    feed.follow(jobs.stream_vitals_summary)
+    feed.deliver()
+    add_file(feed.tables, "chartevents", stored_table(feed.source, "chartevents")[:20])
+    with session_settings(feed.spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        assert_same_rows(feed.deliver(), sql_result(feed.tables, "vitals_summary"))
+
+
 def test_results_count_whether_they_come_before_or_after_their_admission(feed, odd_dir):
     feed.follow(jobs.stream_lab_summary, "labevents", "admissions")
     assert feed.deliver(labevents=[0]).isEmpty()

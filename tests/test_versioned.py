@@ -16,7 +16,7 @@ def entries(spark, *rows):
 
 
 def test_a_commit_replaces_all_rows_of_its_keys_across_snapshots(spark, folder):
-    table = VersionedTable(folder, key=["name"])
+    table = VersionedTable(folder, key=["name"], unique=False)
     table.snapshot_every = 3
     commits = [[("a", 1), ("a", 2), ("b", 1)], [("c", 1)], [("a", 3), ("c", 2)], [], [("b", 2)]]
     expected = []
@@ -29,6 +29,14 @@ def test_a_commit_replaces_all_rows_of_its_keys_across_snapshots(spark, folder):
     assert_same_rows(table.read_before(2), commits[0] + commits[1])
 
 
+def test_a_large_table_is_cut_down_to_the_wanted_keys(spark, folder):
+    table = VersionedTable(folder, key=["id"])
+    for version, step in enumerate([1, 2, 3]):
+        table.commit(version, spark.range(0, 5000, step).withColumn("step", F.lit(step)))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        assert rows_of(table.read(wanted=spark.range(4))) == [(0, 3), (1, 1), (2, 2), (3, 3)]
+
+
 def test_a_replayed_commit_changes_nothing_and_returns_the_stored_rows(spark, folder):
     table = VersionedTable(folder)
     table.snapshot_every = 1
