@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame
 
 from stayspark.catalog import JOBS, purpose
 from stayspark.learning.model import Model
+from stayspark.learning.runs import read_histories
 from stayspark.operators.cleaning import DEFAULT_RULES
+from stayspark.operators.run_logs import mark_best_epoch
 from stayspark.operators.splits import DEFAULT_SPLIT
 from stayspark.plans.inputs import PREDICTION
 from stayspark.session import build_session
@@ -61,6 +63,13 @@ def _score(options: argparse.Namespace) -> None:
     _deliver(frame.withColumn(PREDICTION, model.prediction(frame)), options)
 
 
+def _history(options: argparse.Namespace) -> None:
+    runs = SharedPath(build_session(options.master), options.runs_dir)
+    epochs = mark_best_epoch(read_histories(runs))
+    chosen = epochs.where("is_best") if "best" in options else epochs
+    _deliver(chosen.orderBy("run_id", "epoch"), options)
+
+
 def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
     if "output" in options:
         result.write.parquet(options.output)
@@ -109,7 +118,11 @@ def _parser() -> argparse.ArgumentParser:
     score.add_argument("--model", required=True, help="a model file that training has saved")
     _add_source_options(score)
 
-    for writing in (run, score):
+    history = command("history", _history, "show the losses of all runs in a folder")
+    history.add_argument("--runs", dest="runs_dir", required=True, help="the folder for all runs")
+    history.add_argument("--best", action="store_true", help="only the best epoch of each run")
+
+    for writing in (run, score, history):
         writing.add_argument("--output", help="a new Parquet folder; else some rows are shown")
     return parser
 

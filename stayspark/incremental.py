@@ -16,7 +16,7 @@ from stayspark.sources.versioned import VersionedTable
 
 
 def tables_as_of(tables: HospitalTables, cutoff: datetime) -> HospitalTables:
-    """Only the stays that had ended before ``cutoff``, and the readings not stored after it."""
+    """Only the stays that ended before ``cutoff``, and the readings not stored from then on."""
     moment = wall_clock(cutoff)
     arrived = F.col("storetime").isNull() | (F.col("storetime") < moment)
     return replace(
@@ -41,10 +41,10 @@ def changed_features(tables: HospitalTables, since: datetime) -> DataFrame:
         late = concept_readings(readings.where(F.col("storetime") >= moment), window)
         return readings_in_window(late, owners, window).select(window.key)
 
-    by_stay = reached_late(tables.chartevents, stays.where(~is_new), VITALS)
+    earlier = stays.where(~is_new)
+    by_stay = reached_late(tables.chartevents, earlier, VITALS)
     by_admission = reached_late(tables.labevents, tables.admissions, LABS)
-    new_stays = stays.where(is_new).select("icustay_id")
-    affected = affected_stays(stays, by_stay.union(new_stays), by_admission)
+    affected = stays.where(is_new).unionByName(affected_stays(earlier, by_stay, by_admission))
     action = F.when(is_new, "inserted").otherwise("updated").alias("merge_action")
     return with_features_of_few(affected, tables).select(*FEATURE_TABLE_COLUMNS, action)
 
@@ -57,8 +57,9 @@ class FeatureStore:
 
     def build(self, tables: HospitalTables, cutoff: datetime) -> None:
         """Save the table as it stood at ``cutoff``, unless it has been built already."""
-        features = feature_table(tables_as_of(tables, cutoff))
-        self._table.commit(0, features.withColumn("merge_action", F.lit("unchanged")))
+        if self._table.last_version() < 0:
+            features = feature_table(tables_as_of(tables, cutoff))
+            self._table.commit(0, features.withColumn("merge_action", F.lit("unchanged")))
 
     def merge(
         self, number: int, tables: HospitalTables, since: datetime, until: datetime | None = None
@@ -67,7 +68,11 @@ class FeatureStore:
 
         A stop leaves the table as it was, and applying the same increment again changes nothing.
         """
-        if number > self._table.last_version():
+        due = self._table.last_version() + 1
+        if number > due:
+            lacking = f"increment {due}" if due else "the first build"
+            raise ValueError(f"Increment {number} cannot be applied before {lacking}")
+        if number == due:
             known = tables if until is None else tables_as_of(tables, until)
             self._table.commit(number, changed_features(known, since))
 

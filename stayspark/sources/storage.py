@@ -45,6 +45,10 @@ class SharedPath:
     def is_file(self) -> bool:
         return self._system.isFile(self._path)
 
+    def is_unused(self) -> bool:
+        """Whether there is nothing at this path, or only an empty folder."""
+        return not self.exists() or len(self._system.listStatus(self._path)) == 0
+
     def glob(self, pattern: str) -> list["SharedPath"]:
         """The paths below this one that match the pattern, in name order."""
         matches = self._system.globStatus((self / pattern)._path) or []
@@ -103,9 +107,9 @@ def output_folder(spark: SparkSession, path: object | None, purpose: str) -> Sha
 
 
 def write_table(frame: DataFrame, path: SharedPath) -> DataFrame:
-    """Write a new Parquet folder, marked once complete, and return a frame that reads it."""
+    """Write to a new or empty folder, marked once complete, and return a frame that reads it."""
     marked = frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    marked.parquet(str(path))
+    marked.parquet(str(path), mode="append" if path.is_unused() else "error")
     return frame.sparkSession.read.schema(frame.schema).parquet(str(path))
 
 

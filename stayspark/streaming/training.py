@@ -48,3 +48,9 @@ def training_job(
         optimizer, finished = epoch.optimizer, number
 
     return StreamJob(rows.writeStream.foreachBatch(handle), run.folder, run.history)
+
+
+def latest_model(run: Run) -> Model | None:
+    """The model after the last batch that a ``training_job`` has finished, if there is one."""
+    finished = run.finished()
+    return Model.load(run.epoch_model_path(finished[-1])) if finished else None

@@ -10,8 +10,10 @@ from pyspark.errors import StreamingQueryException
 from stayspark.learning.runs import Run
 from stayspark.plans.training import ONE_EPOCH
 from stayspark.presets import VITALS
+from stayspark.sources.storage import SharedPath
 from stayspark.sources.versioned import VersionedTable
 from stayspark.streaming import jobs
+from stayspark.streaming.training import latest_model
 from tests import brute_force
 from tests.support import (
     add_file,
@@ -154,6 +156,9 @@ def test_training_goes_on_from_its_saved_weights_and_learns_each_batch_once(feed
         feed.deliver(site_extract=[0])
     first, second = feed.deliver(site_extract=[1, 2]).orderBy("epoch").collect()
     assert (first.attempt_no, second.attempt_no) == (1, 2)
+    run = Run(SharedPath(feed.spark, feed.output), second.run_id)
+    weights = run.load_optimizer(run.finished()[-1]).network.parameters
+    assert (latest_model(run).network.parameters == weights).all()
 
     early = set(stored_table(odd_dir, "site_extract")[0::3]["icustay_id"].to_pylist())
     completed = [row for row in brute_force.usable_site_rows(odd_dir) if row["outtime"]]

@@ -71,6 +71,8 @@ def test_a_feature_store_catches_up_in_two_increments(spark, odd_dir, folder):
     tables, store = HospitalTables.read(spark, odd_dir), FeatureStore(folder)
     first, second = datetime(2203, 10, 1), datetime(2204, 2, 1)
     store.build(tables, first)
+    with pytest.raises(ValueError, match="before increment 1"):
+        store.merge(2, tables, since=second)
     store.merge(1, tables, since=first, until=second)
     assert_same_rows(store.read().drop("merge_action"), feature_table(tables_as_of(tables, second)))
 
