@@ -5,7 +5,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stayspark.functions.columns import column, is_missing, or_unknown
+from stayspark.functions.columns import as_number, column, is_missing, or_unknown
 
 
 def aggregate_to_rows(
@@ -41,8 +41,9 @@ def stack_categories(frame: DataFrame, names: Iterable[str], *carry: str) -> Dat
 
 
 def correlation(feature: Column, label: Column) -> Column:
-    """An aggregate: Pearson's correlation where both are present; null if either is constant."""
+    """An aggregate: Pearson's correlation where both are present; null if it is undefined."""
     paired = feature.isNotNull() & label.isNotNull()
     x, y = F.when(paired, feature), F.when(paired, label)
     both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
-    return F.when(both_vary, F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)))
+    ratio = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+    return F.when(both_vary, as_number(ratio))
