@@ -62,11 +62,15 @@ class SharedPath:
         finally:
             stream.close()
 
-    def publish(self, content: bytes) -> "PublishedFile":
+    def new_child(self, prefix: str) -> "OwnPath":
+        """A path below this one that nobody else uses, named ``<prefix>-<random part>``."""
+        return OwnPath(self.spark, self / f"{prefix}-{uuid.uuid4().hex}")
+
+    def publish(self, content: bytes) -> "OwnPath":
         """Write a small new file so that it appears whole or not at all. Nothing is replaced."""
         if self.exists():
             raise FileExistsError(f"{self} exists already")
-        draft = self.parent / f"_draft-{uuid.uuid4().hex}"
+        draft = self.parent.new_child("_draft")
         stream = self._system.create(draft._path, False)
         try:
             stream.write(content)
@@ -74,14 +78,17 @@ class SharedPath:
             stream.close()
         if not self._system.rename(draft._path, self._path):
             raise OSError(f"Could not publish {self}")
-        return PublishedFile(self.spark, self)
+        return OwnPath(self.spark, self)
+
 
+class OwnPath(SharedPath):
+    """A file or folder that this process made itself, and so the only kind that it may remove."""
 
-class PublishedFile(SharedPath):
-    """A file that this process wrote itself, and so the only kind that it may take back."""
+    def remove(self) -> None:
+        self._system.delete(self._path, True)
 
-    def withdraw(self) -> None:
-        self._system.delete(self._path, False)
+    def remove_on_exit(self) -> None:
+        self._system.deleteOnExit(self._path)
 
 
 def shared_root(spark: SparkSession) -> SharedPath:
@@ -103,7 +110,7 @@ def output_folder(spark: SparkSession, path: object | None, purpose: str) -> Sha
     """The caller's folder, or else an unused one under the shared root."""
     if path is not None:
         return SharedPath(spark, path)
-    return shared_root(spark) / f"{purpose}-{uuid.uuid4().hex}"
+    return shared_root(spark).new_child(purpose)
 
 
 def write_table(frame: DataFrame, path: SharedPath) -> DataFrame:
@@ -124,7 +131,7 @@ def materialize(frame: DataFrame) -> DataFrame:
     Later passes read only the columns they need, know the frame's size, and lose nothing when an
     executor goes away.
     """
-    scratch = output_folder(frame.sparkSession, None, "scratch")
+    scratch = shared_root(frame.sparkSession).new_child("scratch")
     stored = write_table(frame, scratch)
-    scratch._system.deleteOnExit(scratch._path)
+    scratch.remove_on_exit()
     return stored

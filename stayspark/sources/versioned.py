@@ -1,6 +1,5 @@
 """Atomic, repeatable upserts and appends on plain Parquet folders."""
 
-import uuid
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -8,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayspark.operators.joins import lookup_join, prune
-from stayspark.sources.storage import SharedPath, is_complete, write_table
+from stayspark.sources.storage import OwnPath, SharedPath, is_complete, write_table
 
 CHANGES, SNAPSHOT = "changes", "snapshot"
 VERSION = "_version"
@@ -29,8 +28,9 @@ class VersionedTable:
     committing a number again does nothing, which makes replays harmless.
 
     A commit writes only its own rows. Every ``snapshot_every`` commits the merged table is written
-    too, so a read opens a bounded number of folders. No folder is ever changed or deleted; those
-    numbered below the newest snapshot serve only reads of the past. One writer at a time.
+    too, so a read opens a bounded number of folders. The writer then removes those of its own
+    folders that lie before the previous snapshot, which leaves readers time to finish. Folders from
+    earlier processes are never touched. One writer at a time.
     """
 
     snapshot_every = 16
@@ -40,6 +40,7 @@ class VersionedTable:
         self.key = list(key)
         self.unique = unique
         self._schema = None
+        self._written: list[tuple[int, OwnPath]] = []
 
     def last_version(self) -> int:
         """The number of the newest commit, or -1 if there is none."""
@@ -61,6 +62,7 @@ class VersionedTable:
         stored = self._write(version, CHANGES, rows)
         if len(parts) >= self.snapshot_every:
             self._write(version, SNAPSHOT, retain(self.read()).hint("rebalance"))
+            self._remove_own_folders(before=parts[0].version)
         return stored
 
     def read(self, wanted: DataFrame | None = None) -> DataFrame:
@@ -120,9 +122,15 @@ class VersionedTable:
     def _write(self, version: int, kind: str, rows: DataFrame) -> DataFrame:
         numbered = rows.withColumn(VERSION, F.lit(version).cast("long"))
         self._schema = numbered.schema
-        folder = self.path / f"{version:012d}-{kind}-{uuid.uuid4().hex[:8]}"
+        folder = self.path.new_child(f"{version:012d}-{kind}")
+        self._written.append((version, folder))
         return write_table(numbered, folder).drop(VERSION)
 
+    def _remove_own_folders(self, before: int) -> None:
+        while self._written and self._written[0][0] < before:
+            _, folder = self._written.pop(0)
+            folder.remove()
+
     def _scan(self, parts: list[_Part]) -> DataFrame:
         spark, paths = self.path.spark, [str(part.path) for part in parts]
         if self._schema is None:

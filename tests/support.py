@@ -33,10 +33,12 @@ def frame_of(spark: SparkSession, schema: str, rows) -> DataFrame:
 
 
 def add_file(tables_dir, name: str, rows: pa.Table) -> None:
-    """Add one more Parquet file to a table that is a folder."""
+    """Add one more Parquet file to a table that is a folder; a stream sees it only when whole."""
     folder = Path(tables_dir) / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(rows, folder / f"part-{len(list(folder.iterdir())):04d}.parquet")
+    path, draft = folder / f"part-{len(list(folder.iterdir())):04d}.parquet", folder / "_draft"
+    pq.write_table(rows, draft)
+    draft.rename(path)
 
 
 def stored_table(tables_dir, name: str) -> pa.Table:

@@ -11,8 +11,10 @@ from stayspark.learning.runs import Run
 from stayspark.plans.training import ONE_EPOCH
 from stayspark.presets import VITALS
 from stayspark.sources.storage import SharedPath
+from stayspark.sources.tables import read_table, stream_table
 from stayspark.sources.versioned import VersionedTable
 from stayspark.streaming import jobs
+from stayspark.streaming.summaries import summary_job
 from stayspark.streaming.training import latest_model
 from tests import brute_force
 from tests.support import (
@@ -75,6 +77,21 @@ def test_a_table_that_is_a_single_file_can_be_streamed(spark):
     assert_same_rows(summary, sql_result(sample, "vitals_summary"))
 
 
+def test_a_job_that_is_left_running_follows_new_files(feed, folder):
+    feed.follow(None)
+    tables = str(feed.tables)
+    readings = stream_table(feed.spark, tables, "chartevents", files_per_batch=1)
+    job = summary_job(readings, read_table(feed.spark, tables, "icustays"), VITALS, folder / "job")
+    query = job.start(processingTime="100 milliseconds")
+    try:
+        for part in range(3):
+            add_file(tables, "chartevents", stored_table(feed.source, "chartevents")[part::50])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_same_rows(job.read(), sql_result(tables, "vitals_summary"))
+
+
 def test_vitals_count_once_although_a_batch_is_replayed(feed, odd_dir):
     feed.follow(jobs.stream_vitals_summary, "chartevents")
     feed.deliver(chartevents=[2])

@@ -59,6 +59,16 @@ def test_a_stopped_commit_leaves_the_old_table(spark, folder):
     assert rows_of(table.read()) == [("a", 3)]
 
 
+def test_a_writer_removes_only_its_own_outdated_folders(spark, folder):
+    VersionedTable(folder).commit(0, entries(spark, ("a", 0)))
+    table = VersionedTable(folder)
+    table.snapshot_every = 1
+    for version in (1, 2, 3):
+        table.commit(version, entries(spark, ("a", version)))
+    assert {int(part.name.split("-")[0]) for part in folder.glob("*")} == {0, 2, 3}
+    assert rows_of(table.read_before(3)) == [("a", 0), ("a", 1), ("a", 2)]
+
+
 def test_a_snapshot_can_leave_rows_behind(spark, folder):
     table = VersionedTable(folder)
     table.snapshot_every = 1
