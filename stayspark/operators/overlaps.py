@@ -65,19 +65,24 @@ def _totals_by_halves(
     """
     length = window.hours * 3600 * 10**6
 
-    def place(pivot: Column, forward: bool, distance: Column) -> Column:
-        ray = F.struct(window.key, pivot.alias("pivot"), F.lit(forward).alias("forward"))
-        return F.struct(ray.alias("_ray"), distance.alias("_distance"))
-
-    def places(time: str, forward_from_next: bool) -> Column:
+    def around(time: str) -> tuple[Column, Column, Column]:
+        """The last multiple of the length up to a time, the time, and the next multiple."""
         at = microseconds(F.col(time))
-        offset = F.pmod(at, F.lit(length))
-        last, following = at - offset, at - offset + length
-        forward = place(following if forward_from_next else last, True, offset)
-        return F.inline(F.array(place(following, False, length - offset), forward))
+        last = at - F.pmod(at, F.lit(length))
+        return last, at, last + length
+
+    def place(origin: Column, direction: int, at: Column) -> Column:
+        """A point on the ray that leaves ``origin`` forward (1) or backward (-1) in time."""
+        ray = F.struct(window.key, origin.alias("origin"), F.lit(direction).alias("direction"))
+        return F.struct(ray.alias("_ray"), F.abs(at - origin).alias("_distance"))
+
+    _, start, crossed = around(window.anchor)
+    both_ends = F.array(place(crossed, -1, start), place(crossed, 1, start + length))
+    ends = spans.select(owner_id, F.inline(both_ends))
+    before, taken, after = around(window.time)
+    both_rays = F.array(place(before, 1, taken), place(after, -1, taken))
+    placed = readings.select("*", F.inline(both_rays))
 
-    ends = spans.select(owner_id, places(window.anchor, forward_from_next=True))
-    placed = readings.select("*", places(window.time, forward_from_next=False))
     by = ["_ray", "_distance"]
     points = add_up(placed, window, by).unionByName(ends.select(by), allowMissingColumns=True)
     running = _running_totals(merge_totals(points, window, by), total_columns(window))
