@@ -84,7 +84,7 @@ def _with_options(defaults, options: argparse.Namespace):
 
 
 _JOB_OPTIONS = {
-    "output_dir": ("--state", "where the job keeps what it saves; name it again to go on from it"),
+    "output_dir": ("--state", "where the job keeps its models, tables or stream state"),
     "cache_path": ("--cache", "where the feature table is cached"),
     "model_name": ("--model-name", "the row of the table saved_models to use"),
 }
@@ -130,6 +130,7 @@ def _parser() -> argparse.ArgumentParser:
 def _add_source_options(parser: argparse.ArgumentParser) -> None:
     add = parser.add_argument_group("where the features come from").add_argument
     add("--tables", dest="tables_dir", help="a folder with the seven hospital tables")
+    add("--database", help="a database of Spark's catalog that has them, in place of a folder")
     add("--sql", type=_file_text, metavar="FILE", help="a query in place of the standard features")
     add("--cache", dest="cache_path", help="a saved frame to use, or the place to save it")
     add("--refresh", action="store_true", help="compute the frame even if it is cached")

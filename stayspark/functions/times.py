@@ -5,12 +5,20 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_ORIGIN = datetime(1970, 1, 1)
+_MICROSECOND = "INTERVAL '0.000001' SECOND"
+
 
 def wall_clock(moment: datetime) -> Column:
     """A constant time without a zone."""
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
+def utc_wall_clock(instant: Column) -> Column:
+    """What a clock in UTC shows at a time that has a zone."""
+    return wall_clock(_ORIGIN) + F.unix_micros(instant) * F.expr(_MICROSECOND)
+
+
 def elapsed_seconds(start: Column, end: Column) -> Column:
     """Whole seconds from ``start`` to ``end``, the fraction dropped toward zero."""
     # Subtraction stays clear of the session's zone, which timestamp_diff would bring in.
@@ -37,5 +45,4 @@ def hours_after(start: Column, hours: int) -> Column:
 
 def microseconds(time: Column) -> Column:
     """A wall-clock time as microseconds since the start of 1970."""
-    since_origin = time - wall_clock(datetime(1970, 1, 1))
-    return F.call_function("div", since_origin, F.expr("INTERVAL '0.000001' SECOND"))
+    return F.call_function("div", time - wall_clock(_ORIGIN), F.expr(_MICROSECOND))

@@ -48,13 +48,17 @@ def split_by_time(
 ) -> Dataset:
     """The saved frame split at a time of entry, with cleaning learned from the earlier side only.
 
-    With a ``state`` path the cleaning is saved, and the rows are encoded from the saved copy.
+    With a ``state`` path the rows are encoded from the cleaning saved there, which is learned first
+    if there is none.
     """
     kept = usable_saved_rows(spark, tables_dir)
     side = time_split("intime", cutoff)
-    cleaner = fit_cleaner(kept.where(side == TRAIN))
-    if state is not None:
-        state.publish(cleaner.to_json().encode())
+    earlier = kept.where(side == TRAIN)
+    if state is None:
+        cleaner = fit_cleaner(earlier)
+    else:
+        if not state.exists():
+            state.publish(fit_cleaner(earlier).to_json().encode())
         cleaner = Cleaner.from_json(state.read_bytes())
     return Dataset(kept, KEY, LABEL, side, cleaner.inputs(), SAVED_FRAME)
 

@@ -72,10 +72,10 @@ SCHEMAS = {
     ),
 }
 
-# Stored types that Parquet readers turn into a declared type without changing any value.
+# Stored types that become a declared type without losing anything; zoned times are read in UTC.
 READABLE_AS = {
     "int": {"tinyint", "smallint"},
     "bigint": {"tinyint", "smallint", "int"},
     "double": {"float"},
-    "timestamp_ntz": {"timestamp"},
+    "timestamp_ntz": {"timestamp", "date"},
 }

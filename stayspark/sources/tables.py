@@ -1,13 +1,15 @@
-"""Reading a folder of Parquet tables, as batches or streams, against their declared schemas."""
+"""Reading tables from Parquet or a catalog, as batches or streams, against declared schemas."""
 
 from collections.abc import Collection
 from dataclasses import dataclass, fields
 from functools import partial
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DataType, StructField, StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import DataType, StructField, StructType, TimestampType
 
+from stayspark.functions.columns import column
+from stayspark.functions.times import utc_wall_clock
 from stayspark.session import in_parallel
 from stayspark.sources.schemas import READABLE_AS, SCHEMAS
 from stayspark.sources.storage import SharedPath
@@ -40,6 +42,21 @@ def read_tables(spark: SparkSession, tables_dir: str, *names: str) -> list[DataF
     return in_parallel(spark, (partial(read_table, spark, tables_dir, name) for name in names))
 
 
+def catalog_table(spark: SparkSession, database: str, name: str) -> DataFrame:
+    """Read ``<database>.<name>`` through the session's catalog, checked like ``read_table``."""
+    if not spark.catalog.tableExists(f"{database}.{name}"):
+        raise ValueError(f"Table {name!r} is not in the database {database!r}")
+    stored = spark.table(f"{database}.{name}")
+
+    def as_declared(found: StructField, declared: StructField) -> Column:
+        value = column(found.name)
+        if found != declared and isinstance(found.dataType, TimestampType):
+            value = utc_wall_clock(value)
+        return value.cast(declared.dataType).alias(found.name.lower())
+
+    return stored.select(*map(as_declared, stored.schema, _declared_types(name, stored.schema)))
+
+
 def stream_table(
     spark: SparkSession, tables_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -57,7 +74,7 @@ def stream_table(
 
 @dataclass(frozen=True)
 class HospitalTables:
-    """The seven source tables. Build it from any DataFrames, or from a folder with ``read``."""
+    """The seven source tables. Build it from any DataFrames, a folder or a database."""
 
     patients: DataFrame
     admissions: DataFrame
@@ -78,6 +95,11 @@ class HospitalTables:
 
         return cls(*in_parallel(spark, (partial(read, field.name) for field in fields(cls))))
 
+    @classmethod
+    def from_catalog(cls, spark: SparkSession, database: str) -> "HospitalTables":
+        """Take the tables of a database, in whatever format its catalog keeps them."""
+        return cls(*(catalog_table(spark, database, field.name) for field in fields(cls)))
+
     def by_name(self) -> dict[str, DataFrame]:
         return {field.name: getattr(self, field.name) for field in fields(self)}
 

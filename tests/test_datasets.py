@@ -1,4 +1,5 @@
 import math
+from datetime import datetime
 
 import numpy as np
 import pandas as pd
@@ -9,7 +10,12 @@ from stayspark.operators.batches import deal_in_order, deal_shuffled, number_row
 from stayspark.operators.cleaning import CleaningRules
 from stayspark.operators.datasets import build_dataset
 from stayspark.operators.splits import SplitRules
-from stayspark.plans.datasets import saved_frame_dataset, shuffled_batches, training_dataset
+from stayspark.plans.datasets import (
+    fit_then_apply_cleaning,
+    saved_frame_dataset,
+    shuffled_batches,
+    training_dataset,
+)
 from stayspark.presets import CATEGORIES, NUMERIC_FEATURES
 from tests import brute_force
 from tests.support import assert_same_rows, frame_of, rows_of, session_settings
@@ -46,6 +52,12 @@ def test_a_dataset_from_the_raw_tables_and_again_from_its_cache(spark, odd_dir,
     assert_same_rows(training_dataset(spark, "no such folder", str(tmp_path / "cache")), first)
 
 
+def test_saved_cleaning_is_applied_unchanged_when_the_rows_differ(spark, odd_dir, tmp_path):
+    first = fit_then_apply_cleaning(spark, odd_dir, output_dir=str(tmp_path))
+    later = fit_then_apply_cleaning(spark, odd_dir, datetime(2203, 8, 1), str(tmp_path))
+    assert_same_rows(later.drop("split"), first.drop("split"))
+
+
 def test_a_frame_without_a_key_is_split_exactly_even_if_rows_repeat(spark):
     frame = frame_of(spark, "price double, size int", [(5.0, 1)] * 40 + [(900.0, 2)] * 10)
     rules, split = CleaningRules("price", max_label=None), SplitRules(0.2, strata=1)
