@@ -18,7 +18,7 @@ from stayspark.learning.training import Fit, fit
 from stayspark.operators.cleaning import DEFAULT_RULES, Cleaner, CleaningRules, fit_cleaner
 from stayspark.operators.datasets import build_dataset
 from stayspark.operators.splits import DEFAULT_SPLIT, SplitRules
-from stayspark.sources.storage import SharedPath, output_folder
+from stayspark.sources.storage import SharedPath, materialize, output_folder
 
 # Parameters, named as is usual in pyspark.ml, and the fields of the settings that they stand for.
 _CLEANING_FIELDS = {
@@ -47,6 +47,11 @@ def _param(name: str, description: str) -> Param:
     return Param(Params._dummy(), name, description)
 
 
+def _settled(dataset: DataFrame) -> DataFrame:
+    """The rows in a form that can be scanned several times, at little cost and always alike."""
+    return dataset if dataset.is_cached else materialize(dataset)
+
+
 class _CleaningParams(HasLabelCol, DefaultParamsReadable, DefaultParamsWritable):
     maxLabel = _param("maxLabel", "rows with a larger label are dropped; None keeps them")
     numericFill = _param("numericFill", "what fills the gaps in numbers: median or mean")
@@ -73,7 +78,7 @@ class FrameCleaner(Estimator, _CleaningParams):
 
     def _fit(self, dataset: DataFrame) -> "FrameCleanerModel":
         rules = CleaningRules(**self._values(_CLEANING_FIELDS))
-        cleaner = fit_cleaner(dataset, rules, self.getOrDefault(self.oneHot))
+        cleaner = fit_cleaner(_settled(dataset), rules, self.getOrDefault(self.oneHot))
         return FrameCleanerModel(learned=cleaner.to_json())
 
 
@@ -124,7 +129,7 @@ class NetworkRegressor(Estimator, _CleaningParams, HasPredictionCol, HasSeed):
         rules = CleaningRules(**self._values(_CLEANING_FIELDS))
         split = SplitRules(**self._values(_SPLIT_FIELDS))
         settings = TrainingSettings(**self._values(_TRAINING_FIELDS))
-        rows = build_dataset(dataset, self.getOrDefault(self.keyCol), rules, split)
+        rows = build_dataset(_settled(dataset), self.getOrDefault(self.keyCol), rules, split)
         runs = output_folder(dataset.sparkSession, self.getOrDefault(self.runsDir), "runs")
         summary = fit(rows, settings, Run(runs))
         return self._copyValues(NetworkRegressionModel(summary.model, summary))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayspark import clinical
-from stayspark.incremental import FeatureStore
+from stayspark.incremental.features import FeatureStore, news_between
 from stayspark.operators.codes import CodeRanges, count_code_ranges
 from stayspark.operators.overlaps import summarize_overlapping_windows
 from stayspark.operators.readings import (
@@ -54,8 +54,8 @@ def incremental_feature_upsert(
     """Save the feature table as of ``cutoff``, then merge in later stays and late readings."""
     tables = HospitalTables.read(spark, tables_dir)
     store = FeatureStore(output_folder(spark, output_dir, "feature-store"))
-    store.build(tables, cutoff)
-    store.merge(1, tables, since=cutoff)
+    store.add(0, news_between(tables, until=cutoff))
+    store.add(1, news_between(tables, since=cutoff))
     return store.read()
 
 

@@ -1,7 +1,9 @@
-"""Paths on shared storage, and the folders that jobs write to when the caller names none."""
+"""Paths on shared storage, default folders for output, and keeping intermediate frames."""
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -135,3 +137,13 @@ def materialize(frame: DataFrame) -> DataFrame:
     stored = write_table(frame, scratch)
     scratch.remove_on_exit()
     return stored
+
+
+@contextmanager
+def held(frame: DataFrame) -> Iterator[DataFrame]:
+    """Compute a frame once for the length of a block. Joins are then planned by its true size."""
+    frame.persist().count()
+    try:
+        yield frame
+    finally:
+        frame.unpersist()

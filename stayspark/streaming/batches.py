@@ -1,7 +1,6 @@
 """Running a function on each micro-batch of one or several streams."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import reduce
 
@@ -9,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from stayspark.sources.storage import SharedPath
+from stayspark.sources.storage import SharedPath, held
 
 
 @dataclass(frozen=True)
@@ -47,13 +46,3 @@ def for_each_joint_batch(
             handle(batch_no, **rows)
 
     return joint.writeStream.foreachBatch(handle_joint)
-
-
-@contextmanager
-def held(frame: DataFrame) -> Iterator[DataFrame]:
-    """Compute a frame once for the length of a block. Joins are then planned by its true size."""
-    frame.persist().count()
-    try:
-        yield frame
-    finally:
-        frame.unpersist()

@@ -1,17 +1,16 @@
 """The whole feature table, kept current while stays, diagnoses and readings arrive."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
-from stayspark import clinical
-from stayspark.operators.joins import prune
+from stayspark.incremental.features import STAY_COLUMNS, FeatureStore
 from stayspark.operators.readings import concept_readings, usable_readings
-from stayspark.presets import FEATURE_TABLE_COLUMNS, LABS, VITALS
-from stayspark.session import in_parallel
+from stayspark.presets import LABS, VITALS
 from stayspark.sources.storage import SharedPath
 from stayspark.sources.tables import HospitalTables
 from stayspark.sources.versioned import VersionedTable
-from stayspark.streaming.batches import StreamJob, for_each_joint_batch, held
-from stayspark.streaming.summaries import RunningSummary, TwoStreamSummary
+from stayspark.streaming.batches import StreamJob, for_each_joint_batch
 
 STREAMED_TABLES = ("icustays", "diagnoses_icd", "labevents", "chartevents")
 
@@ -19,48 +18,20 @@ STREAMED_TABLES = ("icustays", "diagnoses_icd", "labevents", "chartevents")
 def feature_table_job(tables: HospitalTables, folder: SharedPath) -> StreamJob:
     """Upsert each completed stay's features when it arrives, and again whenever they may change.
 
-    The ``STREAMED_TABLES`` of ``tables`` are streams and the others are fixed. Readings are reduced
-    to running totals, so a batch never goes back over those that have been counted.
+    The ``STREAMED_TABLES`` of ``tables`` are streams and the others are fixed.
     """
-    vitals = TwoStreamSummary(folder / "vitals", VITALS)
-    labs = RunningSummary(folder / "labs", LABS)
-    all_codes = VersionedTable(folder / "diagnoses")
-    features = VersionedTable(folder / "features", key=["icustay_id"])
-
-    def features_of(stays: DataFrame) -> DataFrame:
-        codes = prune(all_codes.read(), "hadm_id", stays)
-        return clinical.join_features(
-            stays,
-            clinical.demographics_of(stays, tables.patients, tables.admissions),
-            clinical.diagnosis_counts(codes, tables.d_icd_diagnoses),
-            labs.read(wanted=stays),
-            vitals.read(wanted=stays),
-        ).select(*FEATURE_TABLE_COLUMNS)
+    store = FeatureStore(folder)
+    diagnoses = VersionedTable(folder / "diagnoses")
 
-    def handle(
-        batch_no: int, stays: DataFrame, codes: DataFrame, results: DataFrame, readings: DataFrame
-    ) -> None:
-        new_vitals, new_labs, new_codes = in_parallel(
-            stays.sparkSession,
-            [
-                lambda: vitals.add(batch_no, readings, stays),
-                lambda: labs.add(batch_no, results, tables.admissions),
-                lambda: all_codes.commit(batch_no, codes),
-            ],
-        )
-        completed = clinical.completed_stays(vitals.owners.read())
-        if batch_no == 0:
-            features.commit(batch_no, features_of(completed))
-            return
-        by_stay = stays.select("icustay_id").union(new_vitals.select("icustay_id"))
-        by_admission = new_labs.select("hadm_id").union(new_codes.select("hadm_id"))
-        with held(clinical.affected_stays(completed, by_stay, by_admission)) as affected:
-            features.commit(batch_no, features_of(affected))
+    def handle(batch_no: int, diagnoses_icd: DataFrame, **arrived: DataFrame) -> None:
+        recoded = diagnoses.commit(batch_no, diagnoses_icd)
+        store.add(batch_no, replace(tables, diagnoses_icd=diagnoses.read(), **arrived), recoded)
 
     streams = {
-        "stays": tables.icustays.select("icustay_id", "subject_id", "hadm_id", "intime", "outtime"),
-        "codes": tables.diagnoses_icd.select("hadm_id", "icd9_code"),
-        "results": usable_readings(concept_readings(tables.labevents, LABS), LABS),
-        "readings": usable_readings(concept_readings(tables.chartevents, VITALS), VITALS),
+        "icustays": tables.icustays.select(*STAY_COLUMNS),
+        "diagnoses_icd": tables.diagnoses_icd.select("hadm_id", "icd9_code"),
+        "labevents": usable_readings(concept_readings(tables.labevents, LABS), LABS),
+        "chartevents": usable_readings(concept_readings(tables.chartevents, VITALS), VITALS),
     }
-    return StreamJob(for_each_joint_batch(streams, handle), folder, features.read)
+    writer = for_each_joint_batch(streams, handle)
+    return StreamJob(writer, folder, lambda: store.read().drop("merge_action"))

@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 
 from stayspark import clinical
 from stayspark.functions.columns import column, or_unknown
+from stayspark.incremental.summaries import RunningSummary
 from stayspark.learning.evaluation import errors_by
 from stayspark.learning.model import Model
 from stayspark.operators.cleaning import DEFAULT_RULES
 from stayspark.operators.readings import concept_readings, usable_readings
 from stayspark.presets import VITALS
-from stayspark.sources.storage import SharedPath
+from stayspark.sources.storage import SharedPath, held
 from stayspark.sources.versioned import VersionedTable
-from stayspark.streaming.batches import StreamJob, held
-from stayspark.streaming.summaries import RunningSummary
+from stayspark.streaming.batches import StreamJob
 
 
 def scoring_job(rows: DataFrame, key: str, model: Model, folder: SharedPath) -> StreamJob:

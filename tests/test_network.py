@@ -1,5 +1,10 @@
+import subprocess
+import sys
+from functools import partial
+
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 
 from stayspark.learning.network import AdamW, Network
 from tests import brute_force
@@ -63,3 +68,9 @@ def test_idle_moments_never_become_subnormal():
     for step in range(1200):
         optimizer.step(np.full(9, step == 0, np.float32), 0.001, 0)
         assert not 0 < optimizer.moments[0, 0] < np.finfo(np.float32).smallest_normal
+
+
+def test_a_task_can_use_a_network_where_the_package_is_not_installed(tmp_path):
+    task = cloudpickle.dumps(partial(BY_HAND.predict, FEATURES, np.asarray))
+    script = "import pickle, sys; sys.modules['stayspark'] = None; pickle.load(sys.stdin.buffer)()"
+    subprocess.run([sys.executable, "-c", script], input=task, cwd=tmp_path, check=True, timeout=60)
