@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from stayspark import clinical
 from stayspark.functions.times import wall_clock
 from stayspark.incremental.summaries import LateOwnerSummary, RunningSummary
-from stayspark.operators.joins import prune, restrict
+from stayspark.operators.joins import lookup_join, prune
 from stayspark.operators.readings import concept_readings
 from stayspark.presets import FEATURE_TABLE_COLUMNS, LABS, VITALS
 from stayspark.session import in_parallel
@@ -73,7 +73,7 @@ class FeatureStore:
         by_stay, by_admission = in_parallel(
             arrived.sparkSession,
             [
-                lambda: self._vitals.add(batch_no, readings, arrived),
+                lambda: self._vitals.add(batch_no, readings, arrived).select("icustay_id"),
                 lambda: self._labs.add(batch_no, results, news.admissions).select("hadm_id"),
             ],
         )
@@ -81,7 +81,7 @@ class FeatureStore:
             self._upsert(0, _marked(self._vitals.owners.read(), "unchanged"), news)
             return
         if recoded is not None:
-            by_admission = by_admission.union(recoded.select("hadm_id"))
+            by_admission = by_admission.union(recoded.select("hadm_id").distinct())
         updated = _affected(self._vitals.owners.read_before(batch_no), by_stay, by_admission)
         with held(_marked(arrived, "inserted").unionByName(_marked(updated, "updated"))) as stays:
             self._upsert(batch_no, stays, news)
@@ -103,8 +103,8 @@ class FeatureStore:
 
 def _affected(stays: DataFrame, by_stay: DataFrame, by_admission: DataFrame) -> DataFrame:
     """The stays whose ``icustay_id`` is in ``by_stay`` or whose ``hadm_id`` is in the other."""
-    directly = restrict(stays, "icustay_id", by_stay)
-    return directly.unionByName(restrict(stays, "hadm_id", by_admission)).distinct()
+    directly = lookup_join(stays, "icustay_id", by_stay, how="semi")
+    return directly.unionByName(lookup_join(stays, "hadm_id", by_admission, how="semi")).distinct()
 
 
 def _marked(stays: DataFrame, action: str) -> DataFrame:
