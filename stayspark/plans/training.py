@@ -44,6 +44,7 @@ from stayspark.workflow import FULL_TRAINING, FeatureSource, prepare_dataset, tr
 DEFAULT_TRAINING = TrainingSettings()
 ONE_EPOCH = TrainingSettings(epochs=1)
 UNTIL_NO_GAIN = TrainingSettings(epochs=200, patience=5)
+WITH_DECAY = TrainingSettings(weight_decay=0.01)
 SEARCHED_SETTINGS = tuple(
     TrainingSettings(hidden=hidden, learning_rate=rate)
     for hidden in (DEFAULT_TRAINING.hidden, (64, 32))
@@ -109,12 +110,12 @@ def fit_robust_losses(
     spark: SparkSession,
     tables_dir: str,
     losses: Sequence[str | None] = ("huber", "mae"),
-    weight_decay: float = 0.01,
+    settings: TrainingSettings = WITH_DECAY,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Train under losses that very long stays pull less, and return each network's predictions."""
     dataset = split_by_label(spark, tables_dir)
-    candidates = [TrainingSettings(loss=loss, weight_decay=weight_decay) for loss in losses]
+    candidates = [replace(settings, loss=loss) for loss in losses]
     results = fit_each(dataset, candidates, _runs(spark, output_dir))
     names = [settings.loss for settings in candidates]
     return _predictions_of_each(dataset, dict(zip(names, results, strict=True)), "loss_type")
