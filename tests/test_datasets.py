@@ -17,6 +17,7 @@ from stayspark.plans.datasets import (
     training_dataset,
 )
 from stayspark.presets import CATEGORIES, NUMERIC_FEATURES
+from stayspark.workflow import FeatureSource, prepare_dataset
 from tests import brute_force
 from tests.support import assert_same_rows, frame_of, rows_of, session_settings
 
@@ -66,6 +67,13 @@ def test_a_frame_without_a_key_is_split_exactly_even_if_rows_repeat(spark):
     assert_same_rows(dataset.vectors().groupBy("split").count(), [("train", 40), ("val", 10)])
 
 
+def test_a_query_needs_nothing_but_a_label_and_a_feature(spark):
+    source = FeatureSource(sql="SELECT 1 + id % 50 AS los_hours, id % 3 AS beds FROM range(100)")
+    dataset = prepare_dataset(spark, source)
+    assert dataset.feature_names == ["beds"]
+    assert dataset.vectors().where("split = 'val'").count() == 30
+
+
 def test_the_key_must_exist_and_is_no_feature(spark):
     frame = frame_of(spark, "ticket string, los_hours int, x int", [(t, 1, 2) for t in "abcdef"])
     assert build_dataset(frame, "ticket").feature_names == ["x"]

@@ -3,8 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from stayspark.catalog import JOBS
+from stayspark.operators.readings import summarize_window
+from stayspark.presets import VITALS
+from stayspark.sources.tables import catalog_table, read_table
+from tests.odd_tables import HOT_STAY
 from tests.support import AS_IF_LARGE, physical_plan, session_settings
 
 FULL_TEXT = {"spark.sql.maxMetadataStringLength": "2000"}
@@ -34,6 +39,16 @@ def test_the_feature_table_reads_each_large_table_once_and_narrowly(plan_of):
     assert not re.search("Broadcast|Cartesian|Python|SinglePartition", plan)
 
 
+def test_readings_bucketed_by_their_owner_are_not_shuffled(spark, odd_dir, tmp_path):
+    tables = []
+    for name in ("chartevents", "icustays"):
+        rows = read_table(spark, odd_dir, name).where(F.col("icustay_id") > HOT_STAY)
+        rows.write.bucketBy(4, "icustay_id").saveAsTable(name, path=str(tmp_path / name))
+        tables.append(catalog_table(spark, "default", name))
+    with session_settings(spark, AS_IF_LARGE):
+        assert "Exchange" not in physical_plan(summarize_window(*tables, VITALS))
+
+
 def test_all_horizons_come_from_one_scan(plan_of):
     assert len(scans(plan_of("vitals_by_horizon"), "chartevents")) == 1
 
