@@ -57,12 +57,12 @@ def known_codes(entries: DataFrame, dictionary: DataFrame, key: str, code: str)
 
 def irregular_codes(entries: DataFrame, dictionary: DataFrame, key: str, code: str) -> DataFrame:
     """The codes in use that the dictionary does not list exactly once, with entries and keys."""
-    used = entries.groupBy(code).agg(
+    known = _multiplicities(dictionary, code)
+    listed = lookup_join(entries.select(key, code), code, known, how="left")
+    irregular = listed.fillna({"dictionary_rows": 0}).where(F.col("dictionary_rows") != 1)
+    return irregular.groupBy(code, "dictionary_rows").agg(
         F.count("*").alias("n_entries"), F.count_distinct(key).alias("n_keys")
     )
-    listed = used.join(_multiplicities(dictionary, code), code, "left")
-    irregular = listed.fillna({"dictionary_rows": 0}).where(F.col("dictionary_rows") != 1)
-    return irregular.select(code, "dictionary_rows", "n_entries", "n_keys")
 
 
 def _distinct_codes(dictionary: DataFrame, code: str) -> Column:
