@@ -113,5 +113,14 @@ def session_settings(spark: SparkSession, settings: dict):
             spark.conf.set(name, value)
 
 
+def lose_executor_data(spark: SparkSession) -> None:
+    """Forget all shuffle output and cached blocks, as happens when their executor goes away."""
+    context = spark.sparkContext._jsc
+    environment = context.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in list(context.getPersistentRDDs()):
+        environment.blockManager().master().removeRdd(cached, True)
+
+
 def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
