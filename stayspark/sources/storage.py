@@ -1,13 +1,16 @@
 """Paths on shared storage, default folders for output, and keeping intermediate frames."""
 
+import logging
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+logger = logging.getLogger(__name__)
+
 SUCCESS_MARKER = "_SUCCESS"
 
 
@@ -57,6 +60,11 @@ class SharedPath:
         texts = sorted(match.getPath().toString() for match in matches)
         return [SharedPath(self.spark, text) for text in texts]
 
+    def last_match(self, pattern: str) -> "SharedPath | None":
+        """The last path that ``glob`` would give, without fetching the others."""
+        matches = self._system.globStatus((self / pattern)._path)
+        return SharedPath(self.spark, matches[-1].getPath().toString()) if matches else None
+
     def read_bytes(self) -> bytes:
         stream = self._system.open(self._path)
         try:
@@ -68,6 +76,10 @@ class SharedPath:
         """A path below this one that nobody else uses, named ``<prefix>-<random part>``."""
         return OwnPath(self.spark, self / f"{prefix}-{uuid.uuid4().hex}")
 
+    def rename(self, target: "SharedPath") -> bool:
+        """Whether the file system moved this path to the target, or into it if it is a folder."""
+        return self._system.rename(self._path, target._path)
+
     def publish(self, content: bytes) -> "OwnPath":
         """Write a small new file so that it appears whole or not at all. Nothing is replaced."""
         if self.exists():
@@ -78,7 +90,7 @@ class SharedPath:
             stream.write(content)
         finally:
             stream.close()
-        if not self._system.rename(draft._path, self._path):
+        if not draft.rename(self):
             raise OSError(f"Could not publish {self}")
         return OwnPath(self.spark, self)
 
@@ -109,15 +121,20 @@ def shared_root(spark: SparkSession) -> SharedPath:
 
 
 def output_folder(spark: SparkSession, path: object | None, purpose: str) -> SharedPath:
-    """The caller's folder, or else an unused one under the shared root."""
+    """The caller's folder, or else an unused one under the shared root, which is logged."""
     if path is not None:
         return SharedPath(spark, path)
-    return shared_root(spark).new_child(purpose)
+    folder = shared_root(spark).new_child(purpose)
+    logger.warning("No folder was named, so this job saves to %s", folder)
+    return folder
 
 
-def write_table(frame: DataFrame, path: SharedPath) -> DataFrame:
+def write_table(
+    frame: DataFrame, path: SharedPath, options: Mapping[str, str] | None = None
+) -> DataFrame:
     """Write to a new or empty folder, marked once complete, and return a frame that reads it."""
     marked = frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    marked = marked.options(**options or {})
     marked.parquet(str(path), mode="append" if path.is_unused() else "error")
     return frame.sparkSession.read.schema(frame.schema).parquet(str(path))
 
