@@ -1,16 +1,21 @@
 """Joining many fact rows to a lookup table when a few keys may hold most of the facts."""
 
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from functools import cache
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from stayspark.functions.columns import column
+from stayspark.operators.key_ranges import covering_filter
 from stayspark.operators.sizing import (
     estimated_bytes,
     fits_broadcast,
     fits_hash_join,
+    is_file_scan,
     shuffle_partitions,
 )
 
@@ -18,6 +23,9 @@ from stayspark.operators.sizing import (
 PIECES_PER_PARTITION = 4
 # Hot keys are found in a sample that stands for about this much input per piece.
 SAMPLE_BYTES_PER_PIECE = 2048
+# A session remembers the hot keys of this many frames, so that a table is searched only once.
+REMEMBERED_FRAMES = 64
+_searched = WeakKeyDictionary()
 
 
 def lookup_join(
@@ -56,9 +64,10 @@ def lookup_join(
     pieces = pieces_per_key(keys)
     if pieces is None:
         return _join_each(facts, lookups, [key], how)
-    # A retried task draws the same salts. The partition number separates identical rows.
-    draw = F.xxhash64(F.spark_partition_id(), *map(column, facts.columns))
-    salted = facts.withColumn("_salt", F.pmod(draw, pieces).cast("int"))
+    # A retried task draws the same salts. Where a row comes from separates it from its copies.
+    draw = F.xxhash64(*_origin(facts), *map(column, facts.columns))
+    salt = F.when(pieces > 1, F.pmod(draw, pieces).cast("int")).otherwise(0)
+    salted = facts.withColumn("_salt", salt)
     every_salt = F.explode(F.sequence(F.lit(0), pieces - 1))
     repeated = (lookup.withColumn("_salt", every_salt) for lookup in lookups)
     return _join_each(salted, repeated, [key, "_salt"], how).drop("_salt")
@@ -70,14 +79,29 @@ def restrict(facts: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
 
 
 def prune(facts: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
-    """``restrict`` where that saves a shuffle, for facts that are joined to ``wanted`` later on.
+    """At least the facts whose key is in ``wanted``, for facts that are joined to it later on.
 
-    That is so for many facts and few wanted keys. Otherwise all the facts are returned.
+    Nothing is shuffled. Many facts are filtered by the ranges of the wanted keys, and by the keys
+    themselves if those can be broadcast. Few facts are returned as they are.
     """
+    return pruner(key, wanted)(facts)
+
+
+def pruner(key: str, wanted: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """``prune`` for several frames, which looks at the wanted keys only once."""
     keys = wanted.select(key)
-    if fits_broadcast(facts) or not fits_broadcast(keys):
+    covering = cache(lambda: covering_filter(keys, key))
+
+    def cut_down(facts: DataFrame) -> DataFrame:
+        if fits_broadcast(facts):
+            return facts
+        if isinstance(keys.schema[key].dataType, IntegralType):
+            facts = facts.where(covering())
+        if fits_broadcast(keys):
+            facts = facts.join(F.broadcast(keys), key, "semi").select(*map(column, facts.columns))
         return facts
-    return facts.join(F.broadcast(keys), key, "semi")
+
+    return cut_down
 
 
 def crowded_keys(frame: DataFrame, key: str, limit: int) -> DataFrame:
@@ -92,9 +116,22 @@ def pieces_per_key(keys: DataFrame) -> Column | None:
     There are fewer hot values than ``PIECES_PER_PARTITION`` times the number of shuffle partitions.
     They become part of the expression, so both sides of a join and all retried tasks agree on them.
     """
-    n_pieces = PIECES_PER_PARTITION * shuffle_partitions(keys.sparkSession)
+    spark, fingerprint = keys.sparkSession, F.xxhash64(*map(column, keys.columns))
+    n_pieces = PIECES_PER_PARTITION * shuffle_partitions(spark)
+    remembered = _searched.setdefault(spark, {})
+    identity = keys.semanticHash(), estimated_bytes(keys), n_pieces
+    if (by_pieces := remembered.get(identity)) is None:
+        if len(remembered) >= REMEMBERED_FRAMES:
+            remembered.clear()
+        by_pieces = remembered[identity] = _find_hot_values(keys, fingerprint, n_pieces)
+    if not by_pieces:
+        return None
+    cuts = (F.when(fingerprint.isin(values), pieces) for pieces, values in by_pieces.items())
+    return F.coalesce(*cuts, F.lit(1))
+
+
+def _find_hot_values(keys: DataFrame, fingerprint: Column, n_pieces: int) -> dict[int, list[int]]:
     share = SAMPLE_BYTES_PER_PIECE * n_pieces / max(1, estimated_bytes(keys))
-    fingerprint = F.xxhash64(*map(column, keys.columns))
     counts = keys.sample(fraction=min(1.0, max(1e-7, share)), seed=0).rollup(fingerprint).count()
     # The rollup's grand total is the largest count, so it leads the list.
     largest = counts.orderBy(F.desc("count")).limit(n_pieces + 1).collect()
@@ -103,10 +140,15 @@ def pieces_per_key(keys: DataFrame) -> Column | None:
         even_shares = size * n_pieces // largest[0]["count"]
         if value is not None and even_shares:
             by_pieces[2 ** even_shares.bit_length()].append(value)
-    if not by_pieces:
-        return None
-    cuts = (F.when(fingerprint.isin(values), pieces) for pieces, values in by_pieces.items())
-    return F.coalesce(*cuts, F.lit(1))
+    return by_pieces
+
+
+def _origin(facts: DataFrame) -> list[Column]:
+    """The file block of each row, or else its partition, across which no filter is pushed down."""
+    if not is_file_scan(facts):
+        return [F.spark_partition_id()]
+    file = facts.metadataColumn("_metadata")
+    return [file["file_path"], file["file_block_start"]]
 
 
 def _join_each(

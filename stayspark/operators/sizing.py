@@ -26,6 +26,14 @@ def fits_hash_join(frame: DataFrame) -> bool:
     return estimated_bytes(frame) <= HASHED_BYTES_PER_TASK * shuffle_partitions(frame.sparkSession)
 
 
+def is_file_scan(frame: DataFrame) -> bool:
+    """Whether a frame only filters and projects the rows of files, which then know their origin."""
+    plan = top = frame._jdf.queryExecution().withCachedData()
+    while plan.nodeName() in ("Project", "Filter", "SubqueryAlias"):
+        plan = plan.child()
+    return plan.nodeName() == "LogicalRelation" and not top.metadataOutput().isEmpty()
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

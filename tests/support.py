@@ -2,6 +2,7 @@
 
 import math
 import os
+import uuid
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -122,5 +123,22 @@ def lose_executor_data(spark: SparkSession) -> None:
         environment.blockManager().master().removeRdd(cached, True)
 
 
+@contextmanager
+def rows_moved(spark: SparkSession):
+    """Yield a dictionary that afterwards holds the rows that the block has read and shuffled."""
+    context, group, moved = spark.sparkContext, uuid.uuid4().hex, {}
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield moved
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = list(map(store.lastStageAttempt, {stage for job in jobs for stage in job.stageIds}))
+    moved["read"] = sum(stage.inputRecords() for stage in stages)
+    moved["shuffled"] = sum(stage.shuffleWriteRecords() for stage in stages)
+
+
 def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()

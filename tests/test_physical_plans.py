@@ -39,6 +39,13 @@ def test_the_feature_table_reads_each_large_table_once_and_narrowly(plan_of):
     assert not re.search("Broadcast|Cartesian|Python|SinglePartition", plan)
 
 
+def test_a_filter_on_the_key_reaches_the_scan_of_a_salted_join(spark, odd_dir):
+    with session_settings(spark, AS_IF_LARGE | FULL_TEXT):
+        plan = physical_plan(JOBS["vitals_summary"](spark, odd_dir).where("icustay_id = 5"))
+    assert "_salt" in plan
+    assert "EqualTo(icustay_id,5)" in scans(plan, "chartevents")[0]
+
+
 def test_readings_bucketed_by_their_owner_are_not_shuffled(spark, odd_dir, tmp_path):
     tables = []
     for name in ("chartevents", "icustays"):
