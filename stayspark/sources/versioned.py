@@ -6,16 +6,20 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayspark.operators.joins import lookup_join, prune
+from stayspark.operators.joins import lookup_join, pruner
 from stayspark.sources.storage import OwnPath, SharedPath, is_complete, write_table
 
-CHANGES, SNAPSHOT = "changes", "snapshot"
+CHANGES, MERGED = "changes", "merged"
 VERSION = "_version"
+# A scan skips the pages of a sorted file that hold no wanted key, so pages are kept small.
+_SMALL_PAGES = {"parquet.page.row.count.limit": "1000"}
 
 
 class _Part(NamedTuple):
+    """A folder that stands for the commits from ``first`` through ``version``."""
+
+    first: int
     version: int
-    kind: str
     path: SharedPath
 
 
@@ -27,20 +31,29 @@ class VersionedTable:
     only once Spark has marked it complete, so a stop leaves the old table or the new one, and
     committing a number again does nothing, which makes replays harmless.
 
-    A commit writes only its own rows. Every ``snapshot_every`` commits the merged table is written
-    too, so a read opens a bounded number of folders. The writer then removes those of its own
-    folders that lie before the previous snapshot, which leaves readers time to finish. Folders from
-    earlier processes are never touched. One writer at a time.
+    Files are sorted by ``found_by``, or else by the key, so a read of some values of that column
+    skips the others. A commit writes only its own rows. When the newest ``fan_in`` folders span
+    about equally many commits they are merged into one, so both the number of folders and the
+    rewrites of a row grow with the logarithm of the commits. A merge removes those of the writer's
+    own folders that an earlier merge made needless, which leaves readers time to finish. Folders
+    from earlier processes are never touched. One writer at a time.
     """
 
-    snapshot_every = 16
+    fan_in = 8
 
-    def __init__(self, path: SharedPath, key: Sequence[str] = (), unique: bool = True):
+    def __init__(
+        self,
+        path: SharedPath,
+        key: Sequence[str] = (),
+        unique: bool = True,
+        found_by: str | None = None,
+    ):
         self.path = path
         self.key = list(key)
         self.unique = unique
+        self._order = [found_by] if found_by else self.key
         self._schema = None
-        self._written: list[tuple[int, OwnPath]] = []
+        self._written: list[OwnPath] = []
 
     def last_version(self) -> int:
         """The number of the newest commit, or -1 if there is none."""
@@ -51,24 +64,35 @@ class VersionedTable:
         version: int,
         rows: DataFrame,
         retain: Callable[[DataFrame], DataFrame] = lambda table: table,
+        anew: bool = False,
     ) -> DataFrame:
         """Store ``rows`` as commit ``version`` unless it exists, and return that commit's rows.
 
-        ``retain`` can leave rows that are no longer needed out of a snapshot.
+        ``retain`` can leave appended rows that are no longer needed out of a merge. A commit made
+        ``anew`` replaces the whole table.
         """
         parts = self._live_parts()
         if parts and version <= parts[-1].version:
-            return self._committed(version)
-        stored = self._write(version, CHANGES, rows)
-        if len(parts) >= self.snapshot_every:
-            self._write(version, SNAPSHOT, retain(self.read()).hint("rebalance"))
-            self._remove_own_folders(before=parts[0].version)
+            return self.committed(version)
+        stored = self._write(0 if anew else version, version, CHANGES, rows)
+        if len(due := self._due_for_merging()) > 1:
+            self._remove_own_folders(keep=[*parts, *due])
+            merged = retain(self._merge(due))
+            ranged = merged.repartitionByRange(*self._order, F.xxhash64(*merged.columns))
+            self._write(due[0].first, version, MERGED, ranged)
         return stored
 
+    def committed(self, version: int) -> DataFrame:
+        """The rows that a commit has stored."""
+        folders = list(filter(is_complete, self.path.glob(f"{version:012d}-{CHANGES}-*")))
+        if not folders:
+            raise ValueError(f"{self.path} is already past version {version}")
+        return self._scan([_Part(version, version, folders[-1])]).drop(VERSION)
+
     def read(self, wanted: DataFrame | None = None) -> DataFrame:
         """The table after its newest commit.
 
-        If only the keys in ``wanted`` matter, others may be left out before anything is shuffled.
+        If only the rows that match ``wanted`` matter, others may be left out as they are scanned.
         """
         parts = self._live_parts()
         if not parts:
@@ -80,15 +104,13 @@ class VersionedTable:
         parts = self._live_parts(before=version)
         return self._merge(parts, wanted) if parts else None
 
-    def _merge(self, parts: list[_Part], wanted: DataFrame | None) -> DataFrame:
-        def scan(some: list[_Part]) -> DataFrame:
-            rows = self._scan(some)
-            return rows if wanted is None else prune(rows, self.key[0], wanted)
-
+    def _merge(self, parts: list[_Part], wanted: DataFrame | None = None) -> DataFrame:
+        cut_down = (lambda rows: rows) if wanted is None else pruner(self._order[0], wanted)
         if len(parts) == 1 or not self.key:
-            return scan(parts).drop(VERSION)
+            return cut_down(self._scan(parts)).drop(VERSION)
         key = F.col(self.key[0]) if len(self.key) == 1 else F.struct(*self.key)
-        base, changes = (scan(some).withColumn("_key", key) for some in (parts[:1], parts[1:]))
+        scans = (cut_down(self._scan(some)) for some in (parts[:1], parts[1:]))
+        base, changes = (rows.withColumn("_key", key) for rows in scans)
         newest = changes.groupBy("_key").agg(F.max(VERSION).alias("_newest"))
 
         def join_newest(rows: DataFrame, how: str) -> DataFrame:
@@ -98,38 +120,42 @@ class VersionedTable:
 
         if len(parts) > 2:
             changes = join_newest(changes, "inner").where(F.col(VERSION) == F.col("_newest"))
-        columns = base.drop("_key", VERSION).columns
+        columns = [name for name in self._schema.names if name != VERSION]
         return join_newest(base, "anti").select(columns).unionByName(changes.select(columns))
 
     def _live_parts(self, before: int | None = None) -> list[_Part]:
-        """The complete folders from the newest snapshot on, in order, one per version."""
+        """The complete folders that no later one stands for, in order."""
         parts = []
-        for folder in reversed(self.path.glob("[0-9]*-*-*")):
-            number, kind, _ = folder.name.split("-")
-            if (before is None or int(number) < before) and is_complete(folder):
-                before = int(number)
-                parts.append(_Part(before, kind, folder))
-                if kind == SNAPSHOT:
-                    break
+        for folder in reversed(self.path.glob("[0-9]*-*-*-*")):
+            version, _, first, _ = folder.name.split("-")
+            if (before is None or int(version) < before) and is_complete(folder):
+                before = int(first)
+                parts.append(_Part(before, int(version), folder))
         return parts[::-1]
 
-    def _committed(self, version: int) -> DataFrame:
-        folders = list(filter(is_complete, self.path.glob(f"{version:012d}-{CHANGES}-*")))
-        if not folders:
-            raise ValueError(f"{self.path} is already past version {version}")
-        return self._scan([_Part(version, CHANGES, folders[-1])]).drop(VERSION)
-
-    def _write(self, version: int, kind: str, rows: DataFrame) -> DataFrame:
-        numbered = rows.withColumn(VERSION, F.lit(version).cast("long"))
+    def _due_for_merging(self) -> list[_Part]:
+        """The newest folders that together span ``fan_in`` times the commits of their oldest."""
+        parts = self._live_parts()
+        end = parts[-1].version + 1
+        for place, part in enumerate(parts):
+            if end - part.first >= self.fan_in * (part.version + 1 - part.first):
+                return parts[place:]
+        return []
+
+    def _write(self, first: int, version: int, kind: str, rows: DataFrame) -> DataFrame:
+        ordered = rows.sortWithinPartitions(*self._order) if self._order else rows
+        numbered = ordered.withColumn(VERSION, F.lit(version).cast("long"))
         self._schema = numbered.schema
-        folder = self.path.new_child(f"{version:012d}-{kind}")
-        self._written.append((version, folder))
-        return write_table(numbered, folder).drop(VERSION)
-
-    def _remove_own_folders(self, before: int) -> None:
-        while self._written and self._written[0][0] < before:
-            _, folder = self._written.pop(0)
-            folder.remove()
+        folder = self.path.new_child(f"{version:012d}-{kind}-{first}")
+        self._written.append(folder)
+        return write_table(numbered, folder, _SMALL_PAGES).drop(VERSION)
+
+    def _remove_own_folders(self, keep: list[_Part]) -> None:
+        needed = {part.path.name for part in keep}
+        for folder in self._written:
+            if folder.name not in needed:
+                folder.remove()
+        self._written = [folder for folder in self._written if folder.name in needed]
 
     def _scan(self, parts: list[_Part]) -> DataFrame:
         spark, paths = self.path.spark, [str(part.path) for part in parts]

@@ -10,16 +10,16 @@ def entries(spark, *rows):
     return frame_of(spark, "name string, amount int", rows)
 
 
-def test_a_commit_replaces_all_rows_of_its_keys_across_snapshots(spark, folder):
+def test_a_commit_replaces_all_rows_of_its_keys_across_merges(spark, folder):
     table = VersionedTable(folder, key=["name"], unique=False)
-    table.snapshot_every = 3
+    table.fan_in = 4
     commits = [[("a", 1), ("a", 2), ("b", 1)], [("c", 1)], [("a", 3), ("c", 2)], [], [("b", 2)]]
     expected = []
     for version, rows in enumerate(commits):
         table.commit(version, entries(spark, *rows))
         expected = [row for row in expected if row[0] not in dict(rows)] + rows
         assert_same_rows(table.read(), expected)
-    assert len(folder.glob("*-snapshot-*")) == 1
+    assert len(folder.glob("*-merged-*")) == 1
     assert_same_rows(VersionedTable(folder, key=["name"]).read(), expected)
     assert_same_rows(table.read_before(2), commits[0] + commits[1])
 
@@ -34,7 +34,7 @@ def test_a_large_table_is_cut_down_to_the_wanted_keys(spark, folder):
 
 def test_a_replayed_commit_changes_nothing_and_returns_the_stored_rows(spark, folder):
     table = VersionedTable(folder)
-    table.snapshot_every = 1
+    table.fan_in = 2
     table.commit(0, entries(spark, ("a", 1)))
     table.commit(2, entries(spark, ("a", 2)))
     assert rows_of(table.commit(2, entries(spark, ("a", 3)))) == [("a", 2)]
@@ -57,16 +57,33 @@ def test_a_stopped_commit_leaves_the_old_table(spark, folder):
 def test_a_writer_removes_only_its_own_outdated_folders(spark, folder):
     VersionedTable(folder).commit(0, entries(spark, ("a", 0)))
     table = VersionedTable(folder)
-    table.snapshot_every = 1
+    table.fan_in = 2
     for version in (1, 2, 3):
         table.commit(version, entries(spark, ("a", version)))
-    assert {int(part.name.split("-")[0]) for part in folder.glob("*")} == {0, 2, 3}
+    assert {int(part.name.split("-")[0]) for part in folder.glob("*-changes-*")} == {0, 2, 3}
     assert rows_of(table.read_before(3)) == [("a", 0), ("a", 1), ("a", 2)]
 
 
-def test_a_snapshot_can_leave_rows_behind(spark, folder):
+def test_a_merge_can_leave_rows_behind(spark, folder):
     table = VersionedTable(folder)
-    table.snapshot_every = 1
+    table.fan_in = 2
     table.commit(0, entries(spark, ("a", 1)))
     table.commit(1, entries(spark, ("b", 2)), retain=lambda rows: rows.where("amount > 1"))
     assert rows_of(table.read()) == [("b", 2)]
+
+
+def test_a_merge_leaves_larger_folders_alone(spark, folder):
+    table = VersionedTable(folder, key=["name"])
+    table.fan_in = 2
+    for version in range(6):
+        table.commit(version, entries(spark, ("a", version), (str(version), 0)))
+    merged = [spark.read.parquet(str(part)).count() for part in folder.glob("*-merged-*")]
+    assert merged == [5, 3]
+    assert_same_rows(table.read(), [("a", 5), *((str(version), 0) for version in range(6))])
+
+
+def test_a_commit_made_anew_replaces_the_table(spark, folder):
+    table = VersionedTable(folder)
+    table.commit(0, entries(spark, ("a", 1)))
+    table.commit(3, entries(spark, ("b", 2)), anew=True)
+    assert rows_of(table.read()) == [("b", 2)]
