@@ -12,7 +12,7 @@ from numbers import Real
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType, StructField
+from pyspark.sql.types import BooleanType, NumericType, StringType, StructField
 
 from stayspark.functions.columns import as_number, column, has_number, or_unknown
 from stayspark.operators.quantiles import exact_medians
@@ -25,8 +25,8 @@ class CleaningRules:
     """Which rows are kept, which columns are features, and how gaps in numbers are filled.
 
     Rows with a label above ``max_label`` are dropped, not clipped; None keeps them. ``ids`` and
-    ``not_features`` never enter a model, and a frame need not have them. Encoding fails beyond
-    ``max_indicators``, which usually means that free text was taken for a category.
+    ``not_features`` never enter a model, and a frame need not have them. Set ``max_indicators`` to
+    have encoding fail early where free text was taken for a category.
     """
 
     label: str = "los_hours"
@@ -34,7 +34,7 @@ class CleaningRules:
     numeric_fill: str = "median"
     ids: Sequence[str] = ("icustay_id", "subject_id", "hadm_id")
     not_features: Sequence[str] = ("intime", "outtime")
-    max_indicators: int = 20_000
+    max_indicators: int | None = None
 
     def __post_init__(self):
         if self.numeric_fill not in ("median", "mean"):
@@ -77,7 +77,8 @@ DEFAULT_RULES = CleaningRules()
 class Cleaner:
     """What cleaning has learned: the feature columns in order, their fills and their categories.
 
-    A fill is None for a column that had no value at all.
+    A fill is None for a column that had no value at all. That of a flag serves only the input
+    vector, where the flag is a number; a cleaned frame keeps its flags as they are.
     """
 
     rules: CleaningRules
@@ -147,7 +148,7 @@ class Cleaner:
 
     def _filled(self, field: StructField) -> Column:
         value = column(field.name)
-        if field.name in self.fills:
+        if field.name in self.fills and not isinstance(field.dataType, BooleanType):
             return F.coalesce(as_number(value), F.lit(self.fills[field.name])).alias(field.name)
         if self.rules.role(field) == "categorical":
             return or_unknown(value).alias(field.name)
@@ -162,8 +163,10 @@ def fit_cleaner(
     The frame is scanned several times, so materialize one that is costly to compute.
     """
     kept = rules.keep(frame)
-    numeric = rules.columns(frame, "numeric")
-    categorical = rules.columns(frame, "categorical") if one_hot else []
+    numeric, categorical = rules.columns(frame, "numeric"), []
+    if one_hot:
+        numeric += [name for name, kind in frame.dtypes if kind == "boolean"]
+        categorical = rules.columns(frame, "categorical")
     fills, categories = in_parallel(
         frame.sparkSession,
         [
@@ -191,13 +194,13 @@ def category_counts(frame: DataFrame, names: Sequence[str]) -> DataFrame:
     return stacked.groupBy("column_no", "category").agg(F.count("*").alias("n_rows"))
 
 
-def _categories(frame: DataFrame, names: Sequence[str], limit: int) -> dict[str, list[str]]:
-    """Each column's values in code point order, fetched only if they are within the limit."""
+def _categories(frame: DataFrame, names: Sequence[str], limit: int | None) -> dict[str, list[str]]:
+    """Each column's values in code point order. They are fetched because each gets its weights."""
     if not names:
         return {}
     values = category_counts(frame, names).select("column_no", "category")
-    found = values.limit(limit + 1).collect()
-    if len(found) > limit:
+    found = (values if limit is None else values.limit(limit + 1)).collect()
+    if limit is not None and len(found) > limit:
         widest, size = values.groupBy("column_no").count().orderBy(F.desc("count")).first()
         raise ValueError(
             f"Encoding needs more than {limit} indicators; {names[widest]!r} has {size} values. "

@@ -1,5 +1,6 @@
 """Turning the columns of a frame into the input vector of a network."""
 
+import zlib
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -54,9 +55,21 @@ def filled_number(entry: ModelInput) -> Column:
 
 
 def category_place(name: str, categories: Sequence[str]) -> Column:
-    """The place, from 1, of a text column's value among the categories; 0 for any other value."""
-    listed = array_literal(categories, "string")
-    return F.array_position(listed, or_unknown(column(name))).cast("int")
+    """The place, from 1, of a text column's value among the categories; 0 for any other value.
+
+    The categories form a constant hash table, so a lookup takes the same time however many they
+    are. Unlike a join, it is an expression that also serves streams.
+    """
+    n_buckets = len(categories) // 2 + 1
+    names, places = [[] for _ in range(n_buckets)], [[0] for _ in range(n_buckets)]
+    for place, category in enumerate(categories, start=1):
+        number = zlib.crc32(category.encode()) % n_buckets
+        names[number].append(category)
+        places[number].append(place)
+    value = or_unknown(column(name))
+    bucket = (F.crc32(value) % n_buckets).cast("int")
+    found = F.array_position(array_literal(names, "array<string>")[bucket], value).cast("int")
+    return array_literal(places, "array<int>")[bucket][found]
 
 
 def check_columns(frame: DataFrame, inputs: Sequence[ModelInput]) -> None:

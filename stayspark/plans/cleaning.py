@@ -13,6 +13,7 @@ from stayspark.operators.cleaning import (
     fit_cleaner,
 )
 from stayspark.operators.profiles import aggregate_to_rows, count_missing
+from stayspark.operators.vectors import category_place
 from stayspark.plans.inputs import KEY, saved_frame, usable_saved_rows
 from stayspark.sources.storage import output_folder, write_table
 from stayspark.workflow import FeatureSource
@@ -62,23 +63,20 @@ def encoded_stay_features(
     """
     frame = FeatureSource(tables_dir).load(spark)
     cleaner = fit_cleaner(frame)
-    folder = output_folder(spark, output_dir, "encoded-features")
-    wide = write_table(cleaner.encode(cleaner.clean(frame)), folder)
-
-    indicators = cleaner.indicator_columns(frame.columns)
-    n_plain = len(cleaner.features) - len(cleaner.categories)
-    flags = F.array(*map(column, indicators)).cast("array<boolean>")
-    sources = array_literal((entry.source_column for entry in indicators.values()), "string")
-    names = array_literal((entry.name for entry in indicators.values()), "string")
-    place = F.col("place")
-    true_ones = wide.select(KEY, F.posexplode(flags).alias("place", "is_set")).where("is_set")
-    return true_ones.select(
-        KEY,
-        sources[place].alias("source_column"),
-        names[place].alias("feature_name"),
-        (place + n_plain).alias("feature_no"),
-        F.lit(n_plain + len(indicators)).alias("n_features"),
-    )
+    cleaned = cleaner.clean(frame)
+    write_table(cleaner.encode(cleaned), output_folder(spark, output_dir, "encoded-features"))
+
+    true_ones, n_features = [], len(cleaner.features) - len(cleaner.categories)
+    for name, categories in cleaner.categories.items():
+        true_ones.append(
+            F.struct(
+                F.lit(name).alias("source_column"),
+                F.concat(F.lit(f"{name}_"), column(name)).alias("feature_name"),
+                (category_place(name, categories) + (n_features - 1)).alias("feature_no"),
+            )
+        )
+        n_features += len(categories)
+    return cleaned.select(KEY, F.inline(F.array(*true_ones)), F.lit(n_features).alias("n_features"))
 
 
 def frame_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
