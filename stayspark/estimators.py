@@ -38,6 +38,8 @@ _TRAINING_FIELDS = {
     "batchSize": "batch_size",
     "epochs": "epochs",
     "patience": "patience",
+    "shardRows": "shard_rows",
+    "batchesPerMerge": "batches_per_merge",
     "seed": "seed",
 }
 _NETWORK_FILE = "network.parquet"
@@ -115,6 +117,8 @@ class NetworkRegressor(Estimator, _CleaningParams, HasPredictionCol, HasSeed):
     batchSize = _param("batchSize", "the rows behind each update")
     epochs = _param("epochs", "the most passes over the training rows")
     patience = _param("patience", "epochs without improvement that end the run; None for no limit")
+    shardRows = _param("shardRows", "the training rows of each parallel shard")
+    batchesPerMerge = _param("batchesPerMerge", "the most batches that a shard takes by itself")
     runsDir = _param("runsDir", "the folder in which each fit leaves its history and models")
 
     def __init__(self, **params):

@@ -70,7 +70,8 @@ def reliance_on_inputs(frame: DataFrame, model: Model, label: str) -> DataFrame:
     """The model's RMSE as it is, and with each ``source_column`` in turn missing from every row.
 
     Each row is read and packed once. The task then withholds one column at a time, and predicts
-    again for just the rows that this changes. A column that has no fill value is not listed.
+    again for just the rows that this changes. For a column that has no fill value, and so
+    cannot be missing, the measure is null.
     """
     packing = Packing(model.inputs)
     packed = packing.pack(frame, "double")
@@ -93,8 +94,10 @@ def reliance_on_inputs(frame: DataFrame, model: Model, label: str) -> DataFrame:
     full, *withheld = (
         losses.rmse(F.col("predictions")[place] - F.col("label")) for place in range(1 + len(masks))
     )
+    without = dict.fromkeys(packing.source_columns, F.lit(None).cast("double"))
+    without.update(zip(columns, withheld, strict=True))
     measures = {
         name: {"n_rows": F.count("*"), "rmse_full": full, "rmse_withheld": rmse}
-        for name, rmse in zip(columns, withheld, strict=True)
+        for name, rmse in without.items()
     }
     return aggregate_to_rows(outcomes, "source_column", measures)

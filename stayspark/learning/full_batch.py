@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from stayspark.functions.columns import column
 from stayspark.functions.losses import loss_name
 from stayspark.learning.model import Model
-from stayspark.learning.network import BLOCK_ROWS, AdamW, Network
+from stayspark.learning.network import BLOCK_ROWS, AdamW, Network, Vectors
 from stayspark.learning.packing import Packing, Unpacker, as_matrix
 from stayspark.learning.shards import Rows, Shard, Shards, Totals
 from stayspark.operators.datasets import Dataset
@@ -21,11 +21,11 @@ from stayspark.operators.splits import TRAIN
 
 # Gradients below this size are rounding noise, and are reported as zero.
 NEGLIGIBLE_GRADIENT = 1e-9
-# The normal equations hold the square of this many numbers, whatever the number of rows.
-MAX_LINEAR_FEATURES = 2048
+# The rows that one task adds up. Only the rounding of the sums depends on it.
+SHARD_ROWS = 2**15
 
 # A function from input vectors and their labels to a vector of sums over those rows.
-RowSums = Callable[[np.ndarray, np.ndarray], np.ndarray]
+RowSums = Callable[[Vectors, np.ndarray], np.ndarray]
 
 
 def gradient_table(dataset: Dataset, network: Network, losses: Sequence[str]) -> DataFrame:
@@ -36,7 +36,7 @@ def gradient_table(dataset: Dataset, network: Network, losses: Sequence[str]) ->
     network = network.astype(np.float64)
     losses = [loss_name(name) for name in losses]
 
-    def gradients(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    def gradients(features: Vectors, labels: np.ndarray) -> np.ndarray:
         means = [network.gradient(features, labels, loss)[1] for loss in losses]
         return np.concatenate(means) * len(labels)
 
@@ -60,8 +60,7 @@ def refine(
     """
     optimizer = AdamW.fresh(model.network, np.float64)
     trace = []
-    cores = dataset.frame.sparkSession.sparkContext.defaultParallelism
-    with Shards(dataset, enough=cores, element_type="double") as shards:
+    with Shards(dataset, SHARD_ROWS, element_type="double") as shards:
         if not shards.n_train:
             raise ValueError("There are no training rows")
         unpack = shards.packing.unpacker()
@@ -77,35 +76,6 @@ def refine(
     return refined, dataset.frame.sparkSession.createDataFrame(table)
 
 
-def least_squares(dataset: Dataset, name: str) -> Model:
-    """The network without hidden layers that has the least squared error on the training rows.
-
-    One pass gathers the covariances, and only their small system is solved. Since each column's
-    indicators add up to one, many solutions fit equally; the one with the smallest standardized
-    weights is taken, so that an unseen category predicts like an ordinary one.
-    """
-    width = len(dataset.inputs)
-    if width > MAX_LINEAR_FEATURES:
-        raise ValueError(f"Beyond {MAX_LINEAR_FEATURES} features, train with no hidden layers")
-    # Measuring from the fills, which are typical values, keeps the sums of squares accurate.
-    origin = np.array([entry.fill_value or 0.0 for entry in dataset.inputs])
-
-    def products(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
-        terms = np.column_stack([features - origin, labels, np.ones_like(labels)])
-        return (terms.T @ terms).ravel()
-
-    found = _row_means(dataset, products).toArrow().sort_by("place")
-    moments = found["mean"].to_numpy().reshape(width + 2, width + 2)
-    means = moments[-1, :-1]
-    covariance = moments[:-1, :-1] - np.outer(means, means)
-    variance = covariance.diagonal()[:-1]
-    scale = np.sqrt(np.where(variance > 0, variance, 1.0))
-    correlation = covariance[:-1, :-1] / np.outer(scale, scale)
-    weights = np.linalg.lstsq(correlation, covariance[:-1, -1] / scale, rcond=1e-10)[0] / scale
-    bias = means[-1] - weights @ (means[:-1] + origin)
-    return Model(name, dataset.name, dataset.inputs, Network((width, 1), np.append(weights, bias)))
-
-
 def _row_means(dataset: Dataset, add_up: RowSums) -> DataFrame:
     """The ``mean`` over the training rows at each ``place`` of a vector of sums, from one scan."""
     training = dataset.frame.where(dataset.side == TRAIN)
@@ -135,7 +105,7 @@ def _in_blocks(add_up: RowSums, unpack: Unpacker, rows: Rows) -> np.ndarray:
 
 
 def _shard_gradient(network: Network, unpack: Unpacker, shard: Shard) -> Totals:
-    def loss_and_gradient(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    def loss_and_gradient(features: Vectors, labels: np.ndarray) -> np.ndarray:
         loss, gradient = network.gradient(features, labels, "mse")
         return np.append(loss, gradient * len(labels))
 

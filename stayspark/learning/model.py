@@ -1,7 +1,10 @@
 """A network together with the recipe for its inputs: all that is needed to score a frame."""
 
 import io
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -12,10 +15,10 @@ from pyspark.sql import functions as F
 from stayspark.learning.network import Network
 from stayspark.learning.packing import Packing, as_matrix
 from stayspark.operators.vectors import ModelInput
-from stayspark.sources.storage import SharedPath
+from stayspark.sources.storage import SharedPath, materialize
 
 # Models are fetched and sent to every task, so only so many are applied in one job.
-MAX_MODELS = 64
+MODELS_PER_JOB = 32
 
 _INPUT = pa.struct(
     {"source_column": pa.string(), "category": pa.string(), "fill_value": pa.float64()}
@@ -85,12 +88,22 @@ def model_named(saved_models: DataFrame, name: str) -> Model:
     return found[0]
 
 
-def models_for(saved_models: DataFrame, frame_name: str) -> list[Model]:
-    """All saved models that score frames of this kind, in name order."""
-    found = saved_models.where(F.col("frame_name") == frame_name).limit(MAX_MODELS + 1).toArrow()
-    if len(found) > MAX_MODELS:
-        raise ValueError(f"More than {MAX_MODELS} models score {frame_name!r}; choose among them")
-    return sorted(_from_arrow(found), key=lambda model: model.name)
+def with_each_model(
+    saved_models: DataFrame, frame_name: str, apply: Callable[[list[Model]], DataFrame]
+) -> DataFrame:
+    """The union of ``apply`` over groups of all saved models that score frames of this kind.
+
+    A group's result is stored before the next group is fetched, so any number of models fits.
+    """
+    fitting = saved_models.where(F.col("frame_name") == frame_name)
+    names = sorted({name for (name,) in fitting.select("model_name").collect()})
+
+    def result_of(group: tuple[str, ...]) -> DataFrame:
+        return apply(_from_arrow(fitting.where(F.col("model_name").isin(*group)).toArrow()))
+
+    *earlier, last = list(batched(names, MODELS_PER_JOB)) or [()]
+    stored = [materialize(result_of(group)) for group in earlier]
+    return reduce(lambda left, right: left.union(right), stored, result_of(last))
 
 
 def _from_arrow(rows: pa.Table) -> list[Model]:

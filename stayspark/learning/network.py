@@ -4,11 +4,10 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 
-# Weights are sent to every task, so their number is bounded: 16 MB in single precision.
-MAX_PARAMETERS = 4_000_000
 # Rows are multiplied in blocks that stay within the processor's cache.
 BLOCK_ROWS = 512
 # The usual AdamW constants.
@@ -46,6 +45,31 @@ def _gate(units: np.ndarray, dropout: float, generator: np.random.Generator | No
     return gate
 
 
+class Vectors(NamedTuple):
+    """A block of input vectors without the indicators that none of them sets.
+
+    ``values[row, n]`` is the input at ``places[n]``. The first layer gathers the weights of just
+    these inputs, so its work does not grow with the number of categories.
+    """
+
+    values: np.ndarray
+    places: np.ndarray
+
+    @classmethod
+    def of(cls, features: "Vectors | np.ndarray") -> "Vectors":
+        is_plain = isinstance(features, np.ndarray)
+        return cls(features, np.arange(features.shape[1])) if is_plain else features
+
+    def weighted(self, weights: np.ndarray) -> np.ndarray:
+        """Each unit's weighted sum of each row's inputs."""
+        return weights.take(self.places, axis=1) @ self.values.T
+
+    def weight_slopes(self, slopes: np.ndarray, out: np.ndarray) -> None:
+        """From the slopes of the weighted sums, by unit and row, to those of the weights."""
+        out[:] = 0
+        out[:, self.places] = slopes @ self.values
+
+
 @dataclass(frozen=True, eq=False)
 class Network:
     """Fully connected layers of the given ``widths``, from the input to a single output.
@@ -57,10 +81,6 @@ class Network:
     widths: tuple[int, ...]
     parameters: np.ndarray
 
-    def __post_init__(self):
-        if self.parameters.size > MAX_PARAMETERS:
-            raise ValueError(f"A network may have at most {MAX_PARAMETERS} parameters")
-
     @classmethod
     def random(cls, widths: Sequence[int], seed: int) -> "Network":
         """A start with each layer's parameters uniform within 1 / sqrt(its inputs) of zero."""
@@ -85,7 +105,7 @@ class Network:
             rest = rest[size + n_out :]
         return views
 
-    def predict(self, rows: np.ndarray, unpack: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    def predict(self, rows: np.ndarray, unpack: Callable[[np.ndarray], Vectors]) -> np.ndarray:
         """One prediction per row, without dropout; ``unpack`` turns rows into input vectors."""
         # With all blocks of one shape, no row's rounding depends on how the rows were batched.
         padded = np.pad(rows, [(0, -len(rows) % BLOCK_ROWS), (0, 0)])
@@ -94,7 +114,7 @@ class Network:
 
     def gradient(
         self,
-        features: np.ndarray,
+        features: Vectors | np.ndarray,
         labels: np.ndarray,
         loss: str,
         dropout: float = 0.0,
@@ -107,30 +127,30 @@ class Network:
             gates.append(_gate(units, dropout, generator))
             return np.multiply(units, gates[-1], out=units)
 
-        *inputs, predictions = self._forward(features, gated)
+        *hidden, predictions = self._forward(features, gated)
         total, slopes = loss_and_slope(loss, predictions - labels)
         slopes /= len(labels)
         gradient = np.empty_like(self.parameters)
         layers, gradients = self.layers(), self.layers(gradient)
-        for depth in reversed(range(len(layers))):
-            np.matmul(slopes, inputs[depth].T, out=gradients[depth][0])
+        for depth in reversed(range(1, len(layers))):
+            np.matmul(slopes, hidden[depth - 1].T, out=gradients[depth][0])
             slopes.sum(axis=1, out=gradients[depth][1])
-            if depth:
-                slopes = np.dot(layers[depth][0].T, slopes)
-                slopes *= gates[depth - 1]
+            slopes = np.dot(layers[depth][0].T, slopes)
+            slopes *= gates[depth - 1]
+        Vectors.of(features).weight_slopes(slopes, out=gradients[0][0])
+        slopes.sum(axis=1, out=gradients[0][1])
         return total, gradient
 
     def _forward(
-        self, features: np.ndarray, activate: Callable[[np.ndarray], np.ndarray]
+        self, features: Vectors | np.ndarray, activate: Callable[[np.ndarray], np.ndarray]
     ) -> list[np.ndarray]:
-        """The input and each layer's output, with a row per unit, which multiplies fastest."""
-        *hidden, (last_weights, last_bias) = self.layers()
-        outputs = [features.T]
-        for weights, bias in hidden:
-            units = weights @ outputs[-1]
+        """Each layer's output, with a row per unit, which multiplies fastest."""
+        layers, outputs = self.layers(), []
+        for weights, bias in layers:
+            units = weights @ outputs[-1] if outputs else Vectors.of(features).weighted(weights)
             units += bias[:, None]
-            outputs.append(activate(units))
-        return [*outputs, last_weights @ outputs[-1] + last_bias]
+            outputs.append(activate(units) if len(outputs) < len(layers) - 1 else units)
+        return outputs
 
 
 @dataclass(eq=False)

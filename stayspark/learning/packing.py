@@ -1,10 +1,11 @@
 """The compact form in which rows travel to a network.
 
 An input vector is mostly indicators, of which one per column is set. A packed row has a single
-number for each source column instead, and is expanded only inside a task, a block at a time. So
-what is shuffled, cached and sent through Arrow does not grow with the number of categories.
+number for each source column instead, from which a task finds the weights that apply. So neither
+the work per row nor what is shuffled, cached and sent through Arrow grows with the categories.
 """
 
+from collections import Counter
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -14,18 +15,31 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayspark.functions.columns import UNKNOWN
+from stayspark.learning.network import Vectors
 from stayspark.operators.vectors import ModelInput, category_place, check_columns, filled_number
 
 
 class Unpacker(NamedTuple):
-    """For each input: its place in a packed row, and its category's code, or 0 for a number."""
+    """Turns packed rows into input vectors.
 
-    places: np.ndarray
-    codes: np.ndarray
+    The number at ``number_sources[n]`` of a row is input ``number_places[n]``. The code at
+    ``code_sources[n]`` sets the input that ``code_places[n]`` has for it, if that is not -1.
+    """
 
-    def __call__(self, packed: np.ndarray) -> np.ndarray:
-        values = packed[:, self.places]
-        return np.where(self.codes > 0, values == self.codes, values)
+    number_sources: np.ndarray
+    number_places: np.ndarray
+    code_sources: np.ndarray
+    code_places: np.ndarray
+
+    def __call__(self, packed: np.ndarray) -> Vectors:
+        codes = packed[:, self.code_sources].astype(int)
+        ones = self.code_places[np.arange(len(self.code_places)), codes]
+        rows, n_numbers = np.nonzero(ones >= 0)[0], len(self.number_places)
+        used, columns = np.unique(ones[ones >= 0], return_inverse=True)
+        values = np.zeros((len(packed), n_numbers + len(used)), packed.dtype)
+        values[:, :n_numbers] = packed[:, self.number_sources]
+        values[rows, n_numbers + columns] = 1
+        return Vectors(values, np.concatenate([self.number_places, used]))
 
 
 class Packing:
@@ -59,14 +73,24 @@ class Packing:
 
     def unpacker(self, inputs: Sequence[ModelInput] | None = None) -> Unpacker:
         """A function from packed rows to input vectors, of all the inputs or of some."""
-        places, codes = zip(*map(self._locate, inputs or self.inputs), strict=True)
-        return Unpacker(np.array(places), np.array(codes, np.float32))
-
-    def _locate(self, entry: ModelInput) -> tuple[int, int]:
-        if entry.category is None:
-            return self._numbers.index(entry), 0
-        place = len(self._numbers) + list(self._codes).index(entry.source_column)
-        return place, self._codes[entry.source_column][entry.category]
+        text_sources = {name: len(self._numbers) + n for n, name in enumerate(self._codes)}
+        numbers, indicators, repeats = {}, {}, Counter()
+        for place, entry in enumerate(inputs or self.inputs):
+            if entry.category is None:
+                numbers[place] = self._numbers.index(entry)
+            else:
+                source = text_sources[entry.source_column]
+                code = self._codes[entry.source_column][entry.category]
+                # A category that a model lists twice sets two inputs, so its code is read twice.
+                repeats[source, code] += 1
+                indicators.setdefault((source, repeats[source, code]), {})[code] = place
+
+        n_codes = 1 + max(map(len, self._codes.values()), default=0)
+        code_places = np.full((len(indicators), n_codes), -1, np.int32)
+        for row, places in zip(code_places, indicators.values(), strict=True):
+            row[list(places)] = list(places.values())
+        lists = numbers.values(), numbers, (source for source, _ in indicators)
+        return Unpacker(*(np.fromiter(values, int) for values in lists), code_places)
 
 
 def as_matrix(rows: pa.Array) -> np.ndarray:

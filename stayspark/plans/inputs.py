@@ -5,10 +5,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from stayspark.clinical import feature_table
-from stayspark.learning.model import Model, model_named, models_for
-from stayspark.operators.cleaning import DEFAULT_RULES, Cleaner, fit_cleaner
+from stayspark.learning.model import Model, model_named
+from stayspark.operators.cleaning import DEFAULT_RULES, Cleaner, CleaningRules, fit_cleaner
 from stayspark.operators.datasets import Dataset, build_dataset
-from stayspark.operators.splits import TRAIN, time_split
+from stayspark.operators.splits import DEFAULT_SPLIT, TRAIN, SplitRules, time_split
 from stayspark.sources.storage import SharedPath
 from stayspark.sources.tables import HospitalTables, read_table
 
@@ -38,9 +38,14 @@ def usable_stay_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return DEFAULT_RULES.keep(feature_table(HospitalTables.read(spark, tables_dir)))
 
 
-def split_by_label(spark: SparkSession, tables_dir: str) -> Dataset:
+def split_by_label(
+    spark: SparkSession,
+    tables_dir: str,
+    cleaning: CleaningRules = DEFAULT_RULES,
+    split: SplitRules = DEFAULT_SPLIT,
+) -> Dataset:
     """The saved frame, cleaned as a whole and split within label deciles."""
-    return build_dataset(saved_frame(spark, tables_dir), KEY, name=SAVED_FRAME)
+    return build_dataset(saved_frame(spark, tables_dir), KEY, cleaning, split, SAVED_FRAME)
 
 
 def split_by_time(
@@ -63,9 +68,9 @@ def split_by_time(
     return Dataset(kept, KEY, LABEL, side, cleaner.inputs(), SAVED_FRAME)
 
 
-def saved_model(spark: SparkSession, tables_dir: str, name: str) -> Model:
-    return model_named(read_table(spark, tables_dir, "saved_models"), name)
+def saved_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "saved_models")
 
 
-def saved_models(spark: SparkSession, tables_dir: str, frame_name: str) -> list[Model]:
-    return models_for(read_table(spark, tables_dir, "saved_models"), frame_name)
+def saved_model(spark: SparkSession, tables_dir: str, name: str) -> Model:
+    return model_named(saved_models(spark, tables_dir), name)

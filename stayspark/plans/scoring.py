@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayspark import clinical
-from stayspark.functions.columns import or_unknown
+from stayspark.functions.columns import as_number, or_unknown
+from stayspark.functions.times import microseconds
 from stayspark.learning.evaluation import (
     compare_models,
     errors_by,
@@ -12,6 +13,8 @@ from stayspark.learning.evaluation import (
     reliance_on_inputs,
     worst_predictions,
 )
+from stayspark.learning.model import Model, with_each_model
+from stayspark.operators.census import MICROSECONDS_PER_HOUR, midnight_census
 from stayspark.operators.cleaning import DEFAULT_RULES
 from stayspark.operators.joins import lookup_join
 from stayspark.operators.profiles import stack_categories
@@ -68,18 +71,44 @@ def daily_predictions(
     return rows.select(KEY, "stay_day", n_vitals, model.prediction(rows).alias(PREDICTION))
 
 
+def bed_census(spark: SparkSession, tables_dir: str, model_name: str = "stay_deep") -> DataFrame:
+    """Each care unit's beds in use at every midnight, beside those that the model would expect.
+
+    A stay is expected from its entry until its predicted hours are up. The census covers the stays
+    that have both times, and ends with their latest exit.
+    """
+    model = saved_model(spark, tables_dir, model_name)
+    tables = HospitalTables.read(spark, tables_dir)
+    timed = tables.icustays.dropna(subset=["intime", "outtime"])
+    stays = spread(clinical.with_features(timed, tables), KEY, source=timed)
+    entry, leave = (microseconds(F.col(time)) for time in ("intime", "outtime"))
+    census_end = (timed.agg(F.max(leave)).first()[0] or 0) + 1
+
+    length = F.greatest(as_number(F.col(PREDICTION)) * MICROSECONDS_PER_HOUR, F.lit(0))
+    ends = {"n_present": leave, "n_expected": entry + F.ceil(F.least(length, census_end - entry))}
+    predicted = stays.withColumn(PREDICTION, model.prediction(stays))
+    return midnight_census(predicted, "first_careunit", entry, ends)
+
+
 def score_saved_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every row of the saved frame with every model made for it."""
-    models = saved_models(spark, tables_dir, SAVED_FRAME)
     frame = spread(saved_frame(spark, tables_dir), KEY)
-    return predict_with_each(frame, models, PREDICTION, KEY).select("model_name", KEY, PREDICTION)
+
+    def predictions(models: list[Model]) -> DataFrame:
+        outcomes = predict_with_each(frame, models, PREDICTION, KEY)
+        return outcomes.select("model_name", KEY, PREDICTION)
+
+    return with_each_model(saved_models(spark, tables_dir), SAVED_FRAME, predictions)
 
 
 def model_losses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Squared, absolute and smooth-L1 loss of every stay model, beside predicting the mean."""
-    models = saved_models(spark, tables_dir, STANDARD_FRAME)
     stays = DEFAULT_RULES.keep(_stays_to_score(spark, tables_dir))
-    return compare_models(stays, models, LABEL).withColumnRenamed("n_rows", "n_stays")
+
+    def losses(models: list[Model]) -> DataFrame:
+        return compare_models(stays, models, LABEL).withColumnRenamed("n_rows", "n_stays")
+
+    return with_each_model(saved_models(spark, tables_dir), STANDARD_FRAME, losses)
 
 
 def errors_by_subgroup(
@@ -96,12 +125,15 @@ def errors_by_subgroup(
 
 def errors_by_decile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each model's errors on the saved frame's short and long stays, by decile of true length."""
-    models = saved_models(spark, tables_dir, SAVED_FRAME)
     kept = usable_saved_rows(spark, tables_dir)
     bin_no = fit_label_bins(kept, LABEL).number().alias("bin_no")
-    outcomes = predict_with_each(spread(kept, KEY), models, PREDICTION, LABEL, bin_no)
-    errors = errors_by(outcomes, ["model_name", "bin_no"], LABEL, PREDICTION)
-    return errors.withColumnRenamed("mean_label", "mean_hours")
+
+    def errors(models: list[Model]) -> DataFrame:
+        outcomes = predict_with_each(spread(kept, KEY), models, PREDICTION, LABEL, bin_no)
+        measured = errors_by(outcomes, ["model_name", "bin_no"], LABEL, PREDICTION)
+        return measured.withColumnRenamed("mean_label", "mean_hours")
+
+    return with_each_model(saved_models(spark, tables_dir), SAVED_FRAME, errors)
 
 
 def largest_errors(

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from stayspark.learning.epochs import TrainingSettings
 from stayspark.learning.evaluation import predict_with_each
-from stayspark.learning.full_batch import gradient_table, least_squares, refine
+from stayspark.learning.full_batch import gradient_table, refine
+from stayspark.learning.linear import least_squares
 from stayspark.learning.runs import Run
 from stayspark.learning.training import (
     Fit,
@@ -131,7 +132,7 @@ def settings_search(
     search = Run(_runs(spark, output_dir))
     results = fit_each(split_by_label(spark, tables_dir), candidates, search.folder.parent)
     chosen = min(results, key=lambda result: result.best.val_rmse)
-    chosen.model.save(search.model_path)
+    search.deliver(chosen.model)
     outcomes = [
         {
             "setting_no": pa.scalar(number, pa.int32()),
@@ -206,7 +207,7 @@ def linear_fit(
     dataset = split_by_time(spark, tables_dir, cutoff)
     run = Run(_runs(spark, output_dir))
     model = least_squares(dataset, run.run_id)
-    model.save(run.model_path)
+    run.deliver(model)
     *weights, bias = model.network.parameters.tolist()
     named = list(zip(dataset.feature_names, weights, strict=True))
     _save_report(run.folder / "weights.json", {"bias": bias, "weights": named})
@@ -225,7 +226,7 @@ def train_epoch(
     kept = usable_saved_rows(spark, tables_dir)
     after, losses = continue_training(kept, KEY, LABEL, before, settings)
     run = Run(_runs(spark, output_dir))
-    replace(after, name=run.run_id).save(run.model_path)
+    run.deliver(replace(after, name=run.run_id))
     _save_report(run.folder / "losses.json", {"started_from": model_name, "train_loss": losses})
     return kept.select(
         KEY,
@@ -261,7 +262,7 @@ def adamw_full_batch(
     dataset = all_for_training(usable_saved_rows(spark, tables_dir), KEY, LABEL, model)
     refined, trace = refine(dataset, model, steps, learning_rate, weight_decay)
     run = Run(_runs(spark, output_dir))
-    replace(refined, name=run.run_id).save(run.model_path)
+    run.deliver(replace(refined, name=run.run_id))
     return trace
 
 

@@ -14,8 +14,8 @@ from stayspark.session import in_parallel
 from stayspark.sources.schemas import READABLE_AS, SCHEMAS
 from stayspark.sources.storage import SharedPath
 
-# A micro-batch takes at most this much input for each core of the cluster.
-BATCH_BYTES_PER_CORE = 2**30
+# Unless told otherwise, a micro-batch takes at most this much input, on any cluster.
+BATCH_BYTES = 64 * 2**30
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -58,13 +58,16 @@ def catalog_table(spark: SparkSession, database: str, name: str) -> DataFrame:
 
 
 def stream_table(
-    spark: SparkSession, tables_dir: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    name: str,
+    files_per_batch: int | None = None,
+    bytes_per_batch: int = BATCH_BYTES,
 ) -> DataFrame:
     """Read a table as a stream of its files, present and future, in batches of bounded size."""
     reader = spark.readStream.schema(read_table(spark, tables_dir, name).schema)
     if files_per_batch is None:
-        cores = spark.sparkContext.defaultParallelism
-        reader = reader.option("maxBytesPerTrigger", cores * BATCH_BYTES_PER_CORE)
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     else:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     path = _table_path(spark, tables_dir, name)

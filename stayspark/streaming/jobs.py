@@ -14,7 +14,13 @@ from stayspark.plans.inputs import KEY, LABEL, SAVED_FRAME, saved_model
 from stayspark.plans.training import ONE_EPOCH
 from stayspark.presets import LABS, VITALS
 from stayspark.sources.storage import output_folder
-from stayspark.sources.tables import HospitalTables, read_table, read_tables, stream_table
+from stayspark.sources.tables import (
+    BATCH_BYTES,
+    HospitalTables,
+    read_table,
+    read_tables,
+    stream_table,
+)
 from stayspark.streaming.features import STREAMED_TABLES, feature_table_job
 from stayspark.streaming.predictions import live_prediction_job, monthly_loss_job, scoring_job
 from stayspark.streaming.summaries import summary_job
@@ -94,10 +100,11 @@ def stream_training(
     model_name: str = "site_small",
     settings: TrainingSettings = ONE_EPOCH,
     output_dir: str | None = None,
+    bytes_per_batch: int = BATCH_BYTES,
 ) -> DataFrame:
     """Keep training a saved network on completed stays, and return one history row per batch."""
     model = saved_model(spark, tables_dir, model_name)
-    rows = stream_table(spark, tables_dir, SAVED_FRAME)
+    rows = stream_table(spark, tables_dir, SAVED_FRAME, bytes_per_batch=bytes_per_batch)
     completed = DEFAULT_RULES.keep(rows).where(F.col("outtime").isNotNull())
     run = Run(output_folder(spark, output_dir, "runs"), f"{model_name}-continued")
     return training_job(completed, KEY, LABEL, model, settings, run).catch_up()

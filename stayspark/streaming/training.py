@@ -6,8 +6,8 @@ from dataclasses import asdict, replace
 from pyspark.sql import DataFrame
 
 from stayspark.learning.epochs import TrainingSettings, loss_totals, run_epochs
+from stayspark.learning.merging import TrainingState
 from stayspark.learning.model import Model
-from stayspark.learning.network import AdamW
 from stayspark.learning.runs import Run
 from stayspark.learning.shards import Shards
 from stayspark.learning.training import all_for_training
@@ -20,37 +20,39 @@ def training_job(
     """Train on each micro-batch once, as one epoch of ``run``, and save the model after each.
 
     A batch is scored before it is learned from, so the history's validation loss is always measured
-    on rows the network has not seen. A restart goes on from the saved weights and moments, and
-    skips a replayed batch that the history already holds.
+    on rows the network has not seen. A restart needs only the last row of the history and the state
+    saved with it, and skips a replayed batch that the history already holds.
     """
-    history = run.begin({"started_from": model.name, "settings": asdict(settings)})
-    optimizer = run.load_optimizer(history[-1]) if history else AdamW.fresh(model.network)
-    finished = history[-1].epoch if history else 0
+    run.begin({"started_from": model.name, "settings": asdict(settings)})
+    last = run.last_finished()
+    state = run.load_state(last) if last else TrainingState.fresh(model.network)
+    finished = last.epoch if last else 0
 
     def handle(batch: DataFrame, batch_no: int) -> None:
-        nonlocal optimizer, finished
-        number, network = batch_no + 1, optimizer.network
+        nonlocal state, finished
+        number, network = batch_no + 1, state.network
         if number <= finished:
             return
-        with Shards(all_for_training(batch, key, label, model), settings.shards) as shards:
+        dataset = all_for_training(batch, key, label, model)
+        with Shards(dataset, settings.shard_rows, settings.shards) as shards:
             if not (size := shards.n_train):
                 return
             unpack, loss = shards.packing.unpacker(), settings.loss
             unseen = shards.total(
                 lambda shard: {"losses": loss_totals(network, unpack, shard.train, loss) / size}
             )
-            [epoch] = run_epochs(shards, model.inputs, optimizer, settings, [number])
+            [epoch] = run_epochs(shards, model.inputs, state, settings, [number])
         val_loss, mse = unseen["losses"].tolist()
         record = run.record(number, size, size, epoch.train_loss, val_loss, math.sqrt(mse))
-        updated = replace(model, name=run.run_id, network=epoch.optimizer.network)
+        updated = replace(model, name=run.run_id, network=epoch.state.network)
         updated.save(run.epoch_model_path(record))
-        run.finish_epochs([record], epoch.optimizer)
-        optimizer, finished = epoch.optimizer, number
+        run.finish_epoch(record, epoch.state)
+        state, finished = epoch.state, number
 
     return StreamJob(rows.writeStream.foreachBatch(handle), run.folder, run.history)
 
 
 def latest_model(run: Run) -> Model | None:
     """The model after the last batch that a ``training_job`` has finished, if there is one."""
-    finished = run.finished()
-    return Model.load(run.epoch_model_path(finished[-1])) if finished else None
+    last = run.last_finished()
+    return Model.load(run.epoch_model_path(last)) if last else None

@@ -2,23 +2,29 @@
 
 import math
 from collections import Counter
+from dataclasses import replace
+from datetime import datetime, time, timedelta
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from stayspark.learning import model as models
-from stayspark.learning.model import Model, model_named, models_for
-from stayspark.plans import scoring
-from stayspark.plans.inputs import saved_model
+from stayspark.learning.epochs import TrainingSettings
+from stayspark.learning.evaluation import reliance_on_inputs
+from stayspark.learning.model import Model, model_named
+from stayspark.learning.network import Network
+from stayspark.operators.vectors import ModelInput
+from stayspark.plans import scoring, training
+from stayspark.plans.inputs import saved_model, usable_saved_rows
 from stayspark.presets import CATEGORIES, FEATURES, VITALS
-from stayspark.sources.tables import read_table
 from tests import brute_force
 from tests.brute_force import category, grouped, labels_of, mae_and_rmse, predictions
 from tests.support import (
     AS_IF_LARGE,
+    add_file,
     assert_same_rows,
     data_dir,
+    frame_of,
     records,
     rows_of,
     session_settings,
@@ -181,7 +187,49 @@ def test_a_model_must_exist_and_find_its_columns(spark, odd_dir):
         scoring.largest_errors(spark, odd_dir, "stay_deep")
 
 
-def test_only_a_bounded_number_of_models_is_fetched(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(models, "MAX_MODELS", 2)
-    with pytest.raises(ValueError, match="More than 2 models"):
-        models_for(read_table(spark, odd_dir, "saved_models"), "stay_features")
+def test_any_number_of_models_is_scored(spark, odd_dir, tmp_path):
+    small = brute_force.saved_model(odd_dir, "site_small")
+    rows = stored_table(odd_dir, "site_extract")
+    models = [small | {"model_name": f"copy {number}"} for number in range(65)]
+    schema = stored_table(odd_dir, "saved_models").schema
+    add_file(tmp_path, "saved_models", pa.Table.from_pylist(models, schema))
+    add_file(tmp_path, "site_extract", rows[:1])
+    [(row, hours)] = with_predictions(odd_dir, "site_small", records(rows[:1]))
+    expected = [(model["model_name"], row["icustay_id"], hours) for model in models]
+    assert_same_rows(scoring.score_saved_frame(spark, str(tmp_path)), expected)
+
+
+def test_a_model_may_list_an_input_twice(spark):
+    inputs = (ModelInput("unit", "a"), ModelInput("beds", fill_value=2.0), ModelInput("unit", "b"))
+    model = Model("twice", "frame", inputs * 2, Network((6, 1), 10.0 ** np.arange(7)))
+    frame = frame_of(spark, "unit string, beds int", [("a", None), ("b", 3), ("c", 0)])
+    assert rows_of(frame.select(model.prediction(frame))) == [(1e6,), (1021021,), (1130130,)]
+
+
+def test_reliance_lists_every_input_of_a_trained_model(spark, odd_dir, folder):
+    training.mlp_fit(spark, odd_dir, TrainingSettings(hidden=(4,), epochs=1), str(folder))
+    model, rows = Model.load(*folder.glob("*/model.parquet")), usable_saved_rows(spark, odd_dir)
+
+    def withheld(measured: Model) -> dict[str, float | None]:
+        return {row[0]: row[3] for row in rows_of(reliance_on_inputs(rows, measured, "los_hours"))}
+
+    found = withheld(model)
+    assert found.keys() == {*brute_force.SITE_NUMBERS, *brute_force.SITE_TEXTS}
+    assert all(found.values())
+    unfilled = [ModelInput(e.name) if e.name == "ventilated" else e for e in model.inputs]
+    assert withheld(replace(model, inputs=unfilled))["ventilated"] is None
+
+
+def test_bed_census(spark, tables_dir):
+    stays = records(sql_result(tables_dir, "described_stays"))
+    stays = [stay for stay in stays if stay["intime"] and stay["outtime"]]
+    last_exit, present, expected = max(stay["outtime"] for stay in stays), Counter(), Counter()
+    for stay, hours in with_predictions(tables_dir, "stay_deep", stays):
+        ends = (present, stay["outtime"]), (expected, stay["intime"] + timedelta(hours=hours))
+        for counts, end in ends:
+            midnight = datetime.combine(stay["intime"], time())
+            while midnight < end and midnight <= last_exit:
+                counts[stay["first_careunit"], midnight.date()] += midnight >= stay["intime"]
+                midnight += timedelta(days=1)
+    census = [(*place, present[place], expected[place]) for place in present + expected]
+    assert_same_rows(scoring.bed_census(spark, tables_dir), census)
