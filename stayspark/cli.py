@@ -10,6 +10,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 
 from stayspark.catalog import JOBS, purpose
+from stayspark.extraction_sql import extraction_sql
 from stayspark.learning.model import Model
 from stayspark.learning.runs import read_histories
 from stayspark.operators.cleaning import DEFAULT_RULES
@@ -103,6 +104,7 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     command("jobs", _list_jobs, "list the ready-made jobs")
+    command("sql", lambda _: print(extraction_sql()), "print the standard extraction, to edit it")
 
     run = command("run", _run_job, "run a ready-made job")
     run.add_argument("job", choices=JOBS, metavar="JOB")
@@ -158,7 +160,9 @@ def _add_training_options(parser: argparse.ArgumentParser) -> None:
     add("--batch-size", type=int)
     add("--epochs", type=int)
     add("--patience", type=int, help="stop after so many epochs without improvement")
-    add("--shards", type=int, help="parallel shards; 1 gives plain sequential training")
+    add("--shard-rows", type=int, help="the training rows of each parallel shard")
+    add("--shards", type=int, help="a fixed number of shards; 1 gives plain sequential training")
+    add("--batches-per-merge", type=int, help="the most batches that a shard takes by itself")
 
 
 def _optional(convert):

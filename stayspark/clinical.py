@@ -1,4 +1,4 @@
-"""The standard feature table and its parts, as functions of the hospital's DataFrames."""
+"""The feature table and its parts, as functions of the hospital's DataFrames."""
 
 from dataclasses import replace
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stayspark.functions.columns import indicator
 from stayspark.functions.times import elapsed_hours, year_difference
-from stayspark.operators.codes import summarize_codes
+from stayspark.operators.codes import CodeRanges, summarize_codes
 from stayspark.operators.joins import lookup_join, prune
 from stayspark.operators.readings import concept_readings, summarize_window
 from stayspark.operators.sizing import fits_broadcast
@@ -15,10 +15,8 @@ from stayspark.presets import (
     CATEGORIES,
     CONDITION_RANGES,
     DEMOGRAPHICS,
-    FEATURE_TABLE_COLUMNS,
-    FEATURES,
-    LABS,
-    VITALS,
+    STANDARD_FEATURES,
+    FeatureSet,
 )
 from stayspark.session import in_parallel
 from stayspark.sources.storage import materialize
@@ -53,11 +51,11 @@ def demographics_of(stays: DataFrame, patients: DataFrame, admissions: DataFrame
     return demographics(prune(patients, "subject_id", stays), prune(admissions, "hadm_id", stays))
 
 
-def diagnosis_counts(diagnoses: DataFrame, dictionary: DataFrame) -> DataFrame:
+def diagnosis_counts(
+    diagnoses: DataFrame, dictionary: DataFrame, ranges: CodeRanges = CONDITION_RANGES
+) -> DataFrame:
     """Distinct known codes per admission, and its entries (not flags) for each condition."""
-    return summarize_codes(
-        diagnoses, dictionary, "hadm_id", "icd9_code", CONDITION_RANGES, count="num_diagnoses"
-    )
+    return summarize_codes(diagnoses, dictionary, "hadm_id", "icd9_code", ranges, "num_diagnoses")
 
 
 def join_admission_facts(stays: DataFrame, people: DataFrame, *summaries: DataFrame) -> DataFrame:
@@ -74,28 +72,36 @@ def join_admission_facts(stays: DataFrame, people: DataFrame, *summaries: DataFr
 
 
 def join_features(
-    stays: DataFrame, people: DataFrame, diagnoses: DataFrame, labs: DataFrame, vitals: DataFrame
+    stays: DataFrame,
+    people: DataFrame,
+    diagnoses: DataFrame,
+    labs: DataFrame,
+    vitals: DataFrame,
+    features: FeatureSet,
 ) -> DataFrame:
-    """Add the sixteen features to ``stays``, from summaries that have one row per key."""
+    """Add the features to ``stays``, from summaries that have one row per key."""
     by_admission = join_admission_facts(stays, people, diagnoses, labs)
-    return by_admission.join(vitals, "icustay_id", "left").select(*stays.columns, *FEATURES)
+    return by_admission.join(vitals, "icustay_id", "left").select(*stays.columns, *features.names)
 
 
-def with_features(stays: DataFrame, tables: HospitalTables) -> DataFrame:
-    """Add the sixteen features to any rows of ``icustays``, open or completed."""
-    results = concept_readings(tables.labevents, LABS)
-    readings = concept_readings(tables.chartevents, VITALS)
+def with_features(
+    stays: DataFrame, tables: HospitalTables, features: FeatureSet = STANDARD_FEATURES
+) -> DataFrame:
+    """Add the features to any rows of ``icustays``, open or completed."""
+    results = concept_readings(tables.labevents, features.labs)
+    readings = concept_readings(tables.chartevents, features.vitals)
+    coded = tables.diagnoses_icd, tables.d_icd_diagnoses
     # On large tables each part begins with a search for hot keys, so they are planned side by side.
     parts = in_parallel(
         stays.sparkSession,
         [
             lambda: demographics(tables.patients, tables.admissions),
-            lambda: diagnosis_counts(tables.diagnoses_icd, tables.d_icd_diagnoses),
-            lambda: summarize_window(results, tables.admissions, LABS),
-            lambda: summarize_window(readings, stays, VITALS),
+            lambda: diagnosis_counts(*coded, features.conditions),
+            lambda: summarize_window(results, tables.admissions, features.labs),
+            lambda: summarize_window(readings, stays, features.vitals),
         ],
     )
-    return join_features(stays, *parts)
+    return join_features(stays, *parts, features)
 
 
 def with_features_of_few(stays: DataFrame, tables: HospitalTables) -> DataFrame:
@@ -114,6 +120,7 @@ def with_features_of_few(stays: DataFrame, tables: HospitalTables) -> DataFrame:
     return with_features(stays, theirs)
 
 
-def feature_table(tables: HospitalTables) -> DataFrame:
-    """One uncleaned row per completed stay: three ids, ``los_hours`` and the sixteen features."""
-    return with_features(completed_stays(tables.icustays), tables).select(*FEATURE_TABLE_COLUMNS)
+def feature_table(tables: HospitalTables, features: FeatureSet = STANDARD_FEATURES) -> DataFrame:
+    """One uncleaned row per completed stay: three ids, ``los_hours`` and the features."""
+    stays = with_features(completed_stays(tables.icustays), tables, features)
+    return stays.select(*features.table_columns)

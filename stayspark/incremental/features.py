@@ -1,111 +1,160 @@
 """A saved feature table in which only the stays that have news are computed again."""
 
+import logging
 from dataclasses import replace
-from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayspark import clinical
-from stayspark.functions.times import wall_clock
+from stayspark.incremental import coverage
 from stayspark.incremental.summaries import LateOwnerSummary, RunningSummary
 from stayspark.operators.joins import lookup_join, prune
 from stayspark.operators.readings import concept_readings
-from stayspark.presets import FEATURE_TABLE_COLUMNS, LABS, VITALS
+from stayspark.presets import STANDARD_FEATURES, FeatureSet
 from stayspark.session import in_parallel
 from stayspark.sources.storage import SharedPath, held
 from stayspark.sources.tables import HospitalTables
 from stayspark.sources.versioned import VersionedTable
 
-STAY_COLUMNS = ("icustay_id", "subject_id", "hadm_id", "intime", "outtime")
-
+logger = logging.getLogger(__name__)
 
-def news_between(
-    tables: HospitalTables, since: datetime | None = None, until: datetime | None = None
-) -> HospitalTables:
-    """The stays that ended, and the readings stored, from ``since`` to just before ``until``.
-
-    Readings without a ``storetime`` count as older than all others. The other tables stay whole.
-    """
-
-    def within(table: DataFrame, time: str) -> DataFrame:
-        if since is not None:
-            table = table.where(F.col(time) >= wall_clock(since))
-        if until is not None:
-            table = table.where(F.isnull(time) | (F.col(time) < wall_clock(until)))
-        return table
-
-    return replace(
-        tables,
-        icustays=within(tables.icustays.where(F.isnotnull("outtime")), "outtime"),
-        labevents=within(tables.labevents, "storetime"),
-        chartevents=within(tables.chartevents, "storetime"),
-    )
+STAY_COLUMNS = ("icustay_id", "subject_id", "hadm_id", "intime", "outtime")
 
 
 class FeatureStore:
     """The feature table, with the running totals behind its means.
 
     ``merge_action`` tells what the last batch to touch a row did: ``inserted`` or ``updated``, or
-    ``unchanged`` if the row is as the first batch left it.
+    ``unchanged`` if the row is as the first batch left it. Feed a store either by ``update`` or by
+    ``add``, and always under the same ``features``. With ``fixed_admissions``, laboratory results
+    of an unknown admission are dropped instead of kept until it arrives.
     """
 
-    def __init__(self, path: SharedPath):
-        self._vitals = LateOwnerSummary(path / "vitals", VITALS)
-        self._labs = RunningSummary(path / "labs", LABS)
+    def __init__(
+        self,
+        path: SharedPath,
+        features: FeatureSet = STANDARD_FEATURES,
+        fixed_admissions: bool = False,
+    ):
+        self._path, self._set = path, features
+        lab_summary = RunningSummary if fixed_admissions else LateOwnerSummary
+        self._labs = lab_summary(path / "labs", features.labs)
+        self._vitals = LateOwnerSummary(path / "vitals", features.vitals)
+        self._links = VersionedTable(path / "links", found_by="hadm_id")
         self._features = VersionedTable(path / "features", key=["icustay_id"])
 
-    def add(self, batch_no: int, news: HospitalTables, recoded: DataFrame | None = None) -> None:
+    def is_empty(self) -> bool:
+        return self._features.last_version() < 0
+
+    def read(self) -> DataFrame:
+        return self._features.read()
+
+    def update(self, tables: HospitalTables) -> None:
+        """Take in whatever the whole ``tables`` have gained since the last update, if anything.
+
+        Each update notes what it covers. New readings are those stored since, and new stays are
+        found by their ids. If other rows have changed, every stay is described again from the
+        stored totals. Readings that were slipped in among the covered ones cannot be told from
+        those, so the totals are then added up anew. Either way only changed stays are written.
+        """
+        last = self._path.last_match("coverage/*.json")
+        covered = coverage.Coverage.from_json(last.read_bytes()) if last else coverage.NOTHING
+        batch_no = int(last.name.removesuffix(".json")) + 1 if last else 0
+        finished = self._features.last_version() == batch_no - 1
+        now, then = coverage.measure(tables, covered.horizon)
+        if last and finished and now == covered:
+            return
+        (self._path / f"coverage/{batch_no:012d}.json").publish(now.to_json().encode())
+        if last and finished and not then.differs(covered, coverage.READINGS):
+            news = replace(coverage.news_between(tables, covered.horizon), icustays=tables.icustays)
+            self._take_in(batch_no, news, review_all=now.differs(covered, coverage.DESCRIPTIONS))
+        else:
+            logger.info("Adding up all readings for %s", self._path)
+            self._take_in(batch_no, tables, review_all=True, anew=True)
+
+    def add(
+        self, batch_no: int, news: HospitalTables, diagnoses: VersionedTable | None = None
+    ) -> None:
         """Take in batch ``batch_no``, counted from 0.
 
-        ``news`` has only the stays and readings that no earlier batch had, and the other tables
-        whole. ``recoded`` lists the ``hadm_id`` of admissions whose diagnoses have changed. A stop
-        leaves the table as it was, and adding the same batch again changes nothing.
+        ``news`` has only the readings that no earlier batch had, at least the stays that are new or
+        have ended, and the other tables whole. If its diagnoses are only the new ones too, pass the
+        table that holds them all. A stop leaves the table as it was, and adding the same batch
+        again changes nothing.
         """
         due = self._features.last_version() + 1
         if batch_no > due:
             raise ValueError(f"Batch {batch_no} cannot be added before batch {due}")
-        if batch_no < due:
-            return
-        arrived = news.icustays.select(*STAY_COLUMNS)
-        readings = concept_readings(news.chartevents, VITALS)
-        results = concept_readings(news.labevents, LABS)
-        by_stay, by_admission = in_parallel(
+        if batch_no == due:
+            self._take_in(batch_no, news, diagnoses)
+
+    def _take_in(
+        self,
+        batch_no: int,
+        news: HospitalTables,
+        diagnoses: VersionedTable | None = None,
+        review_all: bool = False,
+        anew: bool = False,
+    ) -> None:
+        ended = news.icustays.select(*STAY_COLUMNS).where(F.isnotnull("outtime"))
+        arrived = self._vitals.admit(batch_no, ended, anew)
+        readings = concept_readings(news.chartevents, self._set.vitals)
+        results = concept_readings(news.labevents, self._set.labs)
+        admissions = news.admissions.select("hadm_id", self._set.labs.anchor)
+        vitals, labs, _ = in_parallel(
             arrived.sparkSession,
             [
-                lambda: self._vitals.add(batch_no, readings, arrived).select("icustay_id"),
-                lambda: self._labs.add(batch_no, results, news.admissions).select("hadm_id"),
+                lambda: self._vitals.add(batch_no, readings, ended, anew),
+                lambda: self._labs.add(batch_no, results, admissions, anew),
+                lambda: self._links.commit(batch_no, arrived["hadm_id", "icustay_id"], anew=anew),
             ],
         )
-        if batch_no == 0:
-            self._upsert(0, _marked(self._vitals.owners.read(), "unchanged"), news)
-            return
-        if recoded is not None:
-            by_admission = by_admission.union(recoded.select("hadm_id").distinct())
-        updated = _affected(self._vitals.owners.read_before(batch_no), by_stay, by_admission)
-        with held(_marked(arrived, "inserted").unionByName(_marked(updated, "updated"))) as stays:
-            self._upsert(batch_no, stays, news)
-
-    def read(self) -> DataFrame:
-        return self._features.read()
-
-    def _upsert(self, batch_no: int, stays: DataFrame, tables: HospitalTables) -> None:
-        diagnoses = prune(tables.diagnoses_icd, "hadm_id", stays)
-        features = clinical.join_features(
-            stays,
-            clinical.demographics_of(stays, tables.patients, tables.admissions),
-            clinical.diagnosis_counts(diagnoses, tables.d_icd_diagnoses),
-            self._labs.read(wanted=stays),
-            self._vitals.read(wanted=stays),
-        )
-        self._features.commit(batch_no, features.select(*FEATURE_TABLE_COLUMNS, "merge_action"))
-
-
-def _affected(stays: DataFrame, by_stay: DataFrame, by_admission: DataFrame) -> DataFrame:
-    """The stays whose ``icustay_id`` is in ``by_stay`` or whose ``hadm_id`` is in the other."""
-    directly = lookup_join(stays, "icustay_id", by_stay, how="semi")
-    return directly.unionByName(lookup_join(stays, "hadm_id", by_admission, how="semi")).distinct()
-
-
-def _marked(stays: DataFrame, action: str) -> DataFrame:
-    return clinical.completed_stays(stays).withColumn("merge_action", F.lit(action))
+        if self.is_empty():
+            rows = self._describe(arrived, news, diagnoses, few=False)
+            self._features.commit(batch_no, rows.withColumn("merge_action", F.lit("unchanged")))
+        elif review_all:
+            rows = self._describe(self._vitals.owners.read(), news, diagnoses, few=False)
+            stored = self.read().drop("merge_action")
+            self._features.commit(batch_no, _marked(rows.subtract(stored), stored))
+        else:
+            touched = labs.select("hadm_id")
+            if diagnoses is not None:
+                touched = touched.union(news.diagnoses_icd.select("hadm_id")).distinct()
+            linked = lookup_join(self._links.read(touched), "hadm_id", touched, how="semi")
+            new, charted, linked = (rows.select("icustay_id") for rows in (arrived, vitals, linked))
+            with held(new.union(charted).union(linked).distinct()) as affected:
+                self._renew(batch_no, affected, news, diagnoses)
+
+    def _renew(
+        self, batch_no: int, ids: DataFrame, news: HospitalTables, diagnoses: VersionedTable | None
+    ) -> None:
+        owners = self._vitals.owners
+        with held(owners.read(ids).join(ids, "icustay_id", "semi")) as stays:
+            rows = self._describe(stays, news, diagnoses, few=True)
+            self._features.commit(batch_no, _marked(rows, owners.read_before(batch_no, ids)))
+
+    def _describe(
+        self, stays: DataFrame, tables: HospitalTables, diagnoses: VersionedTable | None, few: bool
+    ) -> DataFrame:
+        """The feature rows of some stays. For ``few`` of them, all sources are cut down first."""
+        if few:
+            people = clinical.demographics_of(stays, tables.patients, tables.admissions)
+            wanted, coded = stays, prune(tables.diagnoses_icd, "hadm_id", stays)
+        else:
+            people = clinical.demographics(tables.patients, tables.admissions)
+            wanted, coded = None, tables.diagnoses_icd
+        coded = coded if diagnoses is None else diagnoses.read(wanted)
+        return clinical.join_features(
+            clinical.completed_stays(stays),
+            people,
+            clinical.diagnosis_counts(coded, tables.d_icd_diagnoses, self._set.conditions),
+            self._labs.read(wanted),
+            self._vitals.read(wanted),
+            self._set,
+        ).select(*self._set.table_columns)
+
+
+def _marked(rows: DataFrame, earlier: DataFrame) -> DataFrame:
+    known = earlier.select("icustay_id", F.lit("updated").alias("merge_action"))
+    return rows.join(known, "icustay_id", "left").fillna({"merge_action": "inserted"})

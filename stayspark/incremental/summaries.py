@@ -1,6 +1,6 @@
 """Window summaries that take in readings batch by batch.
 
-Stored tables are cut down to a batch's keys as they are scanned, so what a batch shuffles and
+Stored tables are cut down to a batch's keys as they are scanned, so what a batch reads, shuffles and
 writes grows with the batch and not with the state.
 """
 
@@ -31,12 +31,17 @@ class RunningSummary:
         self._window = window
         self._table = VersionedTable(path / "summary", key=[window.key])
 
-    def add(self, batch_no: int, readings: DataFrame, owners: DataFrame) -> DataFrame:
-        """Fold in a batch, once however often it is replayed, and return the changed summaries."""
+    def add(
+        self, batch_no: int, readings: DataFrame, owners: DataFrame, anew: bool = False
+    ) -> DataFrame:
+        """Fold in a batch, once however often it is replayed, and return the changed summaries.
+
+        A batch that is added ``anew`` takes the place of all earlier ones.
+        """
         window = self._window
         with self._owners_of(readings, owners) as theirs:
             counting = readings_in_window(readings, theirs, window)
-            return self._fold_in(batch_no, add_up(counting, window, [window.key]))
+            return self._fold_in(batch_no, add_up(counting, window, [window.key]), anew)
 
     def read(self, wanted: DataFrame | None = None) -> DataFrame:
         """The summaries of all owners, or at least of those in ``wanted``."""
@@ -53,53 +58,77 @@ class RunningSummary:
             with held(readings.select(key).distinct()) as keys:
                 yield prune(owners, key, keys)
 
-    def _fold_in(self, batch_no: int, gained: DataFrame) -> DataFrame:
-        if batch_no == 0:
-            return self._commit(batch_no, gained)
+    def _fold_in(self, batch_no: int, gained: DataFrame, anew: bool) -> DataFrame:
+        if batch_no == 0 or anew:
+            return self._commit(batch_no, gained, anew)
         window, key = self._window, self._window.key
         with held(gained):
             stored = self._table.read_before(batch_no, wanted=gained)
             earlier = stored.join(gained, key, "semi").select(gained.columns)
             return self._commit(batch_no, merge_totals(earlier.unionByName(gained), window, [key]))
 
-    def _commit(self, batch_no: int, totals: DataFrame) -> DataFrame:
+    def _commit(self, batch_no: int, totals: DataFrame, anew: bool = False) -> DataFrame:
         rows = totals.select("*", *means_of_totals(self._window))
-        return self._summaries(self._table.commit(batch_no, rows))
+        return self._summaries(self._table.commit(batch_no, rows, anew=anew))
 
     def _summaries(self, rows: DataFrame) -> DataFrame:
         return rows.select(self._window.key, *self._window.concepts, self._window.count)
 
 
 class LateOwnerSummary(RunningSummary):
-    """A running summary whose owners arrive in batches too, each of them once.
+    """A running summary whose owners arrive in batches too, and may arrive again with changes.
 
     Readings that come before their owner wait in a table of their own, added up by instant.
     """
 
     def __init__(self, path: SharedPath, window: ReadingWindow):
         super().__init__(path, window)
-        self.owners = VersionedTable(path / "owners")
-        self._waiting = VersionedTable(path / "waiting")
-
-    def add(self, batch_no: int, readings: DataFrame, owners: DataFrame) -> DataFrame:
-        """Fold in a batch of readings and of new owners, and return the changed summaries."""
+        self.owners = VersionedTable(path / "owners", key=[window.key])
+        self._waiting = VersionedTable(path / "waiting", found_by=window.key)
+
+    def admit(self, batch_no: int, owners: DataFrame, anew: bool = False) -> DataFrame:
+        """Store and return the owners that are new or changed, with the flag ``is_new``.
+
+        Of several rows for one owner in a batch the greatest counts, and null is less than a value.
+        An owner's anchor must not change, because its readings have been added up by then.
+        """
+        if batch_no <= self.owners.last_version():
+            return self.owners.committed(batch_no)
+        key, anchor = self._window.key, self._window.anchor
+        latest = owners.dropna(subset=key).groupBy(key).agg(F.max(F.struct("*")).alias("row"))
+        known = None if anew else self.owners.read_before(batch_no, wanted=owners)
+        if known is None:
+            rows = latest.select("row.*", F.lit(True).alias("is_new"))
+            return self.owners.commit(batch_no, rows, anew=anew)
+        paired = latest.join(known.select(key, F.struct(*owners.columns).alias("was")), key, "left")
+        changed = paired.where(~F.col("row").eqNullSafe(F.col("was")))
+        moved = F.raise_error(F.format_string(f"The {anchor} of {key} %s has changed", key))
+        unmoved = F.col("row")[anchor].eqNullSafe(F.col("was")[anchor])
+        is_new = F.when(F.isnull("was"), True).when(unmoved, False).otherwise(moved)
+        return self.owners.commit(batch_no, changed.select("row.*", is_new.alias("is_new")))
+
+    def add(
+        self, batch_no: int, readings: DataFrame, owners: DataFrame, anew: bool = False
+    ) -> DataFrame:
+        """Fold in a batch of readings and of owners, and return the changed summaries."""
         window, key, time = self._window, self._window.key, self._window.time
-        newcomers = self.owners.commit(batch_no, owners)
+        newcomers = self.admit(batch_no, owners, anew).where("is_new")
         known = self.owners.read()
 
         def still_waiting(totals: DataFrame) -> DataFrame:
-            return lookup_join(totals, key, known.select(key), how="anti")
+            return lookup_join(totals, key, self.owners.read(totals).select(key), how="anti")
 
         with (
             self._owners_of(readings, known) as theirs,
             held(self._totals(readings, theirs)) as totals,
         ):
-            self._waiting.commit(batch_no, totals.where(F.isnotnull(time)), retain=still_waiting)
+            self._waiting.commit(batch_no, totals.where(F.isnotnull(time)), still_waiting, anew)
             gained = totals.where(F.isnull(time)).drop(time)
-            if (waiting := self._waiting.read_before(batch_no)) is not None:
+            waiting = None if anew else self._waiting.read_before(batch_no, wanted=newcomers)
+            if waiting is not None:
                 due = lookup_join(waiting, key, window.spans(newcomers)).where(window.holds())
                 gained = merge_totals(gained.union(due.select(gained.columns)), window, [key])
-            return self._fold_in(batch_no, gained)
+            return self._fold_in(batch_no, gained, anew)
 
     def _totals(self, readings: DataFrame, owners: DataFrame) -> DataFrame:
         """Totals per owner, and from the same pass, per time for those that have yet to arrive."""

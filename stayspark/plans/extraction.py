@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayspark import clinical
-from stayspark.incremental.features import FeatureStore, news_between
+from stayspark.incremental.coverage import news_between
+from stayspark.incremental.features import FeatureStore
 from stayspark.operators.codes import CodeRanges, count_code_ranges
 from stayspark.operators.overlaps import summarize_overlapping_windows
 from stayspark.operators.readings import (
@@ -19,7 +20,14 @@ from stayspark.operators.readings import (
     summarize_window,
 )
 from stayspark.plans.inputs import DEFAULT_CUTOFF
-from stayspark.presets import EXPLORED_RANGES, LABS, VITALS
+from stayspark.presets import (
+    EXPLORED_RANGES,
+    LABS,
+    REVISED_FEATURES,
+    STANDARD_FEATURES,
+    VITALS,
+    FeatureSet,
+)
 from stayspark.sources.cache import cached_frame
 from stayspark.sources.storage import output_folder
 from stayspark.sources.tables import HospitalTables, read_table, read_tables
@@ -27,9 +35,18 @@ from stayspark.sources.tables import HospitalTables, read_table, read_tables
 _BEDSIDE = replace(VITALS, count="n_readings")
 
 
-def stay_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stay_features(
+    spark: SparkSession, tables_dir: str, features: FeatureSet = STANDARD_FEATURES
+) -> DataFrame:
     """The feature table: each completed stay's length, demographics, diagnoses and first day."""
-    return clinical.feature_table(HospitalTables.read(spark, tables_dir))
+    return clinical.feature_table(HospitalTables.read(spark, tables_dir), features)
+
+
+def custom_stay_features(
+    spark: SparkSession, tables_dir: str, features: FeatureSet = REVISED_FEATURES
+) -> DataFrame:
+    """The feature table from the caller's own item sets, code ranges and window lengths."""
+    return stay_features(spark, tables_dir, features)
 
 
 def cached_stay_features(
@@ -50,12 +67,14 @@ def incremental_feature_upsert(
     tables_dir: str,
     cutoff: datetime = DEFAULT_CUTOFF,
     output_dir: str | None = None,
+    features: FeatureSet = STANDARD_FEATURES,
 ) -> DataFrame:
-    """Save the feature table as of ``cutoff``, then merge in later stays and late readings."""
+    """Bring a saved feature table up to date; a new one is first saved as of ``cutoff``."""
     tables = HospitalTables.read(spark, tables_dir)
-    store = FeatureStore(output_folder(spark, output_dir, "feature-store"))
-    store.add(0, news_between(tables, until=cutoff))
-    store.add(1, news_between(tables, since=cutoff))
+    store = FeatureStore(output_folder(spark, output_dir, "feature-store"), features)
+    if store.is_empty():
+        store.update(news_between(tables, until=cutoff))
+    store.update(tables)
     return store.read()
 
 

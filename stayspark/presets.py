@@ -1,5 +1,8 @@
-"""The clinical settings behind the standard feature table."""
+"""The clinical settings behind the standard feature table, and the means to define others."""
 
+from dataclasses import dataclass, field, replace
+
+from stayspark.operators.codes import CodeRanges
 from stayspark.operators.readings import ReadingWindow
 
 # Laboratory item ids behind each mean, taken over an admission's first 24 hours.
@@ -42,11 +45,62 @@ EXPLORED_RANGES = {
 
 CATEGORIES = ("ethnicity", "admission_type", "insurance", "marital_status")
 DEMOGRAPHICS = ("age", "is_male", *CATEGORIES)
-FEATURE_GROUPS = {
-    "diagnoses": ("num_diagnoses", *CONDITION_RANGES),
-    "labs": tuple(LABS.concepts),
-    "vitals": tuple(VITALS.concepts),
-}
-FEATURES = (*DEMOGRAPHICS, *(name for group in FEATURE_GROUPS.values() for name in group))
+
+
+@dataclass(frozen=True)
+class FeatureSet:
+    """The code ranges to count and the readings to average; the defaults are the standard ones.
+
+    Ranges and item sets may overlap.
+    """
+
+    conditions: CodeRanges = field(default_factory=CONDITION_RANGES.copy)
+    labs: ReadingWindow = LABS
+    vitals: ReadingWindow = VITALS
+
+    def __post_init__(self):
+        names = [name.lower() for name in self.table_columns]
+        if repeated := sorted({name for name in names if names.count(name) > 1}):
+            raise ValueError(f"The column names {repeated} are used more than once")
+
+    @property
+    def groups(self) -> dict[str, tuple[str, ...]]:
+        """The features besides the demographics, by their source."""
+        return {
+            "diagnoses": ("num_diagnoses", *self.conditions),
+            "labs": tuple(self.labs.concepts),
+            "vitals": tuple(self.vitals.concepts),
+        }
+
+    @property
+    def names(self) -> tuple[str, ...]:
+        return (*DEMOGRAPHICS, *(name for group in self.groups.values() for name in group))
+
+    @property
+    def table_columns(self) -> tuple[str, ...]:
+        return ("icustay_id", "subject_id", "hadm_id", "los_hours", *self.names)
+
+
+STANDARD_FEATURES = FeatureSet()
+FEATURE_GROUPS, FEATURES = STANDARD_FEATURES.groups, STANDARD_FEATURES.names
 NUMERIC_FEATURES = tuple(name for name in FEATURES if name not in CATEGORIES)
-FEATURE_TABLE_COLUMNS = ("icustay_id", "subject_id", "hadm_id", "los_hours", *FEATURES)
+
+# An example of a caller's own definition: other ranges, items and window lengths.
+REVISED_FEATURES = FeatureSet(
+    {f"n_{name}": EXPLORED_RANGES[name] for name in ("circulatory", "cardiac", "renal")},
+    replace(
+        LABS,
+        hours=48,
+        concepts={"avg_glucose": (51001,), "avg_sodium": (50983,), "avg_creatinine": (50912,)},
+    ),
+    replace(
+        VITALS,
+        hours=12,
+        concepts={
+            "avg_heart_rate": VITALS.concepts["avg_heart_rate"],
+            "avg_sbp": VITALS.concepts["avg_sbp"],
+            "avg_cuff_sbp": (455, 220179),
+            "avg_breathing": (1389, 224000),
+        },
+    ),
+)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from stayspark.incremental.features import STAY_COLUMNS, FeatureStore
 from stayspark.operators.readings import concept_readings, usable_readings
-from stayspark.presets import LABS, VITALS
+from stayspark.presets import STANDARD_FEATURES, FeatureSet
 from stayspark.sources.storage import SharedPath
 from stayspark.sources.tables import HospitalTables
 from stayspark.sources.versioned import VersionedTable
@@ -15,23 +15,27 @@ from stayspark.streaming.batches import StreamJob, for_each_joint_batch
 STREAMED_TABLES = ("icustays", "diagnoses_icd", "labevents", "chartevents")
 
 
-def feature_table_job(tables: HospitalTables, folder: SharedPath) -> StreamJob:
+def feature_table_job(
+    tables: HospitalTables, folder: SharedPath, features: FeatureSet = STANDARD_FEATURES
+) -> StreamJob:
     """Upsert each completed stay's features when it arrives, and again whenever they may change.
 
-    The ``STREAMED_TABLES`` of ``tables`` are streams and the others are fixed.
+    The ``STREAMED_TABLES`` of ``tables`` are streams and the others are fixed. A stay may arrive
+    while it is open and again once it has ended.
     """
-    store = FeatureStore(folder)
-    diagnoses = VersionedTable(folder / "diagnoses")
+    store = FeatureStore(folder, features, fixed_admissions=True)
+    diagnoses = VersionedTable(folder / "diagnoses", found_by="hadm_id")
+    labs, vitals = features.labs, features.vitals
 
     def handle(batch_no: int, diagnoses_icd: DataFrame, **arrived: DataFrame) -> None:
         recoded = diagnoses.commit(batch_no, diagnoses_icd)
-        store.add(batch_no, replace(tables, diagnoses_icd=diagnoses.read(), **arrived), recoded)
+        store.add(batch_no, replace(tables, diagnoses_icd=recoded, **arrived), diagnoses)
 
     streams = {
         "icustays": tables.icustays.select(*STAY_COLUMNS),
         "diagnoses_icd": tables.diagnoses_icd.select("hadm_id", "icd9_code"),
-        "labevents": usable_readings(concept_readings(tables.labevents, LABS), LABS),
-        "chartevents": usable_readings(concept_readings(tables.chartevents, VITALS), VITALS),
+        "labevents": usable_readings(concept_readings(tables.labevents, labs), labs),
+        "chartevents": usable_readings(concept_readings(tables.chartevents, vitals), vitals),
     }
     writer = for_each_joint_batch(streams, handle)
     return StreamJob(writer, folder, lambda: store.read().drop("merge_action"))

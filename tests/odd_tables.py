@@ -23,9 +23,9 @@ TEXTS += ["\uff5e", "\U0001f3e5", "it's \"so\" \\", "long " * 300]
 KNOWN_CODES = ["25000", "25099", "25100", "025001", "250.02", "4139", "41000", "41499", "V4581"]
 KNOWN_CODES += ["E41401", "NONE", "", "\u0662\u0665\u0660\u0660\u0660", "9" * 25, "58000", "46000"]
 UNKNOWN_CODES = [None, "25001 ", "v4581", "99999"]
-LAB_ITEMS = [50983, 50868, 50912, 51000, 211]
+LAB_ITEMS = [50983, 50868, 50912, 51001, 211]
 VITAL_ITEMS = [211, 220045, 51, 442, 455, 6701, 220179, 220050, 456, 443, 220180, 220051]
-VITAL_ITEMS += [223761, 678, 999, 50983]
+VITAL_ITEMS += [223761, 678, 1389, 50983]
 
 SITE_SCHEMA = """
     icustay_id bigint, subject_id bigint, hadm_id bigint, intime timestamp_ntz,

@@ -1,11 +1,27 @@
+from dataclasses import replace
 from datetime import datetime
+from pathlib import Path
 
+import pyarrow.compute as pc
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from stayspark.clinical import feature_table
-from stayspark.incremental.features import FeatureStore, news_between
+from stayspark.incremental.coverage import READINGS, news_between
+from stayspark.incremental.features import FeatureStore
+from stayspark.incremental.summaries import LateOwnerSummary
+from stayspark.plans.extraction import incremental_feature_upsert
+from stayspark.presets import REVISED_FEATURES, VITALS
 from stayspark.sources.tables import HospitalTables
-from tests.support import assert_same_rows, session_settings, sql_result
+from tests.support import (
+    AS_IF_LARGE,
+    add_file,
+    assert_same_rows,
+    rows_moved,
+    session_settings,
+    sql_result,
+    stored_table,
+)
 
 FIRST, SECOND = datetime(2203, 10, 1), datetime(2204, 2, 1)
 
@@ -40,3 +56,73 @@ def test_a_feature_store_catches_up_despite_a_stop_and_a_repeat(spark, odd_dir,
     assert_same_rows(store.read().drop("merge_action"), expected)
     _, _, last_batch = folder.glob("features/*-changes-*")
     assert 0 < spark.read.parquet(str(last_batch)).count() < len(expected)
+
+
+def test_the_job_follows_growing_tables(spark, odd_dir, tmp_path):
+    tables, store = tmp_path / "tables", tmp_path / "store"
+    instalments = [{}, {}, {}]
+    for name in (path.stem for path in Path(odd_dir).iterdir()):
+        rows = stored_table(odd_dir, name)
+        parts = [rows[number::3] for number in range(3)]
+        if name in READINGS:
+            # The second instalment is stored after the first; the third is slipped in among both.
+            timely, late = rows[::2], pc.field("storetime") >= SECOND
+            early = ~late | pc.field("storetime").is_null()
+            parts = [timely.filter(early), timely.filter(late), rows[1::2]]
+        for instalment, part in zip(instalments, parts, strict=True):
+            instalment[name] = part
+
+    for instalment in instalments:
+        for name, rows in instalment.items():
+            add_file(tables, name, rows)
+        result = incremental_feature_upsert(spark, str(tables), output_dir=str(store)).toArrow()
+        assert_same_rows(result.drop("merge_action"), sql_result(tables, "stay_features"))
+    added_up_anew = store.glob("vitals/summary/*-changes-0-*")
+    assert sorted(int(path.name.split("-")[0]) for path in added_up_anew) == [0, 3]
+
+    files = set(store.rglob("*"))
+    assert_same_rows(incremental_feature_upsert(spark, str(tables), output_dir=str(store)), result)
+    assert set(store.rglob("*")) == files
+
+
+def test_a_stopped_update_under_other_features_is_made_good(spark, odd_dir, folder):
+    tables, store = HospitalTables.read(spark, odd_dir), FeatureStore(folder, REVISED_FEATURES)
+    store.update(news_between(tables, until=FIRST))
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="on purpose"):
+        patch.setattr("stayspark.clinical.join_features", stop)
+        store.update(news_between(tables, until=SECOND))
+    store.update(tables)
+    assert_same_rows(store.read().drop("merge_action"), sql_result(odd_dir, "custom_stay_features"))
+
+
+def stays_and_readings(spark, first: int, count: int, day: int = 1):
+    """Some stays, and a reading for each of them and for as many that have yet to arrive."""
+    moment = f"TIMESTAMP_NTZ '2200-01-{day:02d}'"
+    reading = [f"{moment} AS charttime", "211L AS itemid", "80D AS valuenum"]
+    return (
+        spark.range(first, first + 2 * count).selectExpr("id AS icustay_id", *reading),
+        spark.range(first, first + count).selectExpr("id AS icustay_id", f"{moment} AS intime"),
+    )
+
+
+def test_a_batch_costs_the_same_when_the_state_is_ten_times_as_large(spark, folder):
+    costs = []
+    for size in (20_000, 200_000):
+        summary = LateOwnerSummary(folder / str(size), VITALS)
+        unmerged = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+        with session_settings(spark, AS_IF_LARGE | unmerged):
+            summary.add(0, *stays_and_readings(spark, 0, size))
+            with rows_moved(spark) as moved:
+                changed = summary.add(1, *stays_and_readings(spark, size - 100, 200))
+        assert_same_rows(changed.groupBy("vitals_count_24h").count(), [(2, 200)])
+        costs.append(moved)
+    assert all(0 < costs[1][kind] < 2 * costs[0][kind] for kind in ("read", "shuffled")), costs
+
+
+def test_an_owner_may_come_again_but_not_with_another_anchor(spark, folder):
+    summary = LateOwnerSummary(folder, VITALS)
+    for batch_no, first in enumerate([0, 1, 1]):
+        summary.add(batch_no, *stays_and_readings(spark, first, 1))
+    assert_same_rows(summary.read().select("icustay_id", "vitals_count_24h"), [(0, 1), (1, 3)])
+    with pytest.raises(SparkRuntimeException, match="intime of icustay_id 1 has changed"):
+        summary.add(3, *stays_and_readings(spark, 1, 1, day=2))

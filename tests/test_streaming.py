@@ -4,6 +4,7 @@ from collections import Counter
 from dataclasses import replace
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -66,8 +67,8 @@ class Feed:
 
 @pytest.fixture
 def feed(spark, odd_dir, tmp_path, monkeypatch) -> Feed:
-    # Snapshots are taken at once, so that the few batches of a test meet them.
-    monkeypatch.setattr(VersionedTable, "snapshot_every", 1)
+    # Folders are merged at once, so that the few batches of a test meet merged ones.
+    monkeypatch.setattr(VersionedTable, "fan_in", 2)
     return Feed(spark, odd_dir, tmp_path)
 
 
@@ -123,6 +124,18 @@ def test_late_rows_of_any_stream_reach_the_feature_table(feed, odd_dir):
     assert_same_rows(features, sql_result(odd_dir, "stay_features"))
 
 
+def test_a_stay_may_arrive_open_and_again_when_it_has_ended(feed, odd_dir):
+    feed.follow(jobs.stream_stay_features, "icustays", "chartevents")
+    stays = stored_table(odd_dir, "icustays")
+    no_end = pa.nulls(len(stays), stays["outtime"].type)
+    still_open = stays.set_column(stays.column_names.index("outtime"), "outtime", no_end)
+    add_file(feed.tables, "icustays", still_open)
+    feed.deliver(icustays=[0], chartevents=[0])
+    add_file(feed.tables, "icustays", still_open)
+    features = feed.deliver(icustays=[0, 1, 1, 2], chartevents=[1, 2])
+    assert_same_rows(features, sql_result(odd_dir, "stay_features"))
+
+
 def test_live_predictions_end_at_those_for_the_whole_first_day(feed, odd_dir):
     feed.follow(jobs.stream_live_predictions, "chartevents")
     feed.deliver_and_die("summary", chartevents=[0, 1])
@@ -162,19 +175,21 @@ def test_monthly_losses_take_in_late_rows(feed, odd_dir):
 
 def test_training_goes_on_from_its_saved_weights_and_learns_each_batch_once(feed, odd_dir):
     feed.follow(jobs.stream_training, "site_extract", settings=replace(ONE_EPOCH, batch_size=8))
-    finish = Run.finish_epochs
+    finish = Run.finish_epoch
 
     def finish_and_die(*arguments):
         finish(*arguments)
         raise OSError("stopped on purpose")
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(Run, "finish_epochs", finish_and_die)
+        patch.setattr(Run, "finish_epoch", finish_and_die)
         feed.deliver(site_extract=[0])
-    first, second = feed.deliver(site_extract=[1, 2]).orderBy("epoch").collect()
+    with pytest.MonkeyPatch.context() as patch:
+        patch.delattr(Run, "finished")
+        first, second = feed.deliver(site_extract=[1, 2]).orderBy("epoch").collect()
     assert (first.attempt_no, second.attempt_no) == (1, 2)
     run = Run(SharedPath(feed.spark, feed.output), second.run_id)
-    weights = run.load_optimizer(run.finished()[-1]).network.parameters
+    weights = run.load_state(run.last_finished()).network.parameters
     assert (latest_model(run).network.parameters == weights).all()
 
     early = set(stored_table(odd_dir, "site_extract")[0::3]["icustay_id"].to_pylist())
