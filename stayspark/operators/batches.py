@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayspark.functions.columns import array_literal, column, seeded_hash
+from stayspark.operators.splits import TRAIN, VAL
+from stayspark.session import in_parallel
 from stayspark.sources.storage import materialize
 
 
@@ -39,7 +41,7 @@ def deal_shuffled(
     frame: DataFrame, key: str, epochs: int, batch_size: int = 64, seed: int = 42
 ) -> DataFrame:
     """Repeat the rows for each ``epoch`` with a ``batch_no`` and ``slot_no`` drawn anew."""
-    repeated = frame.select(F.explode(F.sequence(F.lit(1), F.lit(epochs))).alias("epoch"), "*")
+    repeated = _for_each_epoch(frame, epochs)
     draw = seeded_hash(seed, "shuffle", F.col("epoch"), column(key))
     # Epoch and draw make one number, as Spark sorts much faster when the first key decides.
     numbered, n_rows = number_rows(repeated, "_place", F.col("epoch") + draw / 2.0**65, column(key))
@@ -47,6 +49,35 @@ def deal_shuffled(
     return _deal(numbered, place_in_epoch, batch_size)
 
 
+def deal_sides(
+    frame: DataFrame, key: str, side: Column, epochs: int, batch_size: int = 64, seed: int = 42
+) -> DataFrame:
+    """Deal the training rows anew in each epoch, and the validation rows alike in all of them."""
+    if min(epochs, batch_size) < 1:
+        raise ValueError("The epochs and the batch size must be at least 1")
+    train, val = in_parallel(
+        frame.sparkSession,
+        [
+            lambda: deal_shuffled(frame.where(side == TRAIN), key, epochs, batch_size, seed),
+            lambda: deal_in_order(frame.where(side == VAL), key, batch_size).drop("batch_rows"),
+        ],
+    )
+    return train.unionByName(_for_each_epoch(val, epochs))
+
+
+def gather_batches(dealt: DataFrame) -> DataFrame:
+    """One row per batch of dealt vectors: its ``features`` matrix and ``labels``, in slot order."""
+    rows = F.sort_array(F.collect_list(F.struct("slot_no", "features", "label"))).alias("rows")
+    batch = ["epoch", "split", "batch_no"]
+    features = F.col("rows.features").alias("features", metadata=dealt.schema["features"].metadata)
+    labels = F.col("rows.label").alias("labels")
+    return dealt.groupBy(*batch).agg(rows).select(*batch, features, labels)
+
+
+def _for_each_epoch(frame: DataFrame, epochs: int) -> DataFrame:
+    return frame.select(F.explode(F.sequence(F.lit(1), F.lit(epochs))).alias("epoch"), "*")
+
+
 def _deal(numbered: DataFrame, place: Column, batch_size: int) -> DataFrame:
     seat = {"batch_no": F.floor(place / batch_size), "slot_no": (place % batch_size).cast("int")}
     return numbered.withColumns(seat).drop("_place")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayspark.functions.columns import column
-from stayspark.operators.batches import number_rows
+from stayspark.operators.batches import deal_sides, number_rows
 from stayspark.operators.cleaning import DEFAULT_RULES, CleaningRules, fit_cleaner
 from stayspark.operators.splits import DEFAULT_SPLIT, SplitRules, exact_split, fit_label_bins
 from stayspark.operators.vectors import ModelInput, input_vector
@@ -40,13 +40,27 @@ class Dataset:
 
         The feature names travel in the metadata of ``features``, also when it is saved as Parquet.
         """
+        return self.frame.select(*self._vector_columns(element_type))
+
+    def batches(self, epochs: int = 1, batch_size: int = 64, seed: int = 42) -> DataFrame:
+        """The 32-bit ``vectors`` for each ``epoch``, with their ``batch_no`` and ``slot_no``.
+
+        Each side is numbered by itself: training rows in a new order every epoch, validation rows
+        by key. Vectors are built after the sort, so their indicators are never shuffled. Pass the
+        result to ``gather_batches`` for one matrix per batch.
+        """
+        dealt = deal_sides(self.frame, self.key, self.side, epochs, batch_size, seed)
+        key, split, *vector = self._vector_columns("float")
+        return dealt.select("epoch", key, split, "batch_no", "slot_no", *vector)
+
+    def _vector_columns(self, element_type: str) -> list[Column]:
         features = input_vector(self.frame, self.inputs, element_type)
-        return self.frame.select(
+        return [
             column(self.key),
             self.side.alias("split"),
             features.alias("features", metadata={"feature_names": self.feature_names}),
             column(self.label).cast(element_type).alias("label"),
-        )
+        ]
 
 
 def build_dataset(

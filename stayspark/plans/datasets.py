@@ -6,7 +6,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayspark.operators.batches import deal_in_order, deal_shuffled
+from stayspark.operators.batches import deal_in_order, deal_shuffled, gather_batches
+from stayspark.operators.cleaning import DEFAULT_RULES, CleaningRules
 from stayspark.operators.splits import DEFAULT_SPLIT, SplitRules, exact_split, fit_label_bins
 from stayspark.plans.inputs import (
     DEFAULT_CUTOFF,
@@ -16,20 +17,59 @@ from stayspark.plans.inputs import (
     split_by_time,
     usable_saved_rows,
 )
-from stayspark.sources.storage import output_folder
+from stayspark.presets import REVISED_FEATURES, FeatureSet
+from stayspark.sources.storage import output_folder, write_table
 from stayspark.workflow import FeatureSource, prepare_dataset
 
+# An example of a caller's own settings for the loader.
+LOADER_CLEANING = CleaningRules(max_label=1080, numeric_fill="mean")
+LOADER_SPLIT = SplitRules(val_size=0.25, seed=7)
+
 
 def training_dataset(
-    spark: SparkSession, tables_dir: str, cache_path: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    cache_path: str | None = None,
+    sql: str | None = None,
+    cleaning: CleaningRules = DEFAULT_RULES,
+    split: SplitRules = DEFAULT_SPLIT,
 ) -> DataFrame:
     """From the raw tables to 32-bit training and validation vectors, split by label decile."""
-    return prepare_dataset(spark, FeatureSource(tables_dir, cache_path=cache_path)).vectors()
+    source = FeatureSource(tables_dir, sql, cache_path)
+    return prepare_dataset(spark, source, cleaning, split).vectors()
 
 
-def saved_frame_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
+def dataset_batches(
+    spark: SparkSession,
+    tables_dir: str,
+    features: FeatureSet = REVISED_FEATURES,
+    sql: str | None = None,
+    cache_path: str | None = None,
+    cleaning: CleaningRules = LOADER_CLEANING,
+    split: SplitRules = LOADER_SPLIT,
+    epochs: int = 2,
+    batch_size: int = 128,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """The whole loader: save shuffled training and fixed validation batches, and list their rows.
+
+    The frame is the result of ``sql`` if that is given, and else the table of the ``features``. Each
+    saved batch is a 32-bit matrix with its labels, and carries the feature names as metadata.
+    """
+    source = FeatureSource(tables_dir, sql, cache_path, features=features)
+    dealt = prepare_dataset(spark, source, cleaning, split).batches(epochs, batch_size, split.seed)
+    write_table(gather_batches(dealt), output_folder(spark, output_dir, "batches"))
+    return dealt
+
+
+def saved_frame_dataset(
+    spark: SparkSession,
+    tables_dir: str,
+    cleaning: CleaningRules = DEFAULT_RULES,
+    split: SplitRules = DEFAULT_SPLIT,
+) -> DataFrame:
     """Training and validation vectors from a saved frame, whatever columns it has."""
-    return split_by_label(spark, tables_dir).vectors()
+    return split_by_label(spark, tables_dir, cleaning, split).vectors()
 
 
 def fit_then_apply_cleaning(

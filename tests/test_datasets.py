@@ -6,20 +6,22 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from stayspark.extraction_sql import extraction_sql
 from stayspark.operators.batches import deal_in_order, deal_shuffled, number_rows
 from stayspark.operators.cleaning import CleaningRules
 from stayspark.operators.datasets import build_dataset
 from stayspark.operators.splits import SplitRules
 from stayspark.plans.datasets import (
+    dataset_batches,
     fit_then_apply_cleaning,
     saved_frame_dataset,
     shuffled_batches,
     training_dataset,
 )
-from stayspark.presets import CATEGORIES, NUMERIC_FEATURES
+from stayspark.presets import CATEGORIES, NUMERIC_FEATURES, REVISED_FEATURES
 from stayspark.workflow import FeatureSource, prepare_dataset
 from tests import brute_force
-from tests.support import assert_same_rows, frame_of, rows_of, session_settings
+from tests.support import assert_same_rows, frame_of, records, rows_of, session_settings, sql_result
 
 
 def check_dataset(result, rows: list[dict], numbers, texts) -> None:
@@ -111,3 +113,40 @@ def test_shuffles_depend_on_the_seed_and_not_on_the_partitioning(spark):
     dealt = rows_of(deal_shuffled(ids, "id", 2))
     assert rows_of(deal_shuffled(ids.repartition(3), "id", 2)) == dealt
     assert rows_of(deal_shuffled(ids, "id", 2, seed=1)) != dealt
+
+
+def test_more_than_twenty_thousand_categories_are_encoded(spark):
+    frame = spark.range(21_000).selectExpr("id", "1 AS los_hours", "lpad(id, 5, '0') AS code")
+    vectors = build_dataset(frame, "id", split=SplitRules(strata=1)).vectors()
+    for row in records(vectors.where("id % 2999 = 0")):
+        assert (len(row["features"]), *np.flatnonzero(row["features"])) == (21_000, row["id"])
+
+
+def test_the_loader_batches_both_sides_with_their_vectors(spark, odd_dir, tmp_path):
+    result = dataset_batches(spark, odd_dir, batch_size=16, output_dir=str(tmp_path)).toArrow()
+    stays = records(sql_result(odd_dir, "custom_stay_features"))
+    stays = {stay["icustay_id"]: stay for stay in stays if 0 < (stay["los_hours"] or 0) <= 1080}
+    numbers = [name for name in REVISED_FEATURES.names if name not in CATEGORIES]
+    inputs = brute_force.learn_inputs(stays.values(), numbers, CATEGORIES)
+    for entry, mean in zip(inputs, pd.DataFrame(stays.values())[numbers].mean()):
+        entry["fill_value"] = mean
+
+    dealt = result.to_pandas().sort_values(["epoch", "split", "batch_no", "slot_no"])
+    rows = [stays[key] for key in dealt["icustay_id"]]
+    np.testing.assert_allclose(np.stack(dealt["features"]), brute_force.vectors(rows, inputs), 1e-6)
+    np.testing.assert_allclose(dealt["label"], brute_force.labels_of(rows), 1e-6)
+    sides = dealt.groupby(["epoch", "split"])
+    assert (dealt["batch_no"] * 16 + dealt["slot_no"]).equals(sides.cumcount())
+    orders = sides["icustay_id"].agg(list)
+    assert orders[1, "val"] == orders[2, "val"] and orders[1, "train"] != orders[2, "train"]
+    assert len(orders[1, "val"]) == math.ceil(len(stays) / 4)
+    assert all(sorted(orders[epoch].sum()) == sorted(stays) for epoch in (1, 2))
+
+    saved = spark.read.parquet(str(tmp_path)).orderBy("epoch", "split", "batch_no")
+    assert saved.schema["features"].metadata["feature_names"][:13] == numbers
+    matrices, labels = zip(*saved.select("features", "labels").collect(), strict=True)
+    np.testing.assert_array_equal(np.concatenate(matrices), np.stack(dealt["features"]))
+    np.testing.assert_array_equal(np.concatenate(labels), dealt["label"])
+
+    from_sql = dataset_batches(spark, odd_dir, sql=extraction_sql(REVISED_FEATURES), batch_size=16)
+    assert_same_rows(from_sql, result, tolerance=1e-6)
