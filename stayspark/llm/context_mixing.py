@@ -5,8 +5,8 @@ stays on the cluster. From it come the hashed bit counts, and then the mixer: sh
 train it online, and their results are averaged. Only the table of bit counts and the mixer are
 fetched and broadcast, and their sizes are fixed by ``Contexts``.
 
-The model reads a text as its words, with A-Z lower-cased, joined by one space and followed by an end
-mark. Null and empty texts are the end mark alone.
+The model reads a text as its words, with A-Z lower-cased, joined by one space and followed by an
+end mark. Null and empty texts are the end mark alone.
 """
 
 import math

@@ -5,8 +5,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stayspark.functions.columns import column
 from stayspark.operators.joins import lookup_join
-from stayspark.operators.sizing import estimated_bytes
+from stayspark.operators.sizing import estimated_bytes, is_file_scan
 from stayspark.sources.storage import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -58,4 +59,20 @@ def with_total_before(
     carried = parts.select("_part", earlier("_group", "_part").alias("_carried"))
     summed = ranged.join(F.broadcast(carried.where(F.col("_carried") != 0)), "_part", "left")
     before = earlier("_part", *order) + F.zeroifnull("_carried")
-    return summed.select(*frame.columns, before.alias("before"))
+    return summed.select(*map(column, frame.columns), before.alias("before"))
+
+
+def with_stored_place(frame: DataFrame, *kept: str) -> DataFrame:
+    """The ``kept`` columns, and each row's ``place`` from 0 in the order that its files have.
+
+    Spark reads files in any order, so this is how a sorted table's order is recovered. The place is
+    null for rows that do not come straight from files.
+    """
+    if not is_file_scan(frame):
+        return frame.select(*kept, F.lit(None).cast("long").alias("place"))
+    origin = frame.metadataColumn("_metadata")
+    file, row = origin["file_path"].alias("_file"), origin["row_index"].alias("_row")
+    rows, by_number = frame.select(*kept, file, row), [F.length("_file"), "_file"]
+    files = with_total_before(rows.groupBy("_file").count(), F.col("count"), by_number)
+    placed = lookup_join(rows, "_file", materialize(files.drop("count")))
+    return placed.select(*kept, (F.col("before") + F.col("_row")).alias("place"))
