@@ -1,7 +1,7 @@
 """Window summaries that take in readings batch by batch.
 
-Stored tables are cut down to a batch's keys as they are scanned, so what a batch reads, shuffles and
-writes grows with the batch and not with the state.
+Stored tables are cut down to a batch's keys as they are scanned, so what a batch reads, shuffles
+and writes grows with the batch and not with the state.
 """
 
 from collections.abc import Iterator

@@ -5,7 +5,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The span of the keys is cut into at most 2**14 equal cells, of which the occupied ones are fetched.
+# The span of the keys is cut into about 2**14 equal cells, and the occupied ones are fetched.
 CELL_BITS = 14
 # Scans are given at most this many ranges to skip by.
 MAX_RANGES = 64

@@ -53,8 +53,8 @@ def dataset_batches(
 ) -> DataFrame:
     """The whole loader: save shuffled training and fixed validation batches, and list their rows.
 
-    The frame is the result of ``sql`` if that is given, and else the table of the ``features``. Each
-    saved batch is a 32-bit matrix with its labels, and carries the feature names as metadata.
+    The frame is the result of ``sql`` if that is given, and else the table of the ``features``.
+    Each saved batch is a 32-bit matrix with its labels, and carries the feature names as metadata.
     """
     source = FeatureSource(tables_dir, sql, cache_path, features=features)
     dealt = prepare_dataset(spark, source, cleaning, split).batches(epochs, batch_size, split.seed)
