@@ -50,7 +50,7 @@ def remove_repeated_passages(
     """
     if window_words < 1:
         raise ValueError(f"A window must have at least one word, not {window_words}")
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    docs = docs.select("doc_id", "text")
     candidates = candidate_blocks(docs, window_words, piece_runs)
 
     # Cutting the blocks and parsing both read this one shuffle of the texts.
@@ -112,7 +112,8 @@ def _parse(window_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
     for docs in (batch[rows] for batch in batches for rows in text_blocks(batch["text"], 2**21)):
         references = (blocks.as_py() for blocks in docs["blocks"])
         results = map(partial(_remove, window_words), utf8_texts(docs["text"]), references)
-        yield pa.record_batch([docs["doc_id"], *zip(*results, strict=True)], schema=_RESULT)
+        ids = docs["doc_id"].cast(pa.int64())
+        yield pa.record_batch([ids, *zip(*results, strict=True)], schema=_RESULT)
 
 
 def _remove(window_words: int, text: bytes, blocks: list[bytes] | None) -> tuple:

@@ -70,7 +70,7 @@ def _runs(window_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
         yield pa.record_batch(
             {
                 "anchor": anchors[firsts].view(np.int64),
-                "doc_id": docs["doc_id"].take(rows[firsts]),
+                "doc_id": docs["doc_id"].take(rows[firsts]).cast(pa.int64()),
                 "block": blocks[firsts],
                 "low": low,
                 "high": high,
