@@ -40,9 +40,9 @@ def candidate_blocks(docs: DataFrame, window_words: int, piece_runs: int = 1024)
     runs = docs.select("doc_id", "text").dropna().mapInArrow(partial(_runs, window_words), _RUNS)
     piece = F.pmod(F.xxhash64("doc_id", "block"), F.col("pieces"))
     # Half a hash tells apart the few windows of an anchor, unless the anchor is crowded.
-    dealt = with_pieces(runs, "anchor", piece_runs).withColumns(
-        {"group": F.xxhash64("anchor", piece), "high": F.when(F.col("pieces") > 1, F.col("high"))}
-    )
+    high = F.when(F.col("pieces") > 1, F.col("high")).otherwise(F.array())
+    dealt = with_pieces(runs, "anchor", piece_runs)
+    dealt = dealt.withColumns({"group": F.xxhash64("anchor", piece), "high": high})
     first = materialize(sorted_by_group(dealt, "group").mapInArrow(_settle_runs, _FINDINGS))
     unsettled = first.select("group", "windows").dropna()
     second = sorted_by_group(unsettled, "group").mapInArrow(_settle_crowded, _FINDINGS)
