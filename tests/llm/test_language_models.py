@@ -23,7 +23,8 @@ def unigram_scorer(training: list[str | None]):
 
     def score(text: str | None) -> tuple[int, int, float]:
         own = [counts[token] for token in [*words_of(lower(text)), None]]
-        return len(own), sum(c > 0 for c in own), sum(math.log10((c + 1) / denominator) for c in own)
+        logs = (math.log10((count + 1) / denominator) for count in own)
+        return len(own), sum(count > 0 for count in own), sum(logs)
 
     return score, counts.total()
 
@@ -40,7 +41,9 @@ def model(spark):
 
 def test_the_job_matches_brute_force_and_compresses_held_out_text(spark, corpus_dir, documents):
     score, total = unigram_scorer([d["text"] for d in documents if not held_out(d["doc_id"], 7)])
-    expected = [(d["doc_id"], held_out(d["doc_id"], 7), total, *score(d["text"])) for d in documents]
+    expected = [
+        (doc["doc_id"], held_out(doc["doc_id"], 7), total, *score(doc["text"])) for doc in documents
+    ]
     found = language_model_scores(spark, corpus_dir).toArrow()
     exact = ["doc_id", "held_out", "train_tokens", "n_tokens", "n_known", "base_score"]
     assert_same_rows(found.select(exact), expected)

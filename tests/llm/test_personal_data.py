@@ -20,7 +20,8 @@ TRICKY = [
 
 
 def apply(spark, expression, texts) -> list:
-    return [row[0] for row in frame_of(spark, "text string", zip(texts)).select(expression).collect()]
+    results = frame_of(spark, "text string", zip(texts)).select(expression)
+    return [row[0] for row in results.collect()]
 
 
 def redacted(spark, texts) -> list:

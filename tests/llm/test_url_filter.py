@@ -47,7 +47,9 @@ def test_the_job_matches_brute_force_without_joins_or_python(spark):
     assert not any(step in physical_plan(found) for step in ("Join", "Exchange", "Python"))
 
 
-@pytest.mark.parametrize(("urls", "rules"), [(ODD_URLS, URL_RULES), (ODD_URLS, ()), ([], URL_RULES)])
+@pytest.mark.parametrize(
+    ("urls", "rules"), [(ODD_URLS, URL_RULES), (ODD_URLS, ()), ([], URL_RULES)]
+)
 def test_odd_urls_and_empty_sides(spark, urls, rules):
     rows = [(key, url) for url in urls for key in (1, 1, None)]
     pages = frame_of(spark, PAGES, rows).selectExpr("*", "1 AS host", "2 AS found", "3 AS key")
@@ -64,5 +66,6 @@ def test_many_overlapping_rules_in_several_passes(spark):
 
     rules = [(generator.choice(["allow", "block"]), *place(3)) for _ in range(80)]
     urls = ["https://" + "".join(place(4)) for _ in range(400)]
-    found = judge_urls(frame_of(spark, PAGES, enumerate(urls)), rule_table(spark, rules), "allow", 50)
+    pages = frame_of(spark, PAGES, enumerate(urls))
+    found = judge_urls(pages, rule_table(spark, rules), rules_per_pass=50)
     assert_same_rows(found, [(key, *url_verdict(url, rules)) for key, url in enumerate(urls)])

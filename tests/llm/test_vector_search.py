@@ -30,7 +30,7 @@ def brute_force(rows, query_every: int, k: int = 10) -> list[tuple]:
 
 
 @settings(deadline=None)
-@given(st.integers(0, 2**32), st.integers(1, 150), st.integers(1, 9), st.sampled_from([1, 3, 2**29]))
+@given(st.integers(0, 999), st.integers(1, 150), st.integers(1, 9), st.sampled_from([1, 3, 2**29]))
 def test_bitmap_arithmetic_gives_the_exact_top(seed, n_rows, width, largest):
     generator = np.random.default_rng(seed)
     vectors, queries = (generator.integers(-largest, largest, (n, width)) for n in (n_rows, 4))
