@@ -99,7 +99,7 @@ def _cut_blocks(docs: DataFrame, candidates: DataFrame, window_words: int) -> Da
     )
 
     def cut(words: Column, block: Column) -> Column:
-        reference = F.struct(F.col("doc_id").alias("source_id"), block.alias("block"))
+        reference = F.struct(F.col("doc_id").cast("long").alias("source_id"), block.alias("block"))
         held = F.slice(words, block * BLOCK_WINDOWS + 1, BLOCK_WINDOWS + window_words - 1)
         return F.struct(reference.alias("reference"), F.array_join(held, " ").alias("words"))
 

@@ -47,6 +47,6 @@ def test_a_passage_needs_a_whole_window_in_one_earlier_document(spark):
     parts = {1: passage[:60], 2: passage[30:85], 3: passage[71:], 4: passage, 5: passage[71:]}
     rows = [(key, f"{prose(key, 7)} start{key} {' '.join(part)}") for key, part in parts.items()]
     rows += [(0, " ".join([prose(9, 60)] * 2))]
-    found = remove_repeated_passages(frame_of(spark, ROWS, rows)).collect()
+    found = remove_repeated_passages(frame_of(spark, "doc_id int, text string", rows)).collect()
     spans = {row["doc_id"]: list(map(tuple, row["spans"])) for row in found}
     assert spans == {0: [], 1: [], 2: [], 3: [], 4: [(8, 93)], 5: []}
