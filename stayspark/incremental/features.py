@@ -68,10 +68,10 @@ class FeatureStore:
         (self._path / f"coverage/{batch_no:012d}.json").publish(now.to_json().encode())
         if last and finished and not then.differs(covered, coverage.READINGS):
             news = replace(coverage.news_between(tables, covered.horizon), icustays=tables.icustays)
-            self._take_in(batch_no, news, review_all=now.differs(covered, coverage.DESCRIPTIONS))
+            self._take_in(batch_no, news, describe_all=now.differs(covered, coverage.DESCRIPTIONS))
         else:
             logger.info("Adding up all readings for %s", self._path)
-            self._take_in(batch_no, tables, review_all=True, anew=True)
+            self._take_in(batch_no, tables, describe_all=True, anew=True)
 
     def add(
         self, batch_no: int, news: HospitalTables, diagnoses: VersionedTable | None = None
@@ -94,7 +94,7 @@ class FeatureStore:
         batch_no: int,
         news: HospitalTables,
         diagnoses: VersionedTable | None = None,
-        review_all: bool = False,
+        describe_all: bool = False,
         anew: bool = False,
     ) -> None:
         ended = news.icustays.select(*STAY_COLUMNS).where(F.isnotnull("outtime"))
@@ -113,7 +113,7 @@ class FeatureStore:
         if self.is_empty():
             rows = self._describe(arrived, news, diagnoses, few=False)
             self._features.commit(batch_no, rows.withColumn("merge_action", F.lit("unchanged")))
-        elif review_all:
+        elif describe_all:
             rows = self._describe(self._vitals.owners.read(), news, diagnoses, few=False)
             stored = self.read().drop("merge_action")
             self._features.commit(batch_no, _marked(rows.subtract(stored), stored))
@@ -138,16 +138,16 @@ class FeatureStore:
         self, stays: DataFrame, tables: HospitalTables, diagnoses: VersionedTable | None, few: bool
     ) -> DataFrame:
         """The feature rows of some stays. For ``few`` of them, all sources are cut down first."""
-        if few:
-            people = clinical.demographics_of(stays, tables.patients, tables.admissions)
-            wanted, coded = stays, prune(tables.diagnoses_icd, "hadm_id", stays)
-        else:
-            people = clinical.demographics(tables.patients, tables.admissions)
-            wanted, coded = None, tables.diagnoses_icd
-        coded = coded if diagnoses is None else diagnoses.read(wanted)
+        wanted = stays if few else None
+
+        def theirs(table: DataFrame, key: str) -> DataFrame:
+            return prune(table, key, stays) if few else table
+
+        coded = diagnoses.read(wanted) if diagnoses else theirs(tables.diagnoses_icd, "hadm_id")
+        people = theirs(tables.patients, "subject_id"), theirs(tables.admissions, "hadm_id")
         return clinical.join_features(
             clinical.completed_stays(stays),
-            people,
+            clinical.demographics(*people),
             clinical.diagnosis_counts(coded, tables.d_icd_diagnoses, self._set.conditions),
             self._labs.read(wanted),
             self._vitals.read(wanted),
