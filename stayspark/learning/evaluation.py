@@ -1,6 +1,7 @@
 """Scoring a frame with saved models, and measuring where and why they err."""
 
 from collections.abc import Sequence
+from fractions import Fraction
 from itertools import compress
 
 import numpy as np
@@ -13,6 +14,7 @@ from stayspark.functions.columns import column
 from stayspark.learning.model import Model
 from stayspark.learning.packing import Packing, as_matrix
 from stayspark.operators.profiles import aggregate_to_rows
+from stayspark.operators.quantiles import exact_quantiles
 
 
 def predict_with_each(
@@ -66,6 +68,23 @@ def worst_predictions(
     return outcomes.withColumn("error_rank", rank).where(F.col("error_rank") <= count)
 
 
+def interval_bounds(
+    calibration: DataFrame, label: str, prediction: str, coverage: float
+) -> tuple[Column, Column]:
+    """A range around any prediction that holds the label in ``coverage`` of the calibration rows.
+
+    Its ends are exact quantiles of the signed errors, so it also makes up for a biased model. The
+    rows are scanned several times, and should be ones that the model was not trained on.
+    """
+    if not 0 < coverage < 1:
+        raise ValueError(f"coverage must lie between 0 and 1, not {coverage!r}")
+    tail, error = (1 - Fraction(str(coverage))) / 2, column(label) - column(prediction)
+    [ends] = exact_quantiles(calibration, [error], [tail, 1 - tail])
+    if not ends:
+        raise ValueError("There are no rows to calibrate on")
+    return column(prediction) + ends[0].value, column(prediction) + ends[1].value
+
+
 def reliance_on_inputs(frame: DataFrame, model: Model, label: str) -> DataFrame:
     """The model's RMSE as it is, and with each ``source_column`` in turn missing from every row.
 

@@ -5,7 +5,8 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-MICROSECONDS_PER_HOUR = 3_600_000_000
+from stayspark.functions.times import MICROSECONDS_PER_HOUR
+
 _PER_DAY = 24 * MICROSECONDS_PER_HOUR
 
 

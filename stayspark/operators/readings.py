@@ -7,7 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayspark.functions.columns import has_number
-from stayspark.functions.times import elapsed_seconds, hours_after
+from stayspark.functions.times import (
+    MICROSECONDS_PER_HOUR,
+    elapsed_seconds,
+    hours_after,
+    microseconds,
+)
 from stayspark.operators.joins import lookup_join
 
 
@@ -91,6 +96,32 @@ def summarize_items(
     return grouped.agg(F.count("*").alias(window.count), F.avg(window.value).alias("avg_value"))
 
 
+def summarize_trends(readings: DataFrame, owners: DataFrame, window: ReadingWindow) -> DataFrame:
+    """One row per owner and concept (``feature_name``) with a counting reading: how it moved.
+
+    ``spread`` is the standard deviation. ``slope_per_hour`` is that of the least-squares line
+    through the readings, and null if they span less than an hour, where it would be mostly noise.
+    """
+    item, value = F.col(window.item), F.col(window.value)
+    names = (F.when(item.isin(*items), name) for name, items in window.concepts.items())
+    elapsed = microseconds(F.col(window.time)) - microseconds(F.col(window.anchor))
+    points = readings_in_window(concept_readings(readings, window), owners, window).select(
+        window.key,
+        value,
+        elapsed.alias("_elapsed"),
+        F.explode(F.array_compact(F.array(*names))).alias("feature_name"),
+    )
+    spans_an_hour = F.max("_elapsed") - F.min("_elapsed") >= MICROSECONDS_PER_HOUR
+    slope = F.when(spans_an_hour, F.regr_slope(value, "_elapsed") * MICROSECONDS_PER_HOUR)
+    return points.groupBy(window.key, "feature_name").agg(
+        F.count("*").alias(window.count),
+        F.min(value).alias("min_value"),
+        F.max(value).alias("max_value"),
+        F.stddev_pop(value).alias("spread"),
+        slope.alias("slope_per_hour"),
+    )
+
+
 def summarize_horizons(
     readings: DataFrame, owners: DataFrame, window: ReadingWindow, horizons: Sequence[int]
 ) -> DataFrame:

@@ -1,5 +1,6 @@
 """Jobs that account for what the extraction drops, pools or has to fill in."""
 
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,10 +10,18 @@ from stayspark.clinical import completed_stays, stay_length, with_features
 from stayspark.functions.columns import has_number
 from stayspark.operators.cleaning import DEFAULT_RULES
 from stayspark.operators.codes import irregular_codes
+from stayspark.operators.drift import population_stability
 from stayspark.operators.profiles import aggregate_to_rows, count_missing
 from stayspark.operators.readings import ReadingWindow, concept_readings, count_outcomes
-from stayspark.operators.splits import DEFAULT_SPLIT, VAL, SplitRules, exact_split, fit_label_bins
-from stayspark.plans.inputs import KEY, LABEL
+from stayspark.operators.splits import (
+    DEFAULT_SPLIT,
+    VAL,
+    SplitRules,
+    exact_split,
+    fit_label_bins,
+    time_split,
+)
+from stayspark.plans.inputs import DEFAULT_CUTOFF, KEY, LABEL, usable_saved_rows
 from stayspark.presets import FEATURES, LABS, VITALS
 from stayspark.sources.tables import HospitalTables, read_table, read_tables
 
@@ -119,3 +128,17 @@ def concept_item_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     results, readings = read_tables(spark, tables_dir, "labevents", "chartevents")
     return profile(results, LABS).unionByName(profile(readings, VITALS))
+
+
+def feature_drift(
+    spark: SparkSession, tables_dir: str, cutoff: datetime = DEFAULT_CUTOFF
+) -> DataFrame:
+    """How far each feature of the saved frame has shifted in later stays, to time a retraining.
+
+    A stability index above 0.25 is commonly read as a large shift.
+    """
+    kept = usable_saved_rows(spark, tables_dir)
+    features = list(filter(DEFAULT_RULES.is_feature, kept.columns))
+    numbers = [name for name in DEFAULT_RULES.columns(kept, "numeric") if name in features]
+    others = [name for name in features if name not in numbers]
+    return population_stability(kept, time_split("intime", cutoff) == VAL, numbers, others)

@@ -17,6 +17,7 @@ from stayspark.operators.readings import (
     summarize_horizons,
     summarize_items,
     summarize_periods,
+    summarize_trends,
     summarize_window,
 )
 from stayspark.plans.inputs import DEFAULT_CUTOFF
@@ -127,6 +128,11 @@ def vitals_by_horizon(
     return summarize_horizons(*_bedside_tables(spark, tables_dir), _BEDSIDE, horizons)
 
 
+def vitals_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each vital sign's range, spread and slope over a stay's first day, which its mean hides."""
+    return summarize_trends(*_bedside_tables(spark, tables_dir), _BEDSIDE)
+
+
 def daily_vitals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vital-sign means for every day of a stay, so that predictions can be renewed daily."""
     return summarize_periods(*_bedside_tables(spark, tables_dir), _BEDSIDE, "stay_day")

@@ -1,27 +1,31 @@
 """Jobs that predict with saved models and evaluate them."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayspark import clinical
 from stayspark.functions.columns import as_number, or_unknown
-from stayspark.functions.times import microseconds
+from stayspark.functions.times import MICROSECONDS_PER_HOUR, microseconds
 from stayspark.learning.evaluation import (
     compare_models,
     errors_by,
+    interval_bounds,
     predict_with_each,
     reliance_on_inputs,
     worst_predictions,
 )
 from stayspark.learning.model import Model, with_each_model
-from stayspark.operators.census import MICROSECONDS_PER_HOUR, midnight_census
+from stayspark.operators.census import midnight_census
 from stayspark.operators.cleaning import DEFAULT_RULES
 from stayspark.operators.joins import lookup_join
 from stayspark.operators.profiles import stack_categories
 from stayspark.operators.readings import concept_readings, summarize_periods
 from stayspark.operators.sizing import spread
-from stayspark.operators.splits import fit_label_bins
+from stayspark.operators.splits import VAL, fit_label_bins, time_split
 from stayspark.plans.inputs import (
+    DEFAULT_CUTOFF,
     KEY,
     LABEL,
     PREDICTION,
@@ -33,6 +37,7 @@ from stayspark.plans.inputs import (
     usable_saved_rows,
 )
 from stayspark.presets import CATEGORIES, FEATURES, VITALS
+from stayspark.sources.storage import materialize
 from stayspark.sources.tables import HospitalTables, read_tables
 
 
@@ -101,6 +106,29 @@ def score_saved_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
     return with_each_model(saved_models(spark, tables_dir), SAVED_FRAME, predictions)
 
 
+def prediction_intervals(
+    spark: SparkSession,
+    tables_dir: str,
+    model_name: str = "site_deep",
+    coverage: float = 0.9,
+    cutoff: datetime = DEFAULT_CUTOFF,
+) -> DataFrame:
+    """Give each later stay a likely range of hours, from the model's errors on the earlier ones."""
+    model = saved_model(spark, tables_dir, model_name)
+    kept = spread(usable_saved_rows(spark, tables_dir), KEY)
+    later = (time_split("intime", cutoff) == VAL).alias("later")
+    outcomes = materialize(kept.select(KEY, LABEL, model.prediction(kept).alias(PREDICTION), later))
+    low, high = interval_bounds(outcomes.where("NOT later"), LABEL, PREDICTION, coverage)
+    return outcomes.where("later").select(
+        KEY,
+        LABEL,
+        PREDICTION,
+        F.greatest(low, F.lit(0.0)).alias("lower_hours"),
+        F.greatest(high, F.lit(0.0)).alias("upper_hours"),
+        F.col(LABEL).between(low, high).alias("is_covered"),
+    )
+
+
 def model_losses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Squared, absolute and smooth-L1 loss of every stay model, beside predicting the mean."""
     stays = DEFAULT_RULES.keep(_stays_to_score(spark, tables_dir))
