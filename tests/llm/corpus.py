@@ -25,9 +25,9 @@ ODD_TEXTS = (
     "one",
     "Two Words",
     "  padded   with\tall\x0bkinds\x0cof\r\nspace ",
-    "no break here\x1cor\x85here",
-    "İSTANBUL ΟΔΟΣ é ́x 😀😀 𝒜𝒷 日本語のテキスト",
-    "<|endoftext|> it's<|startoftext|>I'LL 'em\x00 ﻿",
+    "no\u00a0break\u2003here\x1cor\x85here",
+    "İSTANBUL ΟΔΟΣ e\u0301 \u0301x 😀😀 𝒜𝒷 日本語のテキスト",
+    "<|endoftext|> it's<|startoftext|>I'LL 'em\x00 \ufeff",
     "again " * 300,
     "x" * 3000,
 )

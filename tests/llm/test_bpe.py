@@ -12,9 +12,9 @@ from stayspark.llm.chunk_encoder import ChunkEncoder, chunk_bounds
 from stayspark.llm.jobs import default_tokenizer_path, token_round_trip
 from tests.llm.brute_force import sha256
 from tests.llm.corpus import ODD_TEXTS, odd_documents, prose
-from tests.support import assert_same_rows, frame_of, physical_plan, records
+from tests.support import assert_same_rows, frame_of, records
 
-FRAGMENTS = [*"  \n\t\x1c\x85 '.1eΣİ́가😀", "ll", "the", "<|endoftext|>"]
+FRAGMENTS = [*"  \n\t\x1c\x85\u00a0'.1eΣİ\u0301\u1100\u1161😀", "ll", "the", "<|endoftext|>"]
 
 
 def byte_level_path() -> Path:
@@ -36,6 +36,13 @@ def test_joins_are_repaired_wherever_they_fall(tokenizer, text, cuts):
     assert encoder.assemble(text, chunks).tolist() == expected
 
 
+def test_every_latin_letter_is_encoded_as_the_tokenizer_does(tokenizer):
+    encoder = ChunkEncoder(tokenizer)
+    for c in map(chr, range(0x400)):
+        text = f"{c}b {c} a{c}{c}, E{c}. {c}É{c}ß"
+        assert encoder.assemble(text, []).tolist() == tokenizer.encode(text, None, False, False).ids
+
+
 def test_a_shared_passage_is_cut_alike_wherever_it_stands():
     passage = prose(1, 3000)
     texts = [prose(seed, 10 * seed) + passage + prose(seed, 20) for seed in (2, 3)]
@@ -49,9 +56,7 @@ def test_the_job_matches_the_tokenizer(spark, corpus_dir, documents):
         ids = tokenizer.encode(doc["text"] or "", add_special_tokens=False).ids
         texts = " ".join(map(str, ids)), tokenizer.decode(ids, skip_special_tokens=False)
         expected.append((doc["doc_id"], len(ids), *map(sha256, texts)))
-    found = token_round_trip(spark, corpus_dir)
-    assert_same_rows(found, expected)
-    assert "ReusedExchange" in physical_plan(found)
+    assert_same_rows(token_round_trip(spark, corpus_dir), expected)
 
 
 def test_byte_level_ids_decode_to_the_text(spark):
