@@ -35,7 +35,7 @@ _LIMIT, _RESOLUTION = 12, 16
 _KNOTS = np.arange(-_LIMIT, _LIMIT + 2)
 _TRAINING_BATCH, _WEIGHT_RATE, _MAP_RATE = 256, 0.1, 0.02
 _TEXT_RATE, _LARGEST_TEXT_STEP = 0.001, 0.05
-_GRAMS_AT_ONCE, _DISTINCT_GRAMS, _STEPS_AT_ONCE, _LANES = 2**11, 2**19, 2**15, 64
+_GRAMS_AT_ONCE, _DISTINCT_GRAMS, _STEPS_AT_ONCE, _LANES = 2**11, 2**19, 2**15, 128
 
 
 @dataclass(frozen=True)
@@ -50,7 +50,9 @@ class Contexts:
             raise ValueError(f"Orders must be two or more rising numbers up to 6: {self.orders}")
 
     def grams(self, windows: np.ndarray) -> np.ndarray:
-        return windows.astype(np.uint64).ravel() & np.uint64(256 ** (self.orders[-1] + 1) - 1)
+        grams = windows.astype(np.uint64).ravel()
+        grams &= np.uint64(256 ** (self.orders[-1] + 1) - 1)
+        return grams
 
     def slots(self, grams: np.ndarray) -> np.ndarray:
         """The slot for each ``[order, bit, gram]``."""
@@ -150,13 +152,15 @@ class Scorer:
         self._costs, self._errors = costs.astype(np.float32), errors.astype(np.float32)
         self._rows = _nodes(np.arange(256)).T.copy() * len(mixed)
         self._rows[ord(PAD)] = 0
+        # Which of a byte's votes feed which of its bits.
+        self._feeds = np.eye(8, dtype=np.float32).repeat(len(self._weights), axis=0)
 
     def bits(self, texts: Sequence[bytes]) -> np.ndarray:
         """The cost of each text in bits. The texts advance side by side, a step at a time."""
         windows, n_steps = byte_windows(texts)
         owners = np.arange(len(texts)).repeat(n_steps)
         steps = np.arange(len(windows)) - offsets_of(n_steps)[owners]
-        gains = np.ones((len(texts), 8, len(self._weights), 1), np.float32)
+        gains = np.ones((len(texts), len(self._feeds)), np.float32)
         totals = np.zeros(len(texts))
         for rows, distinct, places in self._parts(windows, np.argsort(steps, kind="stable")):
             votes, symbols = self._weighted_votes(distinct), distinct.astype(np.uint8)
@@ -188,17 +192,18 @@ class Scorer:
             slots = self._contexts.slots(grams[part])
             weights = self._weights.take(_gates(self._evidence.take(slots[-2:])), axis=1)
             weighted[part] = (weights * self._votes.take(slots)).T
-        return weighted
+        return weighted.reshape(len(grams), -1)
 
     def _step(
         self, votes: np.ndarray, symbols: np.ndarray, gains: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """The cost of one step of each lane, and the slope for the lane's gains."""
-        votes = votes.swapaxes(1, 2)
-        mixed = (votes @ (gains * _RESOLUTION))[..., 0] + (_LIMIT * _RESOLUTION + 0.5)
-        cells = mixed.clip(0, 2 * _LIMIT * _RESOLUTION).astype(np.intp)
-        cells += self._rows.take(symbols, 0).swapaxes(1, 2)
-        slopes = votes.swapaxes(2, 3) @ self._errors.take(cells)[..., None]
+        mixed = votes @ (gains[..., None] * self._feeds)
+        mixed *= _RESOLUTION
+        mixed += _LIMIT * _RESOLUTION + 0.5
+        cells = mixed.clip(0, 2 * _LIMIT * _RESOLUTION, out=mixed).astype(np.intp)
+        cells += self._rows.take(symbols, 0)
+        slopes = np.einsum("lvb,vb->lv", votes.mT @ self._errors.take(cells), self._feeds)
         return self._costs.take(cells).sum((1, 2)), slopes
 
 

@@ -20,7 +20,7 @@ from stayspark.sources.storage import materialize
 END_TOKEN = ""
 # The broadcast part of the vocabulary has only tokens of at most this many bytes.
 _LONGEST_COMMON_TOKEN = 32
-_BLOCK_BYTES = 2**24
+_BLOCK_BYTES = 2**23
 _PARTIAL_TYPE = "struct<n_tokens: long, n_known: long, log_counts: double, rare: array<string>>"
 
 
@@ -84,7 +84,7 @@ class UnigramModel:
             return pa.record_batch(fields | {"rare": rare}).to_struct_array()
 
         def score_common(texts: pa.Array) -> pa.Array:
-            blocks = text_blocks(texts, _BLOCK_BYTES // 2)
+            blocks = text_blocks(texts, _BLOCK_BYTES)
             return pa.concat_arrays([score_block(texts[block]) for block in blocks])
 
         return F.arrow_udf(score_common, _PARTIAL_TYPE)("text")
