@@ -57,7 +57,7 @@ def measure(tables: HospitalTables, earlier: datetime) -> tuple[Coverage, Covera
 
     rows = reduce(lambda a, b: a.union(b), (hashed(*table) for table in tables.by_name().items()))
     early_hash = F.when(F.col("is_early"), F.col("hash"))
-    checksums = (F.concat_ws(":", F.count(value), F.sum(value)) for value in ("hash", early_hash))
+    checksums = (F.concat_ws(":", F.count(part), F.try_sum(part)) for part in ("hash", early_hash))
     found = rows.groupBy("table").agg(F.max("at"), *checksums).collect()
     ends = (latest + timedelta(microseconds=1) for _, latest, _, _ in found if latest)
     return (

@@ -57,7 +57,10 @@ class FeatureStore:
         found by their ids. If other rows have changed, every stay is described again from the
         stored totals. Readings that were slipped in among the covered ones cannot be told from
         those, so the totals are then added up anew. Either way only changed stays are written.
+
+        Raises ``ValueError`` if the tables no longer have a stored stay.
         """
+        self._check_definition()
         last = self._path.last_match("coverage/*.json")
         covered = coverage.Coverage.from_json(last.read_bytes()) if last else coverage.NOTHING
         batch_no = int(last.name.removesuffix(".json")) + 1 if last else 0
@@ -65,6 +68,10 @@ class FeatureStore:
         now, then = coverage.measure(tables, covered.horizon)
         if last and finished and now == covered:
             return
+        if not self.is_empty():
+            ended = tables.icustays.where(F.isnotnull("outtime"))
+            if lost := self.read().select("icustay_id").join(ended, "icustay_id", "anti").count():
+                raise ValueError(f"{lost} stays in {self._path} are no longer completed stays")
         (self._path / f"coverage/{batch_no:012d}.json").publish(now.to_json().encode())
         if last and finished and not then.differs(covered, coverage.READINGS):
             news = replace(coverage.news_between(tables, covered.horizon), icustays=tables.icustays)
@@ -83,12 +90,20 @@ class FeatureStore:
         table that holds them all. A stop leaves the table as it was, and adding the same batch
         again changes nothing.
         """
+        self._check_definition()
         due = self._features.last_version() + 1
         if batch_no > due:
             raise ValueError(f"Batch {batch_no} cannot be added before batch {due}")
         if batch_no == due:
             self._take_in(batch_no, news, diagnoses)
 
+    def _check_definition(self) -> None:
+        saved, definition = self._path / "definition.txt", repr(self._set).encode()
+        if not saved.exists():
+            saved.publish(definition)
+        elif saved.read_bytes() != definition:
+            raise ValueError(f"{self._path} holds other features; they are described in {saved}")
+
     def _take_in(
         self,
         batch_no: int,

@@ -135,7 +135,9 @@ def rows_moved(spark: SparkSession):
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    stages = list(map(store.lastStageAttempt, {stage for job in jobs for stage in job.stageIds}))
+    # A long session soon forgets the stages that it skipped, which moved nothing.
+    numbers = filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    stages = list(map(store.lastStageAttempt, numbers))
     moved["read"] = sum(stage.inputRecords() for stage in stages)
     moved["shuffled"] = sum(stage.shuffleWriteRecords() for stage in stages)
 

@@ -1,4 +1,3 @@
-from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 
@@ -94,6 +93,11 @@ def test_a_stopped_update_under_other_features_is_made_good(spark, odd_dir, fold
     store.update(tables)
     assert_same_rows(store.read().drop("merge_action"), sql_result(odd_dir, "custom_stay_features"))
 
+    with pytest.raises(ValueError, match="other features"):
+        FeatureStore(folder).update(tables)
+    with pytest.raises(ValueError, match="no longer completed"):
+        store.update(news_between(tables, until=FIRST))
+
 
 def stays_and_readings(spark, first: int, count: int, day: int = 1):
     """Some stays, and a reading for each of them and for as many that have yet to arrive."""
