@@ -7,7 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayspark import clinical
-from stayspark.incremental import coverage
+from stayspark.incremental.coverage import (
+    DESCRIPTIONS,
+    NOTHING,
+    READINGS,
+    Coverage,
+    measure,
+    news_between,
+)
 from stayspark.incremental.summaries import LateOwnerSummary, RunningSummary
 from stayspark.operators.joins import lookup_join, prune
 from stayspark.operators.readings import concept_readings
@@ -61,25 +68,32 @@ class FeatureStore:
         Raises ``ValueError`` if the tables no longer have a stored stay.
         """
         self._check_definition()
-        last = self._path.last_match("coverage/*.json")
-        covered = coverage.Coverage.from_json(last.read_bytes()) if last else coverage.NOTHING
-        batch_no = int(last.name.removesuffix(".json")) + 1 if last else 0
-        finished = self._features.last_version() == batch_no - 1
-        now, then = coverage.measure(tables, covered.horizon)
-        if last and finished and now == covered:
-            return
-        if not self.is_empty():
-            ended = tables.icustays.where(F.isnotnull("outtime"))
-            if lost := self.read().select("icustay_id").join(ended, "icustay_id", "anti").count():
-                raise ValueError(f"{lost} stays in {self._path} are no longer completed stays")
-        (self._path / f"coverage/{batch_no:012d}.json").publish(now.to_json().encode())
-        if last and finished and not then.differs(covered, coverage.READINGS):
-            news = replace(coverage.news_between(tables, covered.horizon), icustays=tables.icustays)
-            self._take_in(batch_no, news, describe_all=now.differs(covered, coverage.DESCRIPTIONS))
-        else:
+        batch_no = max(self._vitals.last_batch(), self._labs.last_batch()) + 1
+        note, last_note = (self._path / f"coverage/{n:012d}.json" for n in (batch_no, batch_no - 1))
+        # The note is written last, so without it the update before this one was stopped halfway.
+        covered = Coverage.from_json(last_note.read_bytes()) if last_note.exists() else NOTHING
+
+        def start_over() -> None:
             logger.info("Adding up all readings for %s", self._path)
             self._take_in(batch_no, tables, describe_all=True, anew=True)
 
+        def prepare() -> None:
+            self._check_none_lost(tables.icustays)
+            if covered is NOTHING:
+                start_over()
+
+        steps = [lambda: measure(tables, covered.horizon), prepare]
+        (now, then), _ = in_parallel(self._path.spark, steps)
+        if covered is not NOTHING:
+            if now == covered:
+                return
+            if then.differs(covered, READINGS):
+                start_over()
+            else:
+                news = replace(news_between(tables, covered.horizon), icustays=tables.icustays)
+                self._take_in(batch_no, news, describe_all=now.differs(covered, DESCRIPTIONS))
+        note.publish(now.to_json().encode())
+
     def add(
         self, batch_no: int, news: HospitalTables, diagnoses: VersionedTable | None = None
     ) -> None:
@@ -104,6 +118,12 @@ class FeatureStore:
         elif saved.read_bytes() != definition:
             raise ValueError(f"{self._path} holds other features; they are described in {saved}")
 
+    def _check_none_lost(self, icustays: DataFrame) -> None:
+        if not self.is_empty():
+            ended = icustays.where(F.isnotnull("outtime"))
+            if lost := self.read().select("icustay_id").join(ended, "icustay_id", "anti").count():
+                raise ValueError(f"{lost} stays in {self._path} are no longer completed stays")
+
     def _take_in(
         self,
         batch_no: int,
@@ -113,17 +133,20 @@ class FeatureStore:
         anew: bool = False,
     ) -> None:
         ended = news.icustays.select(*STAY_COLUMNS).where(F.isnotnull("outtime"))
-        arrived = self._vitals.admit(batch_no, ended, anew)
         readings = concept_readings(news.chartevents, self._set.vitals)
         results = concept_readings(news.labevents, self._set.labs)
         admissions = news.admissions.select("hadm_id", self._set.labs.anchor)
-        vitals, labs, _ = in_parallel(
-            arrived.sparkSession,
-            [
+
+        def by_stay() -> tuple[DataFrame, DataFrame]:
+            stays = self._vitals.admit(batch_no, ended, anew)
+            steps = [
                 lambda: self._vitals.add(batch_no, readings, ended, anew),
-                lambda: self._labs.add(batch_no, results, admissions, anew),
-                lambda: self._links.commit(batch_no, arrived["hadm_id", "icustay_id"], anew=anew),
-            ],
+                lambda: self._links.commit(batch_no, stays["hadm_id", "icustay_id"], anew=anew),
+            ]
+            return stays, in_parallel(self._path.spark, steps)[0]
+
+        (arrived, vitals), labs = in_parallel(
+            self._path.spark, [by_stay, lambda: self._labs.add(batch_no, results, admissions, anew)]
         )
         if self.is_empty():
             rows = self._describe(arrived, news, diagnoses, few=False)

@@ -43,6 +43,10 @@ class RunningSummary:
             counting = readings_in_window(readings, theirs, window)
             return self._fold_in(batch_no, add_up(counting, window, [window.key]), anew)
 
+    def last_batch(self) -> int:
+        """The number of the last batch of which anything is stored, or -1."""
+        return self._table.last_version()
+
     def read(self, wanted: DataFrame | None = None) -> DataFrame:
         """The summaries of all owners, or at least of those in ``wanted``."""
         return self._summaries(self._table.read(wanted))
@@ -86,13 +90,16 @@ class LateOwnerSummary(RunningSummary):
         self.owners = VersionedTable(path / "owners", key=[window.key])
         self._waiting = VersionedTable(path / "waiting", found_by=window.key)
 
+    def last_batch(self) -> int:
+        return self.owners.last_version()
+
     def admit(self, batch_no: int, owners: DataFrame, anew: bool = False) -> DataFrame:
         """Store and return the owners that are new or changed, with the flag ``is_new``.
 
         Of several rows for one owner in a batch the greatest counts, and null is less than a value.
         An owner's anchor must not change, because its readings have been added up by then.
         """
-        if batch_no <= self.owners.last_version():
+        if batch_no <= self.last_batch():
             return self.owners.committed(batch_no)
         key, anchor = self._window.key, self._window.anchor
         latest = owners.dropna(subset=key).groupBy(key).agg(F.max(F.struct("*")).alias("row"))
