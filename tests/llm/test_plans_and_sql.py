@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stayspark.llm import bpe, jobs, sql
 from stayspark.llm.frames import with_stored_place, with_total_before
+from stayspark.llm.mixing import in_rotation, mix
 from stayspark.llm.substring_dedup import remove_repeated_passages
 from stayspark.sources.storage import materialize
 from stayspark.sources.tables import read_table
@@ -51,6 +52,13 @@ def test_texts_are_shuffled_once_for_both_their_uses(spark, operator):
     assert re.search(r"ReusedExchange \[.*text#", physical_plan(result))
 
 
+def test_mixing_shuffles_the_texts_only_to_meet_their_plan_and_to_be_sorted(spark):
+    with session_settings(spark, AS_IF_LARGE):
+        mixed = mix(read_table(spark, data_dir("sf0.001"), "documents"), in_rotation((1,)))
+        above_the_texts, _, _ = physical_plan(mixed).partition("FileScan")
+    assert above_the_texts.count("Exchange") == 2
+
+
 def test_running_totals_split_a_dominant_group(spark):
     rows = spark.range(9000).withColumn("source", F.when(F.col("id") % 3 == 0, "rare"))
     with session_settings(spark, MANY_PARTITIONS):
