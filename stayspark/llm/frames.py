@@ -31,10 +31,15 @@ def sorted_by_group(frame: DataFrame, key: str) -> DataFrame:
     return frame.repartition(key).sortWithinPartitions(key)
 
 
+def crowded_pieces(frame: DataFrame, key: str, limit: int) -> DataFrame:
+    """A stored table of the keys with over ``limit`` rows, and the ``pieces`` that they fill."""
+    sizes = frame.groupBy(key).count().where(F.col("count") > limit)
+    return materialize(sizes.select(key, F.ceil(F.col("count") / limit).alias("pieces")))
+
+
 def with_pieces(frame: DataFrame, key: str, limit: int) -> DataFrame:
     """Add ``pieces``: how many groups of about ``limit`` rows it takes to hold the key's rows."""
-    sizes = frame.groupBy(key).count().where(F.col("count") > limit)
-    crowded = materialize(sizes.select(key, F.ceil(F.col("count") / limit).alias("pieces")))
+    crowded = crowded_pieces(frame, key, limit)
     return lookup_join(frame, key, crowded, how="left").fillna({"pieces": 1})
 
 
