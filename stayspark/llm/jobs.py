@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayspark.llm import bpe, personal_data
+from stayspark.llm.bit_mixer import Contexts
 from stayspark.llm.context_mixing import fit_context_model
 from stayspark.llm.frames import over_all_cores
 from stayspark.llm.language_id import fit_language_profiles
@@ -65,11 +66,13 @@ def nearest_vectors(
     return search(build_index(vectors), vectors.where(F.col("vec_id") % query_every == 0), k)
 
 
-def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+def language_model_scores(
+    spark: SparkSession, tables_dir: str, contexts: Contexts = Contexts()
+) -> DataFrame:
     """Score every document by context mixing and by unigrams, learned from six sevenths of them."""
     docs, held_out = read_documents(spark, tables_dir), _held_out(folds=7)
     training = docs.where(~held_out)
-    unigrams, mixing = fit_unigrams(training), fit_context_model(training)
+    unigrams, mixing = fit_unigrams(training), fit_context_model(training, contexts)
     cost = mixing.cost("text").alias("cost")
     return unigrams.score(docs, "doc_id", held_out.alias("held_out"), cost).select(
         "doc_id",
