@@ -26,6 +26,19 @@ def over_all_cores(docs: DataFrame) -> DataFrame:
     return docs.repartition(cores) if estimated_bytes(docs) < cores * SMALL_BYTES_PER_CORE else docs
 
 
+def origin_hash(frame: DataFrame) -> Column:
+    """A hash of where each row is stored, which parts a row from its repeats in every scan alike.
+
+    Rows that do not come straight from files all get the same value, so only the spread of work
+    may rest on it.
+    """
+    if not is_file_scan(frame):
+        return F.lit(0).cast("long")
+    origin = frame.metadataColumn("_metadata")
+    known = frame.select(origin).schema[0].dataType.names
+    return F.xxhash64(*(origin[name] for name in ("file_path", "row_index") if name in known))
+
+
 def sorted_by_group(frame: DataFrame, key: str) -> DataFrame:
     """Bring each key's rows together in one partition, for ``blocks.whole_groups``."""
     return frame.repartition(key).sortWithinPartitions(key)

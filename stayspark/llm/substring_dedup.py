@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from stayspark.llm.blocks import text_blocks, utf8_texts
-from stayspark.llm.frames import WORD, let
+from stayspark.llm.frames import WORD, let, origin_hash
 from stayspark.llm.rolling import rolling_hashes
-from stayspark.llm.window_index import BLOCK_WINDOWS, candidate_blocks
+from stayspark.llm.window_index import BLOCK_WINDOWS, PLACE_BITS, candidate_blocks
 from stayspark.operators.joins import lookup_join
 from stayspark.operators.sizing import shuffle_partitions
 
@@ -34,6 +34,8 @@ _RESULT = pa.schema(
 )
 # Stands for the end of a reference block, and for any word that the document lacks.
 _NO_MATCH = -1
+# Rows are dealt by these, so that an id with very many rows is never gathered in one task.
+_ROW_KEY = ["doc_id", "part"]
 
 
 def remove_repeated_passages(
@@ -50,16 +52,17 @@ def remove_repeated_passages(
     """
     if window_words < 1:
         raise ValueError(f"A window must have at least one word, not {window_words}")
-    docs = docs.select("doc_id", "text")
+    part = F.shiftrightunsigned(F.xxhash64("text", origin_hash(docs)), PLACE_BITS + 1)
+    docs = docs.select("doc_id", part.alias("part"), "text")
     candidates = candidate_blocks(docs, window_words, piece_runs)
 
     # Cutting the blocks and parsing both read this one shuffle of the texts.
     has_id = F.col("doc_id").isNotNull()
-    dealt = docs.where(has_id).repartition(shuffle_partitions(docs.sparkSession), "doc_id")
+    dealt = docs.where(has_id).repartition(shuffle_partitions(docs.sparkSession), *_ROW_KEY)
     blocks = _cut_blocks(dealt, candidates, window_words)
-    references = lookup_join(candidates, "reference", blocks).groupBy("doc_id")
+    references = lookup_join(candidates, "reference", blocks).groupBy(_ROW_KEY)
     gathered = references.agg(F.collect_set(F.col("words").cast("binary")).alias("blocks"))
-    ready = dealt.join(gathered, "doc_id", "left").unionByName(docs.where(~has_id), True)
+    ready = dealt.join(gathered, _ROW_KEY, "left").unionByName(docs.where(~has_id), True)
     parsed = ready.mapInArrow(partial(_parse, window_words), from_arrow_schema(_RESULT))
     return parsed.withColumn("kept_text", F.col("kept_text").cast("string"))
 
@@ -94,18 +97,20 @@ def long_factors(
 
 def _cut_blocks(docs: DataFrame, candidates: DataFrame, window_words: int) -> DataFrame:
     """The ``words`` of each ``reference`` that some document asks for, once."""
-    wanted = candidates.groupBy(F.col("reference.source_id").alias("doc_id")).agg(
+    part = F.shiftright("reference.block", PLACE_BITS).alias("part")
+    wanted = candidates.groupBy(F.col("reference.source_id").alias("doc_id"), part).agg(
         F.collect_set("reference.block").alias("wanted")
     )
 
     def cut(words: Column, block: Column) -> Column:
         reference = F.struct(F.col("doc_id").cast("long").alias("source_id"), block.alias("block"))
-        held = F.slice(words, block * BLOCK_WINDOWS + 1, BLOCK_WINDOWS + window_words - 1)
+        place = block % 2**PLACE_BITS
+        held = F.slice(words, place * BLOCK_WINDOWS + 1, BLOCK_WINDOWS + window_words - 1)
         return F.struct(reference.alias("reference"), F.array_join(held, " ").alias("words"))
 
     all_words = F.regexp_extract_all("text", F.lit(WORD), 0)
     blocks = let(all_words, lambda words: F.transform("wanted", lambda block: cut(words, block)))
-    return docs.join(wanted, "doc_id").select(F.inline(blocks))
+    return docs.join(wanted, _ROW_KEY).select(F.inline(blocks))
 
 
 def _parse(window_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

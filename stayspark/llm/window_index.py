@@ -24,20 +24,24 @@ from stayspark.llm.rolling import rolling_hashes, window_minima
 from stayspark.sources.storage import materialize
 
 BLOCK_WINDOWS = 128
+# A block's number has its place in the text in these low bits, and the row's ``part`` above them.
+PLACE_BITS = 32
 
 _RUNS = "anchor long, doc_id long, block long, low array<int>, high array<int>"
 # A row is either a hit, or some windows on their way to the group that settles them.
-_FINDINGS = "doc_id long, source_id long, block long, group long, windows binary"
+_FINDINGS = "doc_id long, part long, source_id long, block long, group long, windows binary"
 _WINDOW = np.dtype([(name, np.int64) for name in ("group", "code", "doc_id", "block")])
 
 
 def candidate_blocks(docs: DataFrame, window_words: int, piece_runs: int = 1024) -> DataFrame:
-    """Distinct pairs of a ``doc_id`` and a ``reference``, a struct of ``source_id`` and ``block``.
+    """Each ``doc_id`` and ``part`` with every ``reference`` (``source_id``, ``block``) it needs.
 
-    For each window that also starts in a document with a smaller id, one block that holds it there
-    is named. Windows are told apart by hashes, so the words themselves still have to be compared.
+    ``part`` is a number below 2**31 that tells apart the rows of one id. For each window that also
+    starts in a document with a smaller id, one block that holds it there is named. Windows are told
+    apart by hashes, so the words themselves still have to be compared.
     """
-    runs = docs.select("doc_id", "text").dropna().mapInArrow(partial(_runs, window_words), _RUNS)
+    indexed = docs.select("doc_id", "part", "text").dropna(subset=["doc_id", "text"])
+    runs = indexed.mapInArrow(partial(_runs, window_words), _RUNS)
     piece = F.pmod(F.xxhash64("doc_id", "block"), F.col("pieces"))
     # Half a hash tells apart the few windows of an anchor, unless the anchor is crowded.
     high = F.when(F.col("pieces") > 1, F.col("high")).otherwise(F.array())
@@ -48,7 +52,7 @@ def candidate_blocks(docs: DataFrame, window_words: int, piece_runs: int = 1024)
     second = sorted_by_group(unsettled, "group").mapInArrow(_settle_crowded, _FINDINGS)
     hits = first.union(second).where(F.col("doc_id").isNotNull())
     reference = F.struct("source_id", "block").alias("reference")
-    return materialize(hits.select("doc_id", reference).distinct())
+    return materialize(hits.select("doc_id", "part", reference).distinct())
 
 
 def _runs(window_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,7 +75,7 @@ def _runs(window_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
             {
                 "anchor": anchors[firsts].view(np.int64),
                 "doc_id": docs["doc_id"].take(rows[firsts]).cast(pa.int64()),
-                "block": blocks[firsts],
+                "block": docs["part"].to_numpy()[rows[firsts]] << PLACE_BITS | blocks[firsts],
                 "low": low,
                 "high": high,
             }
@@ -120,9 +124,14 @@ def _earliest(windows: np.ndarray) -> np.ndarray:
 
 
 def _hits(windows: np.ndarray, earliest: np.ndarray) -> pa.RecordBatch:
-    found = windows["doc_id"], earliest["doc_id"], earliest["block"]
-    new = changes(*found) & (earliest["doc_id"] < windows["doc_id"])
-    return _findings(doc_id=found[0][new], source_id=found[1][new], block=found[2][new])
+    found = {
+        "doc_id": windows["doc_id"],
+        "part": windows["block"] >> PLACE_BITS,
+        "source_id": earliest["doc_id"],
+        "block": earliest["block"],
+    }
+    new = changes(*found.values()) & (earliest["doc_id"] < windows["doc_id"])
+    return _findings(**{name: values[new] for name, values in found.items()})
 
 
 def _parcels(windows: np.ndarray) -> pa.RecordBatch:
@@ -134,5 +143,6 @@ def _parcels(windows: np.ndarray) -> pa.RecordBatch:
 
 def _findings(**given: np.ndarray | pa.Array) -> pa.RecordBatch:
     size = max(map(len, given.values()))
-    numbers = dict.fromkeys(("doc_id", "source_id", "block", "group"), pa.nulls(size, pa.int64()))
+    names = "doc_id", "part", "source_id", "block", "group"
+    numbers = dict.fromkeys(names, pa.nulls(size, pa.int64()))
     return pa.record_batch(numbers | {"windows": pa.nulls(size, pa.binary())} | given)
