@@ -5,7 +5,8 @@ least hash of a shorter run of words inside it. Equal windows have equal anchors
 neighbours, which lets one shuffled row carry a whole run of windows at four bytes each.
 
 An anchor with very many runs is settled in two steps. Its runs are first dealt into pieces by
-document, and the windows that come first in their piece are then dealt again by their own hash.
+document, and the windows that come first in their piece are then dealt again by their own hash, and
+settled in order of document.
 """
 
 from collections.abc import Iterator
@@ -28,7 +29,7 @@ BLOCK_WINDOWS = 128
 PLACE_BITS = 32
 
 _RUNS = "anchor long, doc_id long, block long, low array<int>, high array<int>"
-# A row is either a hit, or some windows on their way to the group that settles them.
+# A row is either a hit, or windows of one ``source_id`` on their way to the group that settles them.
 _FINDINGS = "doc_id long, part long, source_id long, block long, group long, windows binary"
 _WINDOW = np.dtype([(name, np.int64) for name in ("group", "code", "doc_id", "block")])
 
@@ -48,8 +49,9 @@ def candidate_blocks(docs: DataFrame, window_words: int, piece_runs: int = 1024)
     dealt = with_pieces(runs, "anchor", piece_runs)
     dealt = dealt.withColumns({"group": F.xxhash64("anchor", piece), "high": high})
     first = materialize(sorted_by_group(dealt, "group").mapInArrow(_settle_runs, _FINDINGS))
-    unsettled = first.select("group", "windows").dropna()
-    second = sorted_by_group(unsettled, "group").mapInArrow(_settle_crowded, _FINDINGS)
+    unsettled = first.select("group", "source_id", "windows").dropna()
+    in_order = unsettled.repartition("group").sortWithinPartitions("group", "source_id")
+    second = in_order.mapInArrow(_settle_crowded, _FINDINGS)
     hits = first.union(second).where(F.col("doc_id").isNotNull())
     reference = F.struct("source_id", "block").alias("reference")
     return materialize(hits.select("doc_id", "part", reference).distinct())
@@ -103,7 +105,10 @@ def _settle_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _settle_crowded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Only the earliest copy of each window is carried from batch to batch."""
+    """Only the earliest copy of each window is carried from batch to batch.
+
+    A group's parcels come in order of id, so no later batch holds a source for a copy left behind.
+    """
     held = b""
     for batch in batches:
         for rows in text_blocks(batch["windows"], 2**23):
@@ -135,10 +140,13 @@ def _hits(windows: np.ndarray, earliest: np.ndarray) -> pa.RecordBatch:
 
 
 def _parcels(windows: np.ndarray) -> pa.RecordBatch:
-    windows = windows.take(np.argsort(windows["group"]))
-    firsts = np.flatnonzero(changes(windows["group"]))
-    packed = [windows[start:stop].tobytes() for start, stop in pairwise([*firsts, len(windows)])]
-    return _findings(group=windows["group"][firsts], windows=pa.array(packed, pa.binary()))
+    """One row for the windows that each id has in each group."""
+    windows = windows.take(np.lexsort([windows["doc_id"], windows["group"]]))
+    firsts = np.flatnonzero(changes(windows["group"], windows["doc_id"]))
+    data, bounds = windows.tobytes(), np.append(firsts, len(windows)) * _WINDOW.itemsize
+    packed = pa.array([data[start:stop] for start, stop in pairwise(bounds.tolist())], pa.binary())
+    groups, ids = windows["group"][firsts], windows["doc_id"][firsts]
+    return _findings(group=groups, source_id=ids, windows=packed)
 
 
 def _findings(**given: np.ndarray | pa.Array) -> pa.RecordBatch:

@@ -8,7 +8,7 @@ from stayspark.llm.jobs import repeated_passages
 from stayspark.llm.substring_dedup import long_factors, remove_repeated_passages
 from tests.llm.brute_force import kept_words, sha256, words_of
 from tests.llm.corpus import prose
-from tests.support import assert_same_rows, frame_of
+from tests.support import assert_same_rows, frame_of, session_settings
 
 ROWS = "doc_id long, text string"
 SOME_WORDS = st.lists(st.sampled_from([b"a", b"b"]), max_size=30)
@@ -42,6 +42,19 @@ def test_crowded_anchors_lose_nothing(spark, window, piece_runs):
     assert_same_rows(found.select("doc_id", "kept_text"), expected)
 
 
+@pytest.mark.parametrize("batch_rows", [1, 5])
+def test_every_row_of_a_repeated_id_loses_an_earlier_passage(spark, batch_rows):
+    passages = [" ".join(f"{letter}{n}" for n in range(9)) for letter in "abcd"]
+    rows = list(enumerate(passages)) * 2
+    rows += [(7, f"{passage} own{n}") for passage in passages for n in range(40)]
+    # Batches this small split the copies of one window.
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_rows)}):
+        found = remove_repeated_passages(frame_of(spark, ROWS, rows), 9, piece_runs=2).collect()
+    assert sum(row["n_removed"] == 9 for row in found) == 160
+    expected = [*enumerate(passages)] * 2 + [(7, f"own{n}") for n in range(40)] * 4
+    assert sorted((row["doc_id"], row["kept_text"]) for row in found) == sorted(expected)
+
+
 def test_a_passage_needs_a_whole_window_in_one_earlier_document(spark):
     passage = [f"w{n}" for n in range(120)]
     parts = {1: passage[:60], 2: passage[30:85], 3: passage[71:], 4: passage, 5: passage[71:]}
