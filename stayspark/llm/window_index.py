@@ -2,7 +2,7 @@
 
 Documents are cut into blocks of ``BLOCK_WINDOWS`` windows. A window is filed under its anchor, the
 least hash of a shorter run of words inside it. Equal windows have equal anchors, and so do most
-neighbours, which lets one shuffled row carry a whole run of windows at four bytes each.
+neighbours, which lets one shuffled row carry a whole run of windows at eight bytes each.
 
 An anchor with very many runs is settled in two steps. Its runs are first dealt into pieces by
 document, and the windows that come first in their piece are then dealt again by their own hash, and
@@ -28,7 +28,7 @@ BLOCK_WINDOWS = 128
 # A block's number has its place in the text in these low bits, and the row's ``part`` above them.
 PLACE_BITS = 32
 
-_RUNS = "anchor long, doc_id long, block long, low array<int>, high array<int>"
+_RUNS = "anchor long, doc_id long, block long, codes array<long>"
 # A row is either a hit, or windows of one ``source_id`` on their way to the group that settles them.
 _FINDINGS = "doc_id long, part long, source_id long, block long, group long, windows binary"
 _WINDOW = np.dtype([(name, np.int64) for name in ("group", "code", "doc_id", "block")])
@@ -44,10 +44,7 @@ def candidate_blocks(docs: DataFrame, window_words: int, piece_runs: int = 1024)
     indexed = docs.select("doc_id", "part", "text").dropna(subset=["doc_id", "text"])
     runs = indexed.mapInArrow(partial(_runs, window_words), _RUNS)
     piece = F.pmod(F.xxhash64("doc_id", "block"), F.col("pieces"))
-    # Half a hash tells apart the few windows of an anchor, unless the anchor is crowded.
-    high = F.when(F.col("pieces") > 1, F.col("high")).otherwise(F.array())
-    dealt = with_pieces(runs, "anchor", piece_runs)
-    dealt = dealt.withColumns({"group": F.xxhash64("anchor", piece), "high": high})
+    dealt = with_pieces(runs, "anchor", piece_runs).withColumn("group", F.xxhash64("anchor", piece))
     first = materialize(sorted_by_group(dealt, "group").mapInArrow(_settle_runs, _FINDINGS))
     unsettled = first.select("group", "source_id", "windows").dropna()
     in_order = unsettled.repartition("group").sortWithinPartitions("group", "source_id")
@@ -71,15 +68,13 @@ def _runs(window_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
         anchors = grams[window_minima(grams, window_words - anchor_words + 1)[starts]]
         blocks = (starts - bounds[rows]) // BLOCK_WINDOWS
         firsts = np.flatnonzero(changes(anchors, rows, blocks))
-        halves = rolling_hashes(words, window_words)[starts].view(np.int32).reshape(-1, 2).T
-        low, high = (pa.ListArray.from_arrays(np.append(firsts, len(starts)), h) for h in halves)
+        codes = rolling_hashes(words, window_words)[starts].view(np.int64)
         yield pa.record_batch(
             {
                 "anchor": anchors[firsts].view(np.int64),
                 "doc_id": docs["doc_id"].take(rows[firsts]).cast(pa.int64()),
                 "block": docs["part"].to_numpy()[rows[firsts]] << PLACE_BITS | blocks[firsts],
-                "low": low,
-                "high": high,
+                "codes": pa.ListArray.from_arrays(np.append(firsts, len(starts)), codes),
             }
         )
 
@@ -89,13 +84,12 @@ def _settle_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         opens = changes(batch["group"].to_numpy())
         alone = opens & np.append(opens[1:], True) & (batch["pieces"].to_numpy() == 1)
         runs = batch.filter(~alone)
-        run_of = runs["low"].value_parent_indices().to_numpy()
+        run_of = runs["codes"].value_parent_indices().to_numpy()
         anchors, pieces = (runs[name].to_numpy()[run_of] for name in ("anchor", "pieces"))
         windows = np.empty(len(run_of), _WINDOW)
         for name in ("group", "doc_id", "block"):
             windows[name] = runs[name].to_numpy()[run_of]
-        windows["code"] = runs["low"].flatten().to_numpy()
-        windows["code"][pieces > 1] ^= runs["high"].flatten().to_numpy().astype(np.int64) << 32
+        windows["code"] = runs["codes"].flatten().to_numpy()
 
         earliest = _earliest(windows)
         yield _hits(windows, earliest)

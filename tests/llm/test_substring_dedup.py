@@ -1,10 +1,13 @@
 import random
 
+import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from xxhash import xxh3_64_intdigest
 
 from stayspark.llm.jobs import repeated_passages
+from stayspark.llm.rolling import rolling_hashes
 from stayspark.llm.substring_dedup import long_factors, remove_repeated_passages
 from tests.llm.brute_force import kept_words, sha256, words_of
 from tests.llm.corpus import prose
@@ -55,6 +58,17 @@ def test_every_row_of_a_repeated_id_loses_an_earlier_passage(spark, batch_rows):
     assert sorted((row["doc_id"], row["kept_text"]) for row in found) == sorted(expected)
 
 
+def test_a_window_with_half_the_same_hash_hides_no_repeat(spark):
+    shared = " ".join(f"w{n}" for n in range(49))
+    other, repeated = f"{shared} end40998", f"{shared} end27450"
+    words = np.fromiter(map(xxh3_64_intdigest, f"{other} {repeated}".encode().split()), np.uint64)
+    first, second = rolling_hashes(words, 50)[::50].astype(np.uint32)
+    assert first == second
+
+    found = remove_repeated_passages(frame_of(spark, ROWS, enumerate([other, repeated, repeated])))
+    assert_same_rows(found.select("doc_id", "n_removed"), [(0, 0), (1, 0), (2, 50)])
+
+
 def test_a_passage_needs_a_whole_window_in_one_earlier_document(spark):
     passage = [f"w{n}" for n in range(120)]
     parts = {1: passage[:60], 2: passage[30:85], 3: passage[71:], 4: passage, 5: passage[71:]}
