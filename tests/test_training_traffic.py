@@ -1,5 +1,7 @@
 """What the passes of a training run cost in shuffled results and in tasks."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark import SparkContext
@@ -59,3 +61,15 @@ def test_sharing_tasks_changes_no_bit_of_a_sum(dataset, monkeypatch):
 def test_the_whole_run_does_not_shuffle_a_network_per_shard(spark, odd_dir, passes):
     training.stay_length_training(spark, odd_dir, settings=TWENTY_SHARDS)
     assert [moved["shuffled"] for moved in passes] == [0, 0]
+
+
+def test_early_stopping_shuffles_only_sums_too_large_to_fetch(spark, odd_dir, passes, monkeypatch):
+    monkeypatch.setattr(sharding, "FAN_IN", 3)
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 7)
+    settings = replace(TWENTY_SHARDS, patience=1)
+    fetched = training.fit_early_stopping(spark, odd_dir, settings).collect()
+    assert [moved["shuffled"] for moved in passes] == [0, 0]
+
+    monkeypatch.setattr(sharding, "FETCHED_BYTES", 100)
+    assert training.fit_early_stopping(spark, odd_dir, settings).collect() == fetched
+    assert [moved["shuffled"] for moved in passes[2:]] == [7, 7]
