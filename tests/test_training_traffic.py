@@ -73,3 +73,8 @@ def test_early_stopping_shuffles_only_sums_too_large_to_fetch(spark, odd_dir, pa
     monkeypatch.setattr(sharding, "FETCHED_BYTES", 100)
     assert training.fit_early_stopping(spark, odd_dir, settings).collect() == fetched
     assert [moved["shuffled"] for moved in passes[2:]] == [7, 7]
+
+
+def test_an_ablation_does_not_shuffle_a_network_per_shard_and_group(spark, odd_dir, passes):
+    training.feature_group_ablation(spark, odd_dir, settings=TWENTY_SHARDS)
+    assert [moved["shuffled"] for moved in passes] == [0] * 8
