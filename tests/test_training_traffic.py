@@ -4,12 +4,14 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
-from pyspark import SparkContext
+from pyspark import SparkContext, TaskContext
 
 from stayspark.learning import shards as sharding
 from stayspark.learning.epochs import TrainingSettings
+from stayspark.learning.packing import Packing
 from stayspark.learning.shards import Shards
 from stayspark.operators.datasets import build_dataset
+from stayspark.operators.vectors import ModelInput
 from stayspark.plans import training
 from tests.support import rows_moved
 
@@ -78,3 +80,31 @@ def test_early_stopping_shuffles_only_sums_too_large_to_fetch(spark, odd_dir, pa
 def test_an_ablation_does_not_shuffle_a_network_per_shard_and_group(spark, odd_dir, passes):
     training.feature_group_ablation(spark, odd_dir, settings=TWENTY_SHARDS)
     assert [moved["shuffled"] for moved in passes] == [0] * 8
+
+
+def test_a_search_does_not_start_a_task_per_shard(spark, odd_dir, monkeypatch):
+    total, n_tasks = Shards.total, []
+
+    def counted(shards, task, *arguments):
+        def signed(shard):
+            return task(shard) | {f"task {TaskContext.get().partitionId()}": 1}
+
+        totals = total(shards, signed, *arguments)
+        n_tasks.append(sum(name.startswith("task") for name in totals))
+        return totals
+
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 2)
+    monkeypatch.setattr(Shards, "total", counted)
+    training.settings_search(spark, odd_dir, [TWENTY_SHARDS, replace(TWENTY_SHARDS, hidden=(2,))])
+    assert n_tasks == [4] * 4
+
+
+@pytest.mark.parametrize(("n_rows", "size"), [(0, 64), (1100, 3), (1100, 64), (1100, 700)])
+def test_batches_unpacked_together_equal_those_unpacked_alone(n_rows, size):
+    wards = [ModelInput("ward", f"ward {number}", None) for number in range(200)]
+    unpack = Packing([*wards, ModelInput("falls", None, 0.0)]).unpacker()
+    dice = np.random.default_rng(0)
+    packed = np.float32([dice.poisson(0.02, n_rows), dice.integers(0, 201, n_rows)]).T
+    alone = [unpack(packed[first : first + size]) for first in range(0, n_rows, size)]
+    for found, expected in zip(unpack.batches(packed, size), alone, strict=True):
+        assert all(map(np.array_equal, found, expected))
