@@ -108,3 +108,8 @@ def test_batches_unpacked_together_equal_those_unpacked_alone(n_rows, size):
     alone = [unpack(packed[first : first + size]) for first in range(0, n_rows, size)]
     for found, expected in zip(unpack.batches(packed, size), alone, strict=True):
         assert all(map(np.array_equal, found, expected))
+
+
+def test_robust_fits_do_not_shuffle_a_network_per_shard_and_loss(spark, odd_dir, passes):
+    training.fit_robust_losses(spark, odd_dir, settings=replace(TWENTY_SHARDS, weight_decay=0.01))
+    assert [moved["shuffled"] for moved in passes] == [0] * 4
