@@ -10,10 +10,11 @@ from stayspark.learning import shards as sharding
 from stayspark.learning.epochs import TrainingSettings
 from stayspark.learning.packing import Packing
 from stayspark.learning.shards import Shards
+from stayspark.learning.training import fit_each
 from stayspark.operators.datasets import build_dataset
 from stayspark.operators.vectors import ModelInput
 from stayspark.plans import training
-from tests.support import rows_moved
+from tests.support import rows_moved, rows_of
 
 TWENTY_SHARDS = TrainingSettings(hidden=(4,), epochs=1, shards=20)
 
@@ -42,6 +43,20 @@ def passes(spark, monkeypatch) -> list[dict]:
     return seen
 
 
+@pytest.fixture
+def costly_shards(passes, monkeypatch) -> None:
+    """Plan for seven cores as if the shards were many and full, with sums too large to fetch."""
+    divide = sharding._divide_levels
+
+    def as_if_full(n_shards, n_rows, *cluster):
+        return divide(n_shards, n_shards * TWENTY_SHARDS.shard_rows, *cluster)
+
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 7)
+    monkeypatch.setattr(sharding, "_divide_levels", as_if_full)
+    monkeypatch.setattr(sharding, "FAN_IN", 3)
+    monkeypatch.setattr(sharding, "FETCHED_BYTES", 100)
+
+
 def test_sharing_tasks_changes_no_bit_of_a_sum(dataset, monkeypatch):
     def noisy(shard):
         train, val = shard.train.labels, shard.val.labels
@@ -82,6 +97,25 @@ def test_an_ablation_does_not_shuffle_a_network_per_shard_and_group(spark, odd_d
     assert [moved["shuffled"] for moved in passes] == [0] * 8
 
 
+def test_a_large_ablation_shuffles_no_sums_and_predicts_alike(
+    spark, odd_dir, passes, costly_shards, monkeypatch
+):
+    few_cores = rows_of(training.feature_group_ablation(spark, odd_dir, settings=TWENTY_SHARDS))
+    assert [moved["shuffled"] for moved in passes] == [0] * 8
+
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 28)
+    many_cores = rows_of(training.feature_group_ablation(spark, odd_dir, settings=TWENTY_SHARDS))
+    assert [moved["shuffled"] for moved in passes[8:]] == [7] * 8
+    assert many_cores == few_cores
+
+
+def test_a_tiny_network_beside_a_large_one_takes_no_tasks_from_it(
+    dataset, folder, passes, costly_shards
+):
+    fit_each(dataset, [TWENTY_SHARDS, replace(TWENTY_SHARDS, hidden=(64,))], folder)
+    assert [moved["shuffled"] for moved in passes] == [7] * 4
+
+
 def test_a_search_does_not_start_a_task_per_shard(spark, odd_dir, monkeypatch):
     total, n_tasks = Shards.total, []
 
