@@ -147,3 +147,20 @@ def test_batches_unpacked_together_equal_those_unpacked_alone(n_rows, size):
 def test_robust_fits_do_not_shuffle_a_network_per_shard_and_loss(spark, odd_dir, passes):
     training.fit_robust_losses(spark, odd_dir, settings=replace(TWENTY_SHARDS, weight_decay=0.01))
     assert [moved["shuffled"] for moved in passes] == [0] * 4
+
+
+def test_large_robust_fits_shuffle_no_sums(spark, odd_dir, passes, costly_shards, monkeypatch):
+    # Two networks of three long tasks each do not divide evenly among four cores.
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 4)
+    monkeypatch.setattr(sharding, "TASK_COST_ROWS", TWENTY_SHARDS.shard_rows)
+    training.fit_robust_losses(spark, odd_dir, settings=replace(TWENTY_SHARDS, weight_decay=0.01))
+    assert [moved["shuffled"] for moved in passes] == [0] * 4
+
+
+@pytest.mark.parametrize("n_networks", [2, 4])
+def test_networks_side_by_side_pass_on_few_sums_at_any_size(n_networks):
+    cores = 12
+    for n_shards in range(1, 200_000, 7):
+        n_rows = n_shards * TWENTY_SHARDS.shard_rows
+        within_tasks, _ = sharding._divide_levels(n_shards, n_rows, cores, n_networks)
+        assert n_shards / np.prod(within_tasks) <= 4 * cores
